@@ -16,9 +16,9 @@ from ridgeline.spec import UnitRule
 
 # A plain decimal number: optional leading spaces and sign, digits with an optional
 # point and fraction.  Exponents, underscores, hex and 'inf' are not accepted.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Python's float() reads these as NaN; they count as a gap.
-NAN_PATTERN = r"^ *[+-]?[nN][aA][nN]$"
+NAN_PATTERN = r"^ *[+-]?[nN][aA][nN]\z"
 
 VALUE, GAP, ERROR = "value", "null", "error"
 

@@ -2,9 +2,10 @@
 
 Plan on Spark:
 
-1. Deduplicate on raw text (one hash aggregate, map-side combined), parse the unit
-   columns and drop ``name``/``torque``; stage the result once in the shared
-   checkpoint folder.  This is the only shuffle of the job.
+1. Deduplicate on raw text (one hash aggregate, map-side combined) and parse the
+   unit columns; stage the result once in the shared checkpoint folder.  This is
+   the only shuffle of the job.  ``name`` and ``torque`` are left out of the
+   cleaned table the model is fitted on.
 2. Exact medians and text levels: aggregate passes over the staged rows.
 3. One aggregate pass of means, deviations and all feature co-moments gives the
    scaler and the ridge normal equations together; the small system is solved
@@ -78,7 +79,7 @@ def clean_columns(base: DataFrame, spec: ListingSpec, medians: dict) -> list[Col
 class TrainResult:
     model: PriceModel
     report: dict
-    base: DataFrame  # deduplicated, parsed, staged rows before filling
+    base: DataFrame  # deduplicated, parsed, staged rows before filling, all columns kept
     clean: DataFrame  # filled and truncated rows the model was fitted on
 
     def report_frame(self, spark) -> DataFrame:
@@ -124,7 +125,8 @@ def fit_model(clean: DataFrame, spec: ListingSpec, medians: dict, levels: dict)
 
 def train(df: DataFrame, spec: ListingSpec = CAR_LISTINGS) -> TrainResult:
     """Fit the whole model on raw listings and report its in-sample fit."""
-    base = stage(drop_columns(parsed_rows(df, spec), spec.dropped), "kept-rows")
+    drop_columns(df, spec.dropped)  # fails early when a column to drop is missing
+    base = stage(parsed_rows(df, spec), "kept-rows")
     medians, levels, clean = fit_preprocessing(base, spec)
     model, _ = fit_model(clean, spec, medians, levels)
     metrics = fit_metrics(clean, F.col(spec.label).cast("double"), model.prediction(clean))
