@@ -309,3 +309,151 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = [(F.lit(p), F.col("q")[i]) for i, p in enumerate(probs)]
     out = long_form(row, items, ["q", "value"])
     return out.select(F.col("q").cast("double"), F.col("value").cast("bigint"))
+
+
+# Reference SQL (DuckDB) for the reports above, over views named like the tables. ---------
+
+_COPY_KEY = (
+    "name, year, km_driven, fuel, seller_type, transmission, owner, mileage, engine, max_power, torque, seats"
+)
+_DECIMAL_SQL = r"' *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
+_NAN_SQL = "' *[+-]?[nN][aA][nN]'"
+
+
+def _parse_sql(column: str, rest: str, empty_is_null: bool) -> str:
+    empty = f"WHEN {rest} = '' THEN NULL " if empty_is_null else ""
+    return (
+        f"CASE WHEN {column} IS NULL THEN NULL "
+        f"WHEN regexp_full_match({rest}, {_NAN_SQL}) THEN NULL "
+        f"WHEN regexp_full_match({rest}, {_DECIMAL_SQL}) THEN CAST(ltrim({rest}) AS DOUBLE) "
+        f"{empty}ELSE error('cannot parse {column}') END"
+    )
+
+
+MILEAGE_VALUE_SQL = _parse_sql("mileage", "rtrim(rtrim(mileage, ' kmpl'), ' km/kg')", False)
+ENGINE_VALUE_SQL = _parse_sql("engine", "rtrim(engine, ' C')", False)
+POWER_VALUE_SQL = _parse_sql("max_power", "rtrim(rtrim(max_power, ' bhp'), 'bhp')", True)
+
+FIRST_OF_EXACT_COPIES_SQL = f"""
+SELECT * FROM train_listings
+QUALIFY row_number() OVER (PARTITION BY {_COPY_KEY}, selling_price ORDER BY row_id) = 1
+"""
+
+FIRST_OF_FEATURE_COPIES_SQL = f"""
+SELECT * FROM train_listings
+QUALIFY row_number() OVER (PARTITION BY {_COPY_KEY} ORDER BY row_id) = 1
+"""
+
+KEPT_ROW_INDEX_SQL = f"""
+SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS row_index
+FROM ({FIRST_OF_FEATURE_COPIES_SQL})
+"""
+
+WITHOUT_NAME_AND_TORQUE_SQL = """
+SELECT row_id, year, selling_price, km_driven, fuel, seller_type, transmission, owner,
+       mileage, engine, max_power, seats
+FROM train_listings
+"""
+
+
+def _parse_report_sql(column: str, value_name: str, expr: str) -> str:
+    return f"""
+SELECT source, row_id, {column}, {expr} AS {value_name}
+FROM (SELECT 'train' AS source, row_id, {column} FROM train_listings
+      UNION ALL SELECT 'score' AS source, row_id, {column} FROM score_listings)
+"""
+
+
+MILEAGE_VALUES_SQL = _parse_report_sql("mileage", "mileage_value", MILEAGE_VALUE_SQL)
+ENGINE_VALUES_SQL = _parse_report_sql("engine", "engine_value", ENGINE_VALUE_SQL)
+POWER_VALUES_SQL = _parse_report_sql("max_power", "power_value", POWER_VALUE_SQL)
+
+_PARSED_KEPT_SQL = f"""
+SELECT row_id, name, year, selling_price, km_driven, fuel, seller_type, transmission, owner,
+       {MILEAGE_VALUE_SQL} AS mileage, {ENGINE_VALUE_SQL} AS engine, {POWER_VALUE_SQL} AS max_power,
+       torque, seats
+FROM ({FIRST_OF_FEATURE_COPIES_SQL})
+"""
+
+GAPS_PER_COLUMN_SQL = "WITH p AS (" + _PARSED_KEPT_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i}::INTEGER AS position, count(*) - count({c}) AS n_null, "
+    f"count(*) - count({c}) > 0 AS has_gap FROM p"
+    for i, c in enumerate(LISTING_COLUMNS, start=1)
+)
+
+_NUMERIC_COLUMNS = ("selling_price", "year", "km_driven", "mileage", "engine", "max_power", "seats")
+
+EXACT_MEDIANS_SQL = "WITH p AS (" + _PARSED_KEPT_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS n_values, median({c})::DOUBLE AS median FROM p"
+    for c in _NUMERIC_COLUMNS
+)
+
+NUMERIC_SUMMARY_SQL = "WITH p AS (" + _PARSED_KEPT_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS n_values, count(*) - count({c}) AS n_null, "
+    f"min({c})::DOUBLE AS min, max({c})::DOUBLE AS max, avg({c})::DOUBLE AS mean, "
+    f"stddev_pop({c})::DOUBLE AS stddev_pop, median({c})::DOUBLE AS median FROM p"
+    for c in _NUMERIC_COLUMNS
+)
+
+_GROUPS_SQL = f"""
+SELECT min(row_id) AS first_row_id, count(*) AS n_rows,
+       count(DISTINCT selling_price) + max(CASE WHEN selling_price IS NULL THEN 1 ELSE 0 END) AS n_prices,
+       min(selling_price) AS min_price, max(selling_price) AS max_price,
+       arg_min(selling_price, row_id) AS kept_price
+FROM train_listings GROUP BY {_COPY_KEY}
+"""
+
+CONFLICTING_PRICE_GROUPS_SQL = f"SELECT * FROM ({_GROUPS_SQL}) WHERE n_prices > 1"
+
+DUPLICATE_AUDIT_SQL = f"""
+SELECT sum(n_rows)::BIGINT AS n_rows, sum(n_prices)::BIGINT AS n_after_exact,
+       count(*) AS n_after_features, count(*) FILTER (WHERE n_prices > 1) AS n_conflicting_groups
+FROM ({_GROUPS_SQL})
+"""
+
+SPELLING_COLLISIONS_SQL = f"""
+SELECT min(row_id) AS first_row_id, count(*) AS n_rows
+FROM ({_PARSED_KEPT_SQL})
+GROUP BY {_COPY_KEY}
+HAVING count(*) >= 2
+"""
+
+LEVEL_COUNTS_SQL = (
+    "WITH cells AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, {c} AS level, {int(t == 'train_listings')} AS t, "
+        f"{int(t == 'score_listings')} AS s FROM {t}"
+        for t in ("train_listings", "score_listings")
+        for c in ("fuel", "seller_type", "transmission", "owner")
+    )
+    + "\n)\nSELECT column_name, level, sum(t)::BIGINT AS n_train, sum(s)::BIGINT AS n_score "
+    "FROM cells GROUP BY column_name, level"
+)
+
+
+def _gap_sql(c: str) -> str:
+    exprs = {"mileage": MILEAGE_VALUE_SQL, "engine": ENGINE_VALUE_SQL, "max_power": POWER_VALUE_SQL}
+    return f"({exprs[c]}) IS NULL" if c in exprs else f"{c} IS NULL"
+
+
+def _shares_sql(table: str) -> str:
+    cols = ", ".join(f"avg(CASE WHEN {_gap_sql(c)} THEN 1.0 ELSE 0.0 END) AS {c}" for c in LISTING_COLUMNS)
+    return f"SELECT {cols} FROM {table}"
+
+
+GAP_SHARE_DRIFT_SQL = (
+    f"WITH t AS ({_shares_sql('train_listings')}), s AS ({_shares_sql('score_listings')})\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, t.{c} AS train_null_share, s.{c} AS score_null_share, "
+        f"s.{c} - t.{c} AS drift FROM t, s"
+        for c in LISTING_COLUMNS
+    )
+)
+
+TABLE_SHAPE_SQL = """
+SELECT 'train_listings' AS table_name, (SELECT count(*) FROM train_listings) AS n_rows,
+       (SELECT count(*) FROM information_schema.columns WHERE table_name = 'train_listings')::INTEGER AS n_columns
+UNION ALL
+SELECT 'score_listings', (SELECT count(*) FROM score_listings),
+       (SELECT count(*) FROM information_schema.columns WHERE table_name = 'score_listings')::INTEGER
+"""

@@ -19,6 +19,12 @@ from ridgeline.operators.dedup import keep_first
 from ridgeline.operators.features import fill_gaps, truncate
 from ridgeline.operators.ridge import fit_metrics, fit_ridge, linear_prediction
 from ridgeline.plans.jobs import loaded_model, model_for, score_job
+from ridgeline.plans.listing_reports import (
+    ENGINE_VALUE_SQL,
+    FIRST_OF_FEATURE_COPIES_SQL,
+    MILEAGE_VALUE_SQL,
+    POWER_VALUE_SQL,
+)
 from ridgeline.operators.wide_ridge import fit_wide_ridge
 from ridgeline.plans.training import TrainResult, clean_columns, refit_weights
 from ridgeline.sources.model_store import read_state, save_model
@@ -311,3 +317,50 @@ def ridge_fit_wide_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame
     dense = spark.createDataFrame(small, "feature string, weight double")
     names = name_weights.select(F.concat(F.lit("x0_"), F.col("level")).alias("feature"), "weight")
     return dense.unionByName(names)
+
+
+# Reference SQL (DuckDB) over views named like the tables. ------------------------------
+
+def _two_feature_ridge_sql(train_rows: str, alpha: float) -> str:
+    """Closed-form ridge on year and km_driven with an unpenalised intercept: (b, w1, w2)."""
+    return f"""
+s AS (SELECT count(*) AS n, avg(x1) AS m1, avg(x2) AS m2, avg(y) AS my,
+             var_pop(x1) AS v11, var_pop(x2) AS v22, covar_pop(x1, x2) AS v12,
+             covar_pop(x1, y) AS c1, covar_pop(x2, y) AS c2
+      FROM (SELECT year::DOUBLE AS x1, km_driven::DOUBLE AS x2, selling_price::DOUBLE AS y FROM {train_rows})),
+a AS (SELECT *, n * v11 + {alpha} AS a11, n * v12 AS a12, n * v22 + {alpha} AS a22,
+             n * c1 AS b1, n * c2 AS b2 FROM s),
+w AS (SELECT *, (a22 * b1 - a12 * b2) / (a11 * a22 - a12 * a12) AS w1,
+                (a11 * b2 - a12 * b1) / (a11 * a22 - a12 * a12) AS w2 FROM a),
+model AS (SELECT my - w1 * m1 - w2 * m2 AS b, w1, w2 FROM w)
+"""
+
+
+YEAR_KM_RIDGE_PREDICTIONS_SQL = (
+    "WITH "
+    + _two_feature_ridge_sql("train_listings WHERE selling_price IS NOT NULL", 506.0)
+    + "SELECT row_id, b + w1 * year + w2 * km_driven AS prediction FROM score_listings, model"
+)
+
+_KEPT_ENGINE_SEATS_SQL = f"SELECT row_id, {ENGINE_VALUE_SQL} AS engine, seats FROM ({FIRST_OF_FEATURE_COPIES_SQL})"
+
+FILLED_TRUNCATED_ENGINE_SEATS_SQL = f"""
+WITH k AS ({_KEPT_ENGINE_SEATS_SQL}),
+m AS (SELECT median(engine)::DOUBLE AS me, median(seats)::DOUBLE AS ms FROM k)
+SELECT row_id, coalesce(engine, me) AS engine_filled, trunc(coalesce(engine, me))::BIGINT AS engine,
+       coalesce(seats, ms) AS seats_filled, trunc(coalesce(seats, ms))::BIGINT AS seats
+FROM k, m
+"""
+
+SCORE_ROWS_FILLED_WITH_TRAINING_MEDIANS_SQL = f"""
+WITH k AS (SELECT year, km_driven, {MILEAGE_VALUE_SQL} AS mileage, {ENGINE_VALUE_SQL} AS engine,
+                  {POWER_VALUE_SQL} AS max_power, seats FROM ({FIRST_OF_FEATURE_COPIES_SQL})),
+m AS (SELECT median(year)::DOUBLE AS my, median(km_driven)::DOUBLE AS mk, median(mileage)::DOUBLE AS mm,
+             median(engine)::DOUBLE AS me, median(max_power)::DOUBLE AS mp, median(seats)::DOUBLE AS ms FROM k),
+s AS (SELECT row_id, year, km_driven, {MILEAGE_VALUE_SQL} AS mileage, {ENGINE_VALUE_SQL} AS engine,
+             {POWER_VALUE_SQL} AS max_power, seats FROM score_listings)
+SELECT row_id, coalesce(year::DOUBLE, my) AS year, coalesce(km_driven::DOUBLE, mk) AS km_driven,
+       coalesce(mileage, mm) AS mileage, coalesce(engine, me) AS engine,
+       coalesce(max_power, mp) AS max_power, coalesce(seats, ms) AS seats
+FROM s, m
+"""
