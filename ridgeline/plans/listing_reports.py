@@ -399,7 +399,7 @@ _GROUPS_SQL = f"""
 SELECT min(row_id) AS first_row_id, count(*) AS n_rows,
        count(DISTINCT selling_price) + max(CASE WHEN selling_price IS NULL THEN 1 ELSE 0 END) AS n_prices,
        min(selling_price) AS min_price, max(selling_price) AS max_price,
-       arg_min(selling_price, row_id) AS kept_price
+       (list(selling_price ORDER BY row_id))[1] AS kept_price
 FROM train_listings GROUP BY {_COPY_KEY}
 """
 
