@@ -60,8 +60,13 @@ class PriceModel:
 
     # Column expressions -------------------------------------------------------
 
-    def filled(self, df: DataFrame) -> dict[str, Column]:
-        """Numeric features parsed, gap-filled and truncated, before scaling."""
+    def filled(self, df: DataFrame, cleaned: bool = False) -> dict[str, Column]:
+        """Numeric features parsed, gap-filled and truncated, before scaling.
+
+        ``cleaned=True`` takes rows that are already parsed, filled and truncated.
+        """
+        if cleaned:
+            return {c: F.col(c) for c in self.spec.numeric}
         out = {}
         for c in self.spec.numeric:
             col = F.col(c)
@@ -76,9 +81,9 @@ class PriceModel:
     def guarded(self) -> dict[str, Column]:
         return {c: guard_levels(F.col(c), c, self.levels[c]) for c in self.spec.categorical}
 
-    def feature_columns(self, df: DataFrame) -> list[Column]:
+    def feature_columns(self, df: DataFrame, cleaned: bool = False) -> list[Column]:
         """The model's feature vector as columns: scaled numbers, then indicators."""
-        filled = self.filled(df)
+        filled = self.filled(df, cleaned)
         guarded = self.guarded()
         cols = []
         for f in self.features():
@@ -88,9 +93,9 @@ class PriceModel:
                 cols.append(indicator(guarded[f.column], f.level))
         return cols
 
-    def prediction(self, df: DataFrame) -> Column:
+    def prediction(self, df: DataFrame, cleaned: bool = False) -> Column:
         """b + x.w; each text column adds the weight of its level (0 for the dropped one)."""
-        filled = self.filled(df)
+        filled = self.filled(df, cleaned)
         guarded = self.guarded()
         terms = [F.lit(self.intercept)]
         per_level: dict[str, list[tuple[str, float]]] = {c: [] for c in self.spec.categorical}

@@ -18,15 +18,25 @@ def _order_struct(order_by: list[str], carry: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in carry])
 
 
+_FIXED_WIDTH = ("bigint", "int", "smallint", "tinyint", "double", "float", "boolean", "date", "timestamp")
+
+
 def keep_first(df: DataFrame, group_by: list[str], order_by: list[str] | str) -> DataFrame:
     """One row per distinct ``group_by`` value: the row with the smallest ``order_by``.
 
     Columns outside ``group_by`` and ``order_by`` are carried from that row.  The
-    output keeps the input's column order.
+    output keeps the input's column order.  With one order column and fixed-width
+    carried columns, ``min``/``min_by`` keep the aggregate a hash aggregate; other
+    cases carry a struct, which Spark aggregates by sorting.
     """
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
     group_by = list(group_by)
     carry = [c for c in df.columns if c not in group_by and c not in order_by]
+    types = dict(df.dtypes)
+    if len(order_by) == 1 and all(types[c] in _FIXED_WIDTH for c in [*order_by, *carry]):
+        key = order_by[0]
+        aggs = [F.min(key).alias(key)] + [F.min_by(c, key).alias(c) for c in carry]
+        return df.groupBy(*group_by).agg(*aggs).select(*df.columns)
     first = F.min(_order_struct(order_by, carry)).alias("_first")
     grouped = df.groupBy(*group_by).agg(first)
     return grouped.select(
@@ -68,5 +78,5 @@ def copy_groups(
         (F.count_distinct(lab) + F.max(lab.isNull().cast("int"))).alias("n_labels"),
         F.min(lab).alias("min_label"),
         F.max(lab).alias("max_label"),
-        F.min(F.struct(F.col(key), lab)).getField(label).alias("kept_label"),
+        F.min_by(lab, F.col(key)).alias("kept_label"),
     )

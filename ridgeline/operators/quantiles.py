@@ -49,15 +49,26 @@ def exact_medians(
 
     Returns ``{column: (n_values, median)}``; for an even count the median is the
     mean of the two middle values, and it is None for a column without values.
-    Call it on a persisted or checkpointed DataFrame: it makes a few passes.
+
+    The first pass counts each column and proposes a bracket around the middle
+    with ``percentile_approx``; the second collects, per column, the number of
+    values below the bracket and the distinct values inside it with their
+    counts, from which the middle ranks are read off exactly.  Only when a
+    bracket holds too many distinct values (or the sketch missed) are brackets
+    narrowed further, each step verified by exact counts.  Call it on a staged
+    or persisted DataFrame: it makes several passes.
     """
     columns = list(columns)
+    margin = 3.0 / accuracy
+    probs = F.array(F.lit(max(0.0, 0.5 - margin)), F.lit(min(1.0, 0.5 + margin)))
     first = df.agg(
         *[F.count(_values(c)).alias(f"n{i}") for i, c in enumerate(columns)],
         *[F.min(_values(c)).alias(f"lo{i}") for i, c in enumerate(columns)],
         *[F.max(_values(c)).alias(f"hi{i}") for i, c in enumerate(columns)],
+        *[F.percentile_approx(_values(c), probs, accuracy).alias(f"p{i}") for i, c in enumerate(columns)],
     ).first()
     brackets: dict[str, _Bracket] = {}
+    proposals: dict[str, tuple[float, float]] = {}
     for i, c in enumerate(columns):
         n = int(first[f"n{i}"])
         b = _Bracket(
@@ -74,8 +85,14 @@ def exact_medians(
             b.done = True
         elif b.lo == b.hi:
             b.median, b.done = float(b.lo), True
+        else:
+            proposals[c] = (first[f"p{i}"][0], first[f"p{i}"][1])
         brackets[c] = b
 
+    pending = {c: brackets[c] for c in proposals}
+    if pending and _select_with_counts(df, pending, proposals, max_collect):
+        return {c: (b.n, b.median) for c, b in brackets.items()}
+
     for _ in range(max_rounds):
         active = [
             c
@@ -92,6 +109,50 @@ def exact_medians(
     return {c: (b.n, b.median) for c, b in brackets.items()}
 
 
+def _select_with_counts(
+    df: DataFrame, pending: dict[str, _Bracket], proposals: dict[str, tuple[float, float]], max_collect: int
+) -> bool:
+    """One pass: values below each proposed bracket, and (value, count) inside it.
+
+    Sets the medians and returns True when every bracket could be collected and
+    holds the middle ranks; otherwise leaves the brackets as they were.
+    """
+    names = list(pending)
+    cells = []
+    for i, c in enumerate(names):
+        lo, hi = proposals[c]
+        v = _values(c)
+        cells.append(
+            F.when(v < F.lit(lo), F.struct(F.lit(i).alias("c"), F.lit(None).cast("double").alias("v")))
+            .when(v <= F.lit(hi), F.struct(F.lit(i).alias("c"), v.alias("v")))
+        )
+    long = df.select(F.explode(F.array(*cells)).alias("cell")).where(F.col("cell").isNotNull())
+    counted = long.groupBy(F.col("cell.c").alias("c"), F.col("cell.v").alias("v")).count()
+    bound = (max_collect + 1) * len(names)
+    rows = counted.limit(bound + 1).collect()
+    if len(rows) > bound:
+        return False
+    below: dict[int, int] = {}
+    inside: dict[int, list[tuple[float, int]]] = {}
+    for r in rows:
+        if r["v"] is None:
+            below[r["c"]] = r["count"]
+        else:
+            inside.setdefault(r["c"], []).append((r["v"], r["count"]))
+    chosen = {}
+    for i, c in enumerate(names):
+        b = pending[c]
+        n_below = below.get(i, 0)
+        values = sorted(inside.get(i, []))
+        n_inside = sum(count for _, count in values)
+        if not (n_below < b.k1 and b.k2 <= n_below + n_inside):
+            return False
+        chosen[c] = (_value_at(values, b.k1 - n_below) + _value_at(values, b.k2 - n_below)) / 2.0
+    for c, median in chosen.items():
+        pending[c].median, pending[c].done = median, True
+    return True
+
+
 def _narrow(df: DataFrame, active: dict[str, _Bracket], accuracy: int, max_collect: int) -> None:
     """One round: propose a tighter bracket per column, then verify it exactly."""
     proposals = []

@@ -39,35 +39,77 @@ class Moments:
     var_y: float
 
 
-def moments(df: DataFrame, features: list[Column], label: Column) -> Moments:
-    """One global aggregate pass over ``df`` computing everything a ridge fit needs."""
-    k = len(features)
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(label).alias("my"), F.var_pop(label).alias("vy")]
-    for i, f in enumerate(features):
-        aggs += [
-            F.avg(f).alias(f"m{i}"),
-            F.min(f).alias(f"lo{i}"),
-            F.max(f).alias(f"hi{i}"),
-            F.stddev_pop(f).alias(f"s{i}"),
-            F.covar_pop(f, label).alias(f"cy{i}"),
-        ]
-        for j in range(i, k):
-            aggs.append(F.covar_pop(f, features[j]).alias(f"c{i}_{j}"))
-    row = df.agg(*aggs).first()
-    cov = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
+def _gram_partials(shift: np.ndarray):
+    """Per partition, as (i, v) rows: row count, sums of shifted values, their
+    pairwise products (upper triangle), and per-column minimum and maximum."""
+
+    def gram(batches):
+        import pandas as pd
+
+        k = len(shift)
+        n, total, cross = 0, np.zeros(k), np.zeros((k, k))
+        lo, hi = np.full(k, np.inf), np.full(k, -np.inf)
+        for batch in batches:
+            x = batch.to_numpy(dtype=np.float64)
+            if np.isnan(x).any():
+                raise ValueError("features and label must not be null when fitting")
+            x = x - shift
+            n += x.shape[0]
+            total += x.sum(axis=0)
+            cross += x.T @ x
+            if x.shape[0]:
+                lo, hi = np.minimum(lo, x.min(axis=0)), np.maximum(hi, x.max(axis=0))
+        values = np.concatenate([[n], total, cross[np.triu_indices(k)], lo, hi])
+        yield pd.DataFrame({"i": np.arange(values.size, dtype=np.int32), "v": values})
+
+    return gram
+
+
+def moments(df: DataFrame, features: list[Column], label: Column, shift=None) -> Moments:
+    """One pass over ``df`` computing everything a ridge fit needs.
+
+    Each partition forms the Gram matrix of its rows with NumPy (vectorised, via
+    Arrow batches) and emits it as a few hundred (index, value) rows; a group-by on
+    the index adds them up, so the work per input row does not grow with the
+    number of feature pairs in the plan.  Values are shifted by ``shift`` (a point
+    near the centre of the data: medians, or means from a first pass when not
+    given) so that the sums keep their digits.  Rows with a null feature or label
+    are an error.
+    """
+    k = len(features) + 1
+    cols = [f.cast("double").alias(f"f{i}") for i, f in enumerate(features)] + [label.cast("double").alias("y")]
+    rows = df.select(*cols)
+    if shift is None:
+        centre = rows.agg(*[F.avg(f"f{i}") for i in range(k - 1)], F.avg("y")).first()
+        shift = [v if v is not None else 0.0 for v in centre]
+    shift = np.asarray(shift, dtype=float)
+    parts = rows.mapInPandas(_gram_partials(shift), "i int, v double")
+    reduced = parts.groupBy("i").agg(F.sum("v").alias("sum"), F.min("v").alias("min"), F.max("v").alias("max"))
+    got = {r["i"]: r for r in reduced.collect()}
+    n_q = k * (k + 1) // 2
+    n = int(got[0]["sum"]) if got else 0
+    if n == 0:
+        nan = np.full(k - 1, np.nan)
+        return Moments(0, nan, [None] * (k - 1), [None] * (k - 1), nan, np.zeros((k - 1, k - 1)), nan, None, None)
+    centred = np.array([got[1 + i]["sum"] for i in range(k)]) / n
+    cross = np.zeros((k, k))
+    cross[np.triu_indices(k)] = [got[1 + k + i]["sum"] for i in range(n_q)]
+    cross = cross + np.triu(cross, 1).T
+    cov = cross / n - np.outer(centred, centred)
+    means = shift + centred
+    lo = [float(got[1 + k + n_q + i]["min"] + shift[i]) for i in range(k)]
+    hi = [float(got[1 + 2 * k + n_q + i]["max"] + shift[i]) for i in range(k)]
+    variances = np.clip(np.diag(cov), 0.0, None)
     return Moments(
-        n=int(row["n"]),
-        means=np.array([row[f"m{i}"] or 0.0 for i in range(k)], dtype=float),
-        mins=[row[f"lo{i}"] for i in range(k)],
-        maxs=[row[f"hi{i}"] for i in range(k)],
-        stddevs=np.array([row[f"s{i}"] or 0.0 for i in range(k)], dtype=float),
-        cov=cov,
-        cov_xy=np.array([row[f"cy{i}"] or 0.0 for i in range(k)], dtype=float),
-        mean_y=row["my"],
-        var_y=row["vy"],
+        n=n,
+        means=means[:-1],
+        mins=lo[:-1],
+        maxs=hi[:-1],
+        stddevs=np.sqrt(variances[:-1]),
+        cov=cov[:-1, :-1],
+        cov_xy=cov[:-1, -1],
+        mean_y=float(means[-1]),
+        var_y=float(variances[-1]),
     )
 
 

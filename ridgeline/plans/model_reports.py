@@ -124,7 +124,7 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.select(
         SPEC.key,
         F.col(SPEC.label).cast("double").alias("label"),
-        F.array(*m.feature_columns(clean)).alias("features"),
+        F.array(*m.feature_columns(clean, cleaned=True)).alias("features"),
     )
 
 
@@ -132,7 +132,7 @@ def ridge_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = _trained(spark, tables_dir)
     clean, m = result.clean, result.model
     label = F.col(SPEC.label).cast("double")
-    return clean.select(SPEC.key, label.alias("label"), m.prediction(clean).alias("prediction")).withColumn(
+    return clean.select(SPEC.key, label.alias("label"), m.prediction(clean, cleaned=True).alias("prediction")).withColumn(
         "residual", F.col("label") - F.col("prediction")
     )
 
@@ -306,7 +306,7 @@ def ridge_fit_wide_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame
     rows = result.base.select("name", *clean_columns(result.base, SPEC, m.medians))
     feats = m.features()
     w, b, name_weights = fit_wide_ridge(
-        rows, m.feature_columns(rows), F.col("name"), F.col(SPEC.label), SPEC.alpha
+        rows, m.feature_columns(rows, cleaned=True), F.col("name"), F.col(SPEC.label), SPEC.alpha
     )
     small = [("intercept", b)]
     for f, wi in zip(feats, w):

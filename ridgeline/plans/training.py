@@ -110,7 +110,8 @@ def fit_model(clean: DataFrame, spec: ListingSpec, medians: dict, levels: dict)
         F.col(f.column).cast("double") if f.level is None else indicator(F.col(f.column), f.level)
         for f in feats
     ]
-    m = moments(clean, raw, F.col(spec.label).cast("double"))
+    shift = [medians.get(f.column) or 0.0 if f.level is None else 0.0 for f in feats] + [medians.get(spec.label) or 0.0]
+    m = moments(clean, raw, F.col(spec.label).cast("double"), shift)
     means, scales = {}, {}
     shifts, divisors = np.zeros(len(feats)), np.ones(len(feats))
     for i, f in enumerate(feats):
@@ -129,7 +130,7 @@ def train(df: DataFrame, spec: ListingSpec = CAR_LISTINGS) -> TrainResult:
     base = stage(parsed_rows(df, spec), "kept-rows")
     medians, levels, clean = fit_preprocessing(base, spec)
     model, _ = fit_model(clean, spec, medians, levels)
-    metrics = fit_metrics(clean, F.col(spec.label).cast("double"), model.prediction(clean))
+    metrics = fit_metrics(clean, F.col(spec.label).cast("double"), model.prediction(clean, cleaned=True))
     report = {"alpha": spec.alpha, **metrics}
     return TrainResult(model=model, report=report, base=base, clean=clean)
 

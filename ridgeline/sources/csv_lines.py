@@ -101,16 +101,15 @@ def classify_lines(lines: DataFrame, columns=LISTING_COLUMNS) -> DataFrame:
     values for the typed columns.
     """
     text = line_text(F.col("line"))
-    fields = split_fields(text)
-    n = len(columns)
-    base = lines.select(
-        "file_name",
-        "line_no",
-        "line",
+    # The regular expressions run inside a generator: a later filter on the status
+    # cannot be pushed below it, so each line is split once, not once per use.
+    parsed = F.struct(
         text.alias("text"),
         text.rlike(WELL_FORMED_LINE).alias("_well_formed"),
-        fields.alias("_fields"),
+        split_fields(text).alias("_fields"),
     )
+    n = len(columns)
+    base = lines.select("file_name", "line_no", "line", F.inline(F.array(parsed)))
     cells = [F.get(F.col("_fields"), i).alias(c) for i, c in enumerate(columns)]
     with_cells = base.select("*", F.size("_fields").alias("_n_fields"), *cells)
     typed = {c: typed_value(F.col(c), k) for c, k in LISTING_TYPES.items() if c in columns}
