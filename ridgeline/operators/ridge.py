@@ -183,8 +183,12 @@ def fit_metrics(df: DataFrame, label: Column, prediction: Column) -> dict:
 
 
 def fit_ridge(df: DataFrame, features: list[str], label: str, alpha: float) -> tuple[dict[str, float], float]:
-    """Ridge weights by column name and the intercept, fitted on the raw columns."""
-    m = moments(df, [F.col(c).cast("double") for c in features], F.col(label).cast("double"))
+    """Ridge weights by column name and the intercept, fitted on the raw columns.
+
+    Rows missing the label or any feature cannot enter the fit and are left out.
+    """
+    complete = df.dropna(subset=[*features, label])
+    m = moments(complete, [F.col(c).cast("double") for c in features], F.col(label).cast("double"))
     w, b = solve_ridge(m, alpha)
     return {c: float(wi) for c, wi in zip(features, w)}, b
 

@@ -154,10 +154,13 @@ def row_problem(model) -> Column:
     return problem
 
 
-def _unit_rejected(spec=SPEC):
+def _unusable_for_training(spec=SPEC) -> Column:
+    """Rows the training job cannot use: unit text it rejects, or a missing text feature."""
     bad = F.lit(False)
     for c, rule in spec.units.items():
         bad = bad | (quantity_status(F.col(c), rule) == ERROR)
+    for c in spec.categorical:
+        bad = bad | F.col(c).isNull()
     return bad
 
 
@@ -165,14 +168,14 @@ def train_from_export_files(spark: SparkSession, path: str, model_path: str) ->
     """Train and save the price model on CSV export files, as the original job reads its file.
 
     Lines are read, typed and quarantined as the ingest does.  Rows whose unit text
-    the parse rules reject are set aside and counted instead of stopping the job.
-    Rows keep file order as their order key.  Returns one row: alpha, n_rows, r2,
-    mse, n_ingested and n_unit_rejected.
+    the parse rules reject, or that miss a text feature, are set aside and counted
+    instead of stopping the job.  Rows keep file order as their order key.  Returns
+    one row: alpha, n_rows, r2, mse, n_ingested and n_set_aside.
     """
     lines = read_export_lines(spark, path)
     csv_lines.check_headers(lines)
     rows = csv_lines.typed_rows(csv_lines.classify_lines(lines))
-    flagged = rows.withColumn("_rejected", _unit_rejected())
+    flagged = rows.withColumn("_rejected", _unusable_for_training())
     counts = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if("_rejected").alias("bad")).first()
     usable = flagged.where(~F.col("_rejected")).drop("_rejected")
     numbered = with_row_index(usable, ["file_name", "line_no"], name=SPEC.key)
@@ -180,7 +183,7 @@ def train_from_export_files(spark: SparkSession, path: str, model_path: str) ->
     r = result.report
     return spark.createDataFrame(
         [(float(r["alpha"]), r["n_rows"], r["r2"], r["mse"], int(counts["n"]), int(counts["bad"]))],
-        "alpha double, n_rows bigint, r2 double, mse double, n_ingested bigint, n_unit_rejected bigint",
+        "alpha double, n_rows bigint, r2 double, mse double, n_ingested bigint, n_set_aside bigint",
     )
 
 

@@ -457,3 +457,31 @@ UNION ALL
 SELECT 'score_listings', (SELECT count(*) FROM score_listings),
        (SELECT count(*) FROM information_schema.columns WHERE table_name = 'score_listings')::INTEGER
 """
+
+FEATURE_ROLES_SQL = """
+SELECT column_name, ordinal_position::INTEGER AS position,
+       CASE WHEN column_name = 'row_id' THEN 'key'
+            WHEN column_name = 'selling_price' THEN 'label'
+            WHEN column_name IN ('name', 'torque') THEN 'dropped'
+            WHEN column_name IN ('year', 'km_driven', 'mileage', 'engine', 'max_power', 'seats') THEN 'numeric'
+            ELSE 'categorical' END AS role
+FROM information_schema.columns WHERE table_name = 'train_listings'
+"""
+
+
+def _spark_type_sql(column: str) -> str:
+    return (
+        f"CASE {column} WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double' "
+        f"WHEN 'INTEGER' THEN 'int' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' "
+        f"ELSE lower({column}) END"
+    )
+
+
+SCHEMA_COMPATIBILITY_SQL = f"""
+WITH t AS (SELECT column_name, data_type FROM information_schema.columns WHERE table_name = 'train_listings'),
+s AS (SELECT column_name, data_type FROM information_schema.columns WHERE table_name = 'score_listings')
+SELECT t.column_name, {_spark_type_sql('t.data_type')} AS train_type,
+       CASE WHEN s.data_type IS NULL THEN NULL ELSE {_spark_type_sql('s.data_type')} END AS score_type,
+       coalesce(s.data_type = t.data_type, false) AS compatible
+FROM t LEFT JOIN s ON s.column_name = t.column_name
+"""

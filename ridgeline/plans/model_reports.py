@@ -364,3 +364,77 @@ SELECT row_id, coalesce(year::DOUBLE, my) AS year, coalesce(km_driven::DOUBLE, m
        coalesce(max_power, mp) AS max_power, coalesce(seats, ms) AS seats
 FROM s, m
 """
+
+_KEPT_PARSED_SQL = f"""
+SELECT row_id, year, selling_price, km_driven, fuel, seller_type, transmission, owner,
+       {MILEAGE_VALUE_SQL} AS mileage, {ENGINE_VALUE_SQL} AS engine, {POWER_VALUE_SQL} AS max_power, seats
+FROM ({FIRST_OF_FEATURE_COPIES_SQL})
+"""
+
+_MEDIANS_SQL = """
+SELECT median(selling_price)::DOUBLE AS m_selling_price, median(year)::DOUBLE AS m_year,
+       median(km_driven)::DOUBLE AS m_km_driven, median(mileage)::DOUBLE AS m_mileage,
+       median(engine)::DOUBLE AS m_engine, median(max_power)::DOUBLE AS m_max_power,
+       median(seats)::DOUBLE AS m_seats
+FROM k
+"""
+
+CLEANED_TRAINING_ROWS_SQL = f"""
+WITH k AS ({_KEPT_PARSED_SQL}), m AS ({_MEDIANS_SQL})
+SELECT row_id, year, coalesce(selling_price::DOUBLE, m_selling_price) AS selling_price, km_driven,
+       fuel, seller_type, transmission, owner, coalesce(mileage, m_mileage) AS mileage,
+       trunc(coalesce(engine, m_engine))::BIGINT AS engine, coalesce(max_power, m_max_power) AS max_power,
+       trunc(coalesce(seats, m_seats))::BIGINT AS seats
+FROM k, m
+"""
+
+FILLED_LABELS_SQL = f"SELECT row_id, selling_price AS label FROM ({CLEANED_TRAINING_ROWS_SQL})"
+
+_FEATURES = ("year", "km_driven", "mileage", "engine", "max_power", "seats")
+
+_SCALER_SQL = f"WITH c AS ({CLEANED_TRAINING_ROWS_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS column_name, "
+    f"CASE WHEN min({f}) = max({f}) THEN min({f})::DOUBLE ELSE avg({f}::DOUBLE) END AS mean, "
+    f"CASE WHEN min({f}) = max({f}) THEN 1.0 ELSE stddev_pop({f}::DOUBLE) END AS scale FROM c"
+    for f in _FEATURES
+)
+
+MEANS_AND_POPULATION_DEVIATIONS_SQL = _SCALER_SQL
+
+_LEVELS_SQL = f"""
+SELECT column_name, col_index::INTEGER AS col_index, level,
+       row_number() OVER (PARTITION BY column_name ORDER BY level)::INTEGER AS level_rank,
+       'x' || col_index || '_' || level AS feature_name,
+       column_name = 'owner' AND level = max(level) OVER (PARTITION BY column_name) AS dropped
+FROM (SELECT DISTINCT 'fuel' AS column_name, 0 AS col_index, fuel AS level FROM k
+      UNION SELECT DISTINCT 'seller_type', 1, seller_type FROM k
+      UNION SELECT DISTINCT 'transmission', 2, transmission FROM k
+      UNION SELECT DISTINCT 'owner', 3, owner FROM k)
+"""
+
+TEXT_LEVELS_SQL = f"WITH k AS ({FIRST_OF_FEATURE_COPIES_SQL})\n" + _LEVELS_SQL
+
+SCORE_INDICATORS_SQL = f"""
+WITH k AS ({FIRST_OF_FEATURE_COPIES_SQL}), levels AS ({_LEVELS_SQL}),
+cells AS (SELECT row_id, 'fuel' AS column_name, fuel AS value FROM score_listings
+          UNION ALL SELECT row_id, 'seller_type', seller_type FROM score_listings
+          UNION ALL SELECT row_id, 'transmission', transmission FROM score_listings
+          UNION ALL SELECT row_id, 'owner', owner FROM score_listings)
+SELECT c.row_id, l.feature_name, CASE WHEN c.value = l.level THEN 1.0 ELSE 0.0 END AS value
+FROM cells c JOIN levels l ON c.column_name = l.column_name
+WHERE NOT l.dropped
+"""
+
+STANDARDISED_SCORE_FEATURES_SQL = f"""
+WITH k AS ({_KEPT_PARSED_SQL}), m AS ({_MEDIANS_SQL}),
+sc AS ({_SCALER_SQL}),
+st AS (SELECT {", ".join(f"max(CASE WHEN column_name = '{f}' THEN mean END) AS mu_{f}, max(CASE WHEN column_name = '{f}' THEN scale END) AS sd_{f}" for f in _FEATURES)} FROM sc),
+s AS (SELECT row_id, coalesce(year::DOUBLE, m_year) AS year, coalesce(km_driven::DOUBLE, m_km_driven) AS km_driven,
+             coalesce({MILEAGE_VALUE_SQL}, m_mileage) AS mileage,
+             trunc(coalesce({ENGINE_VALUE_SQL}, m_engine)) AS engine,
+             coalesce({POWER_VALUE_SQL}, m_max_power) AS max_power,
+             trunc(coalesce(seats, m_seats)) AS seats
+      FROM score_listings, m)
+SELECT row_id, {", ".join(f"({f} - mu_{f}) / sd_{f} AS {f}" for f in _FEATURES)}
+FROM s, st
+"""

@@ -30,6 +30,14 @@ CASES = {
     "minimum_slice_year_km": (mr.minimum_slice_year_km, mr.YEAR_KM_RIDGE_PREDICTIONS_SQL),
     "cast_truncate": (mr.cast_truncate, mr.FILLED_TRUNCATED_ENGINE_SEATS_SQL),
     "median_impute": (mr.median_impute, mr.SCORE_ROWS_FILLED_WITH_TRAINING_MEDIANS_SQL),
+    "feature_types": (lr.feature_types, lr.FEATURE_ROLES_SQL),
+    "schema_compatibility": (lr.schema_compatibility, lr.SCHEMA_COMPATIBILITY_SQL),
+    "clean_training_rows": (mr.clean_training_rows, mr.CLEANED_TRAINING_ROWS_SQL),
+    "split_label": (mr.split_label, mr.FILLED_LABELS_SQL),
+    "scaler_fit": (mr.scaler_fit, mr.MEANS_AND_POPULATION_DEVIATIONS_SQL),
+    "onehot_fit": (mr.onehot_fit, mr.TEXT_LEVELS_SQL),
+    "onehot_apply": (mr.onehot_apply, mr.SCORE_INDICATORS_SQL),
+    "scaler_apply": (mr.scaler_apply, mr.STANDARDISED_SCORE_FEATURES_SQL),
 }
 
 
