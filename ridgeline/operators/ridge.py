@@ -65,46 +65,62 @@ def _gram_partials(shift: np.ndarray):
     return gram
 
 
-def moments(df: DataFrame, features: list[Column], label: Column, shift=None) -> Moments:
-    """One pass over ``df`` computing everything a ridge fit needs.
+def gram_sums(df: DataFrame, columns: list[Column], shift=None) -> dict:
+    """Row count, sums, pairwise product sums, minima and maxima of ``columns - shift``.
 
     Each partition forms the Gram matrix of its rows with NumPy (vectorised, via
     Arrow batches) and emits it as a few hundred (index, value) rows; a group-by on
     the index adds them up, so the work per input row does not grow with the
-    number of feature pairs in the plan.  Values are shifted by ``shift`` (a point
-    near the centre of the data: medians, or means from a first pass when not
-    given) so that the sums keep their digits.  Rows with a null feature or label
-    are an error.
+    number of column pairs in the plan.  Nulls are an error.
     """
-    k = len(features) + 1
-    cols = [f.cast("double").alias(f"f{i}") for i, f in enumerate(features)] + [label.cast("double").alias("y")]
-    rows = df.select(*cols)
-    if shift is None:
-        centre = rows.agg(*[F.avg(f"f{i}") for i in range(k - 1)], F.avg("y")).first()
-        shift = [v if v is not None else 0.0 for v in centre]
-    shift = np.asarray(shift, dtype=float)
+    k = len(columns)
+    shift = np.zeros(k) if shift is None else np.asarray(shift, dtype=float)
+    rows = df.select(*[c.cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
     parts = rows.mapInPandas(_gram_partials(shift), "i int, v double")
     reduced = parts.groupBy("i").agg(F.sum("v").alias("sum"), F.min("v").alias("min"), F.max("v").alias("max"))
     got = {r["i"]: r for r in reduced.collect()}
     n_q = k * (k + 1) // 2
     n = int(got[0]["sum"]) if got else 0
+    cross = np.zeros((k, k))
+    if n:
+        cross[np.triu_indices(k)] = [got[1 + k + i]["sum"] for i in range(n_q)]
+        cross = cross + np.triu(cross, 1).T
+    return {
+        "n": n,
+        "shift": shift,
+        "sums": np.array([got[1 + i]["sum"] for i in range(k)]) if n else np.zeros(k),
+        "cross": cross,
+        "lo": [float(got[1 + k + n_q + i]["min"] + shift[i]) for i in range(k)] if n else [None] * k,
+        "hi": [float(got[1 + 2 * k + n_q + i]["max"] + shift[i]) for i in range(k)] if n else [None] * k,
+    }
+
+
+def moments(df: DataFrame, features: list[Column], label: Column, shift=None) -> Moments:
+    """One pass over ``df`` computing everything a ridge fit needs.
+
+    Values are shifted by ``shift`` (a point near the centre of the data: medians,
+    or means from a first pass when not given) so that the sums keep their digits.
+    Rows with a null feature or label are an error.
+    """
+    k = len(features) + 1
+    cols = [f.cast("double") for f in features] + [label.cast("double")]
+    if shift is None:
+        centre = df.agg(*[F.avg(c) for c in cols]).first()
+        shift = [v if v is not None else 0.0 for v in centre]
+    g = gram_sums(df, cols, shift)
+    n = g["n"]
     if n == 0:
         nan = np.full(k - 1, np.nan)
         return Moments(0, nan, [None] * (k - 1), [None] * (k - 1), nan, np.zeros((k - 1, k - 1)), nan, None, None)
-    centred = np.array([got[1 + i]["sum"] for i in range(k)]) / n
-    cross = np.zeros((k, k))
-    cross[np.triu_indices(k)] = [got[1 + k + i]["sum"] for i in range(n_q)]
-    cross = cross + np.triu(cross, 1).T
-    cov = cross / n - np.outer(centred, centred)
-    means = shift + centred
-    lo = [float(got[1 + k + n_q + i]["min"] + shift[i]) for i in range(k)]
-    hi = [float(got[1 + 2 * k + n_q + i]["max"] + shift[i]) for i in range(k)]
+    centred = g["sums"] / n
+    cov = g["cross"] / n - np.outer(centred, centred)
+    means = g["shift"] + centred
     variances = np.clip(np.diag(cov), 0.0, None)
     return Moments(
         n=n,
         means=means[:-1],
-        mins=lo[:-1],
-        maxs=hi[:-1],
+        mins=g["lo"][:-1],
+        maxs=g["hi"][:-1],
         stddevs=np.sqrt(variances[:-1]),
         cov=cov[:-1, :-1],
         cov_xy=cov[:-1, -1],

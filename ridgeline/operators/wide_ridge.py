@@ -11,8 +11,8 @@ a small dense system
 over the dense features and the unpenalised intercept, after which every level's
 weight is ``(r_j - s_j . w_d) / (n_j + alpha)``.  The per-level sums come from one
 group-by (map-side combined, so a level holding a third of the rows is cheap);
-the sums over levels are one more aggregate; level weights are computed by a
-projection of the per-level table.  Neither the vocabulary nor the design matrix
+the per-level table is staged once, and the sums over it are one more pass;
+level weights are computed by a projection of the per-level table.  Neither the vocabulary nor the design matrix
 ever reaches the driver, and the solution is exact rather than iterative.
 """
 
@@ -22,7 +22,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.operators.ridge import balanced_sum
+from ridgeline.operators.ridge import balanced_sum, gram_sums
+from ridgeline.sources.stage import stage
 
 
 class VocabularyTooLarge(ValueError):
@@ -50,16 +51,17 @@ def fit_wide_ridge(
     rows = df.select(factor.alias("_level"), y.alias("_y"), *[c.alias(f"_x{a}") for a, c in enumerate(cols)])
     x = [F.col(f"_x{a}") for a in range(p)]
 
-    # Dense block and right-hand side: uncentred sums of products.
-    glob = rows.agg(
-        *[F.sum(x[a] * x[b]).alias(f"a{a}_{b}") for a in range(p) for b in range(a, p)],
-        *[F.sum(x[a] * F.col("_y")).alias(f"b{a}") for a in range(p)],
-    ).first()
-
-    per_level = rows.groupBy("_level").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("_y").alias("_r"),
-        *[F.sum(x[a]).alias(f"_s{a}") for a in range(p)],
+    # Dense block and right-hand side: uncentred sums of products, with the label last.
+    glob = gram_sums(rows, [*x, F.col("_y")])
+
+    # One row per level, staged once: it is read by the count, the Schur sums and the weights.
+    per_level = stage(
+        rows.groupBy("_level").agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum("_y").alias("_r"),
+            *[F.sum(x[a]).alias(f"_s{a}") for a in range(p)],
+        ),
+        "wide-levels",
     )
     n_levels = per_level.count()
     if n_levels > max_levels:
@@ -67,19 +69,14 @@ def fit_wide_ridge(
             f"the wide factor has {n_levels} levels, more than max_levels={max_levels}"
         )
 
+    # Sums over levels of s s' / d and s r / d, as products of columns scaled by 1/sqrt(d).
     d = F.col("_n") + F.lit(float(alpha))
+    root = F.sqrt(d)
     s = [F.col(f"_s{a}") for a in range(p)]
-    schur = per_level.agg(
-        *[F.sum(s[a] * s[b] / d).alias(f"c{a}_{b}") for a in range(p) for b in range(a, p)],
-        *[F.sum(s[a] * F.col("_r") / d).alias(f"e{a}") for a in range(p)],
-    ).first()
-
-    m = np.zeros((p, p))
-    rhs = np.zeros(p)
-    for a in range(p):
-        rhs[a] = (glob[f"b{a}"] or 0.0) - (schur[f"e{a}"] or 0.0)
-        for b in range(a, p):
-            m[a, b] = m[b, a] = (glob[f"a{a}_{b}"] or 0.0) - (schur[f"c{a}_{b}"] or 0.0)
+    schur = gram_sums(per_level, [*[c / root for c in s], F.col("_r") / root])
+
+    m = glob["cross"][:p, :p] - schur["cross"][:p, :p]
+    rhs = glob["cross"][:p, p] - schur["cross"][:p, p]
     penalty = np.full(p, float(alpha))
     penalty[0] = 0.0
     w = np.linalg.solve(m + np.diag(penalty), rhs)
