@@ -438,3 +438,21 @@ s AS (SELECT row_id, coalesce(year::DOUBLE, m_year) AS year, coalesce(km_driven:
 SELECT row_id, {", ".join(f"({f} - mu_{f}) / sd_{f} AS {f}" for f in _FEATURES)}
 FROM s, st
 """
+
+
+def residuals_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training residuals per level of each text feature, to see where the model is biased.
+
+    Columns: column_name, level, n_rows, mean_residual (label - prediction) and
+    rmse, over the cleaned training rows.
+    """
+    result = _trained(spark, tables_dir)
+    clean, m = result.clean, result.model
+    residual = (F.col(SPEC.label).cast("double") - m.prediction(clean, cleaned=True)).alias("residual")
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("level")) for c in SPEC.categorical])
+    long = clean.select(residual, F.explode(cells).alias("cell"))
+    return long.groupBy("cell.column_name", "cell.level").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg("residual").alias("mean_residual"),
+        F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("rmse"),
+    )

@@ -7,6 +7,7 @@ import os
 import duckdb
 import pytest
 
+from ridgeline.plans import feed_reports as fr
 from ridgeline.plans import listing_reports as lr
 from ridgeline.plans import model_reports as mr
 
@@ -38,6 +39,7 @@ CASES = {
     "onehot_fit": (mr.onehot_fit, mr.TEXT_LEVELS_SQL),
     "onehot_apply": (mr.onehot_apply, mr.SCORE_INDICATORS_SQL),
     "scaler_apply": (mr.scaler_apply, mr.STANDARDISED_SCORE_FEATURES_SQL),
+    "repost_price_changes": (fr.repost_price_changes, fr.REPOST_CHANGES_SQL),
 }
 
 

@@ -152,3 +152,33 @@ def test_export_checks_agree_with_the_rules(spark, sf001):
                 assert (c, value) not in unseen
     scan = er.csv_scan(spark, sf001).toPandas().sort_values(["file_name", "line_no"])
     assert scan["file_order"].tolist() == list(range(len(scan)))
+
+
+def test_residuals_by_level(spark, sf001):
+    preds = mr.ridge_predict(spark, sf001).toPandas().set_index("row_id")
+    clean = mr.clean_training_rows(spark, sf001).toPandas().set_index("row_id")
+    got = {(r["column_name"], r["level"]): r for r in mr.residuals_by_level(spark, sf001).collect()}
+    for c in TEXT:
+        for level, rows in clean.groupby(c):
+            res = preds.loc[rows.index, "residual"].to_numpy()
+            r = got[(c, level)]
+            assert r["n_rows"] == len(res)
+            assert r["mean_residual"] == pytest.approx(res.mean(), rel=1e-6, abs=1e-6)
+            assert r["rmse"] == pytest.approx(np.sqrt((res ** 2).mean()), rel=1e-9)
+
+
+def test_arrival_delay_profile(spark, sf001):
+    from ridgeline.plans import feed_reports as fr
+
+    feed = spark.read.parquet(f"{sf001}/score_listings.parquet").toPandas()
+    feed["delay"] = (feed["received_at"] - feed["listed_at"]).dt.total_seconds()
+    feed["day"] = feed["listed_at"].dt.date
+    got = {r["day"]: r for r in fr.arrival_delay_profile(spark, sf001).collect()}
+    assert set(got) == set(feed["day"])
+    for day, rows in feed.groupby("day"):
+        r, d = got[day], np.sort(rows["delay"].to_numpy())
+        assert r["n_rows"] == len(d) and r["n_late"] == int((d > fr.LATE_AFTER_SECONDS).sum())
+        assert r["max_delay_s"] == pytest.approx(d.max(), abs=1e-3)
+        for q, v in ((0.5, r["delay_p50_s"]), (0.9, r["delay_p90_s"])):
+            rank = np.searchsorted(d, v - 1e-6, "left") + 1
+            assert abs(rank - q * len(d)) <= 0.01 * len(d) + 1
