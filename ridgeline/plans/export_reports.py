@@ -103,15 +103,14 @@ def unit_parse_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def known_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(column_name, level) of every level the trained model knows, the dropped one included."""
-    model = model_for(spark, table_path(tables_dir, "train_listings"), SPEC)[1].model
-    rows = [(c, level) for c in SPEC.categorical for level in model.levels[c]]
-    return spark.createDataFrame(rows, "column_name string, level string")
-
-
 def unseen_level_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text values in the ingested exports that the trained model has never seen."""
+    """Text values in the ingested exports that the trained model has never seen.
+
+    The known levels (the dropped one included) are a bounded set already held by
+    the model, so they are tested with ``isin`` in a narrow filter after a
+    map-side-combined count per value; nothing is joined.
+    """
+    model = model_for(spark, table_path(tables_dir, "train_listings"), SPEC)[1].model
     rows = _ingested(spark, tables_dir)
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in SPEC.categorical])
     counted = (
@@ -119,13 +118,10 @@ def unseen_level_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("cell.column_name", "cell.value")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
-    known = known_levels(spark, tables_dir)
-    unseen = counted.join(
-        known,
-        (counted["column_name"] == known["column_name"]) & (counted["value"] == known["level"]),
-        "left_anti",
-    )
-    return unseen.select("column_name", "value", "n_rows")
+    known = F.lit(False)
+    for c in SPEC.categorical:
+        known = known | ((F.col("column_name") == F.lit(c)) & F.coalesce(F.col("value").isin(*model.levels[c]), F.lit(False)))
+    return counted.where(~known).select("column_name", "value", "n_rows")
 
 
 def dedup_ingested_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

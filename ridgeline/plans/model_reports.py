@@ -276,7 +276,11 @@ def holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refit_model_frozen_preprocessing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refit only the weights on priced score rows, keeping the training preprocessing."""
+    """Refit only the weights on priced score rows, keeping the training preprocessing.
+
+    The new weights are saved with the unchanged preprocessing as one complete
+    model in a folder beside the trained model's (``<model>-refitted``).
+    """
     model_path, _ = model_for(spark, table_path(tables_dir, "train_listings"), SPEC)
     frozen = _model(spark, tables_dir)
     priced = _score(spark, tables_dir).where(F.col(SPEC.label).isNotNull())
@@ -284,7 +288,7 @@ def refit_model_frozen_preprocessing(spark: SparkSession, tables_dir: str) -> Da
     group_by = [c for c in LISTING_COLUMNS if c != SPEC.label]
     rows = keep_first(listing, group_by, SPEC.key)
     refitted, report = refit_weights(rows, frozen, SPEC.label)
-    save_model(spark, refitted, scratch_path(spark, "refitted-model"))
+    save_model(spark, refitted, f"{model_path}-refitted")
     return _report(spark, report)
 
 

@@ -79,7 +79,7 @@ def clean_columns(base: DataFrame, spec: ListingSpec, medians: dict) -> list[Col
 class TrainResult:
     model: PriceModel
     report: dict
-    base: DataFrame  # deduplicated, parsed, staged rows before filling, all columns kept
+    base: DataFrame  # deduplicated, parsed, staged rows before filling
     clean: DataFrame  # filled and truncated rows the model was fitted on
 
     def report_frame(self, spark) -> DataFrame:
@@ -127,7 +127,8 @@ def fit_model(clean: DataFrame, spec: ListingSpec, medians: dict, levels: dict)
 def train(df: DataFrame, spec: ListingSpec = CAR_LISTINGS) -> TrainResult:
     """Fit the whole model on raw listings and report its in-sample fit."""
     drop_columns(df, spec.dropped)  # fails early when a column to drop is missing
-    base = stage(parsed_rows(df, spec), "kept-rows")
+    unused = [c for c in spec.dropped if c not in spec.kept_for_reports]
+    base = stage(parsed_rows(df, spec).drop(*unused), "kept-rows")
     medians, levels, clean = fit_preprocessing(base, spec)
     model, _ = fit_model(clean, spec, medians, levels)
     metrics = fit_metrics(clean, F.col(spec.label).cast("double"), model.prediction(clean, cleaned=True))

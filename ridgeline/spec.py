@@ -37,6 +37,9 @@ class ListingSpec:
     # Columns that are neither compared when deduplicating nor used as features.
     passthrough: tuple[str, ...] = ()
     dropped: tuple[str, ...] = ("name", "torque")
+    # Dropped columns that reports still read from the deduplicated rows (the
+    # variant name, for the wide fit); the other dropped columns are not staged.
+    kept_for_reports: tuple[str, ...] = ("name",)
     units: dict[str, UnitRule] = field(
         default_factory=lambda: {
             "mileage": MILEAGE_RULE,
