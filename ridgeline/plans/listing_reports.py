@@ -311,7 +311,7 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(F.col("q").cast("double"), F.col("value").cast("bigint"))
 
 
-# Reference SQL (DuckDB) for the reports above, over views named like the tables. ---------
+# Expected-result SQL (DuckDB) for the reports above, over views named like the tables. ---
 
 _COPY_KEY = (
     "name, year, km_driven, fuel, seller_type, transmission, owner, mileage, engine, max_power, torque, seats"

@@ -323,7 +323,7 @@ def ridge_fit_wide_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame
     return dense.unionByName(names)
 
 
-# Reference SQL (DuckDB) over views named like the tables. ------------------------------
+# Expected-result SQL (DuckDB) over views named like the tables. ------------------------
 
 def _two_feature_ridge_sql(train_rows: str, alpha: float) -> str:
     """Closed-form ridge on year and km_driven with an unpenalised intercept: (b, w1, w2)."""

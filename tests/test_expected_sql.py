@@ -1,4 +1,4 @@
-"""Queries against their reference SQL, run by DuckDB over the same Parquet tables."""
+"""Queries against SQL stating their expected results, run by DuckDB over the same Parquet tables."""
 
 import glob
 import math
@@ -62,7 +62,7 @@ def _same(a, b):
 
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_equals_reference_sql(spark, data_dir, which, name):
+def test_query_equals_expected_sql(spark, data_dir, which, name):
     tables_dir = f"{data_dir}/{which}"
     query, sql = CASES[name]
     got = query(spark, tables_dir)

@@ -1,4 +1,4 @@
-"""Reports without reference SQL, checked against brute-force computations in NumPy."""
+"""Reports without expected-result SQL, checked against brute-force computations in NumPy."""
 
 import numpy as np
 import pytest
