@@ -92,3 +92,21 @@ def scaler_stats(mean: float, stddev: float, lo, hi) -> tuple[float, float]:
     if lo == hi:
         return float(lo), 1.0
     return float(mean), float(stddev) if stddev > 0 else 1.0
+
+
+def columns_by_type(df: DataFrame, exclude=(), parsed=()) -> tuple[list[str], list[str]]:
+    """Route columns to the scaler or the encoder by type, in table order.
+
+    Text columns are encoded, every other column is scaled (a boolean counts as a
+    number); ``parsed`` names text columns that become numbers once their units are
+    read, and ``exclude`` names the key, label and dropped columns.
+    """
+    numeric, text = [], []
+    for name, kind in df.dtypes:
+        if name in exclude:
+            continue
+        if kind == "string" and name not in parsed:
+            text.append(name)
+        else:
+            numeric.append(name)
+    return numeric, text

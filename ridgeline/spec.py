@@ -59,6 +59,20 @@ class ListingSpec:
         """Columns whose exact median is fitted: the label, then the numeric features."""
         return (self.label,) + tuple(self.numeric)
 
+    @classmethod
+    def for_table(cls, df, **settings) -> "ListingSpec":
+        """A spec whose numeric and text features are routed by the column types of ``df``.
+
+        Every column that is not the key, the label, passed through or dropped is a
+        feature: text columns are encoded, the others (and unit columns) scaled.
+        """
+        from ridgeline.operators.features import columns_by_type
+
+        base = cls(**settings)
+        exclude = {base.key, base.label, *base.passthrough, *base.dropped}
+        numeric, text = columns_by_type(df, exclude=exclude, parsed=tuple(base.units))
+        return cls(**{**settings, "numeric": tuple(numeric), "categorical": tuple(text)})
+
     def dedup_columns(self, columns: list[str], with_label: bool) -> list[str]:
         """Columns compared when deciding that two rows are copies, in table order."""
         skip = {self.key, *self.passthrough}

@@ -96,3 +96,10 @@ def test_scoring_is_one_narrow_projection(spark, scratch):
     _rows(spark).write.parquet(path)
     plan = m.score(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_spec_from_column_types(spark, sf001):
+    train = spark.read.parquet(f"{sf001}/train_listings.parquet")
+    spec = ListingSpec.for_table(train)
+    assert spec.numeric == ("year", "km_driven", "mileage", "engine", "max_power", "seats")
+    assert spec.categorical == ("fuel", "seller_type", "transmission", "owner")
