@@ -21,36 +21,29 @@ def fit_medians(df: DataFrame, columns: list[str], max_collect: int = 50_000) ->
 def fit_levels(df: DataFrame, columns: list[str], max_levels: int = 1000) -> dict[str, list[str]]:
     """Distinct values of each text column, ascending by Unicode code point.
 
-    Text compared byte for byte (UTF-8 order is code-point order).  A null value or
-    more than ``max_levels`` levels in one column is an error.
+    Text compared byte for byte (UTF-8 order is code-point order).  One grouped
+    pass, combined map-side; at most ``max_levels`` levels per column reach the
+    driver.  A null value or more levels than that in one column is an error.
     """
     if not columns:
         return {}
     cells = F.explode(
         F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).alias("level")) for i, c in enumerate(columns)])
     ).alias("cell")
-    distinct = (
-        df.select(cells)
-        .select("cell.i", "cell.level")
-        .groupBy("i", "level")
-        .agg(F.lit(1).alias("one"))
-    )
-    per_column = distinct.groupBy("i").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("level").isNull()).alias("nulls")
-    ).collect()
-    for r in per_column:
-        name = columns[r["i"]]
-        if r["nulls"]:
-            raise ValueError(f"text feature {name} has missing values; text has no median to fill them")
-        if r["n"] > max_levels:
-            raise ValueError(
-                f"text feature {name} has {r['n']} levels, more than max_levels={max_levels}; "
-                "encode it with the wide fit instead"
-            )
-    rows = distinct.select("i", "level").collect()
+    distinct = df.select(cells).select("cell.i", "cell.level").groupBy("i", "level").count()
+    bound = max_levels * len(columns)
+    rows = distinct.select("i", "level").limit(bound + 1).collect()
     levels: dict[str, list[str]] = {c: [] for c in columns}
     for r in rows:
         levels[columns[r["i"]]].append(r["level"])
+    for c, found in levels.items():
+        if any(v is None for v in found):
+            raise ValueError(f"text feature {c} has missing values; text has no median to fill them")
+        if len(found) > max_levels or len(rows) > bound:
+            raise ValueError(
+                f"text feature {max(levels, key=lambda k: len(levels[k]))} has more than "
+                f"max_levels={max_levels} levels; encode it with the wide fit instead"
+            )
     return {c: sorted(v) for c, v in levels.items()}
 
 

@@ -7,9 +7,10 @@ Plan on Spark:
    the only shuffle of the job.  ``name`` and ``torque`` are left out of the
    cleaned table the model is fitted on.
 2. Exact medians and text levels: aggregate passes over the staged rows.
-3. One aggregate pass of means, deviations and all feature co-moments gives the
-   scaler and the ridge normal equations together; the small system is solved
-   on the driver.
+3. One pass of per-partition Gram matrices (NumPy over Arrow batches, added up by
+   a small group-by) gives means, deviations and all feature co-moments: the
+   scaler and the ridge normal equations together.  The features-by-features
+   system is solved on the driver.
 4. One pass of in-sample predictions gives r2 and mse.
 
 Only aggregates reach the driver.

@@ -103,3 +103,10 @@ def test_spec_from_column_types(spark, sf001):
     spec = ListingSpec.for_table(train)
     assert spec.numeric == ("year", "km_driven", "mileage", "engine", "max_power", "seats")
     assert spec.categorical == ("fuel", "seller_type", "transmission", "owner")
+
+
+def test_too_many_levels_is_a_clear_error(spark):
+    df = spark.range(50).select((F.col("id") % 20).cast("string").alias("a"), F.lit("x").alias("b"))
+    with pytest.raises(ValueError, match="max_levels"):
+        fit_levels(df, ["a", "b"], max_levels=10)
+    assert fit_levels(df, ["a", "b"], max_levels=20)["b"] == ["x"]
