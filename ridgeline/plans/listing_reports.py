@@ -257,8 +257,8 @@ def null_profile_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     row = both.agg(*aggs)
     items = []
     for i, c in enumerate(cols):
-        ts = F.col(f"t{i}") / F.col("_nt")
-        ss = F.col(f"s{i}") / F.col("_ns")
+        ts = F.try_divide(F.col(f"t{i}"), F.col("_nt"))
+        ss = F.try_divide(F.col(f"s{i}"), F.col("_ns"))
         items.append((F.lit(c), ts, ss, ss - ts))
     return long_form(row, items, ["column_name", "train_null_share", "score_null_share", "drift"])
 

@@ -158,7 +158,7 @@ def read_hourly_summary(spark: SparkSession, output_path: str) -> DataFrame:
     return per_ad.groupBy("window_start").agg(
         F.sum("n").cast("bigint").alias("n_listings"),
         F.count(F.lit(1)).alias("n_ads"),
-        (F.sum("total") / F.sum("n")).alias("mean_prediction"),
+        F.try_divide(F.sum("total"), F.sum("n")).alias("mean_prediction"),
     )
 
 

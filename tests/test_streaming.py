@@ -112,3 +112,12 @@ def test_latest_prediction_per_ad(spark, sf001, scratch):
     assert sorted((r["ad_id"], r["b"]["row_id"]) for r in best.collect()) == sorted(
         (r["ad_id"], r["row_id"]) for r in got.collect()
     )
+
+
+def test_replayed_batch_replaces_its_earlier_attempt(spark, scratch):
+    table = BatchTable(f"{scratch}/t")
+    table.write(spark.range(5).toDF("x"), 0)
+    table.write(spark.range(3).toDF("x"), 1)  # an attempt that stopped part way
+    table.write(spark.range(3, 7).toDF("x"), 1)  # the replay of the same batch
+    got = sorted(r["x"] for r in table.read(spark).collect())
+    assert got == [0, 1, 2, 3, 3, 4, 4, 5, 6]
