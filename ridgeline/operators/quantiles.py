@@ -2,11 +2,13 @@
 
 ``F.median`` is exact but merges a value-to-count map of the whole column into one
 task, which does not hold for a nearly unique column at scale.  ``exact_medians``
-instead narrows a bracket around the middle ranks with ``percentile_approx`` and
-verifies every bracket with exact counts, so the result never depends on the
-sketch being right.  Only values inside the final bracket, grouped with their
-counts and bounded by ``max_collect``, reach the driver.  Each round is two
-aggregate passes with map-side partial aggregation; rows are never shuffled.
+instead narrows a bracket around the middle ranks and verifies every bracket with
+exact counts, so the result never depends on an estimate being right.  Brackets
+are proposed by ``percentile_approx`` over a Bernoulli sample of at most about
+``sample_rows`` rows, so the sketches merged into the final task stay small
+however many partitions the table has.  Only values inside the final bracket,
+grouped with their counts and bounded by ``max_collect``, reach the driver.
+Every pass is an aggregate with map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -38,12 +40,33 @@ class _Bracket:
     few_values: bool = False  # few enough distinct values in the bracket to collect
 
 
+_DRAW = "_sample_draw"
+
+
+def _with_draw(df: DataFrame, seed: int) -> DataFrame:
+    """``df`` with a uniform random draw per row, for Bernoulli sampling inside aggregates."""
+    return df.withColumn(_DRAW, F.rand(seed))
+
+
+def _sampled(v: Column, fraction: float) -> Column:
+    """``v`` for a Bernoulli sample of rows (all of them when ``fraction`` >= 1)."""
+    if fraction >= 1.0:
+        return v
+    return F.when(F.col(_DRAW) < F.lit(fraction), v)
+
+
+def _sampling_margin(fraction: float, sample_rows: int) -> float:
+    """Extra rank margin for a proposal made from a sample: four standard errors."""
+    return 0.0 if fraction >= 1.0 else 2.0 / sample_rows ** 0.5
+
+
 def exact_medians(
     df: DataFrame,
     columns: list[str],
     max_collect: int = 50_000,
     accuracy: int = 10_000,
     max_rounds: int = 30,
+    sample_rows: int = 1_000_000,
 ) -> dict[str, tuple[int, float | None]]:
     """Exact median of each column, ignoring nulls and NaN.
 
@@ -59,13 +82,17 @@ def exact_medians(
     or persisted DataFrame: it makes several passes.
     """
     columns = list(columns)
-    margin = 3.0 / accuracy
+    fraction = min(1.0, sample_rows / max(1, df.count()))
+    margin = 3.0 / accuracy + _sampling_margin(fraction, sample_rows)
     probs = F.array(F.lit(max(0.0, 0.5 - margin)), F.lit(min(1.0, 0.5 + margin)))
-    first = df.agg(
+    first = _with_draw(df, 17).agg(
         *[F.count(_values(c)).alias(f"n{i}") for i, c in enumerate(columns)],
         *[F.min(_values(c)).alias(f"lo{i}") for i, c in enumerate(columns)],
         *[F.max(_values(c)).alias(f"hi{i}") for i, c in enumerate(columns)],
-        *[F.percentile_approx(_values(c), probs, accuracy).alias(f"p{i}") for i, c in enumerate(columns)],
+        *[
+            F.percentile_approx(_sampled(_values(c), fraction), probs, accuracy).alias(f"p{i}")
+            for i, c in enumerate(columns)
+        ],
     ).first()
     brackets: dict[str, _Bracket] = {}
     proposals: dict[str, tuple[float, float]] = {}
@@ -101,7 +128,7 @@ def exact_medians(
         ]
         if not active:
             break
-        _narrow(df, {c: brackets[c] for c in active}, accuracy, max_collect)
+        _narrow(df, {c: brackets[c] for c in active}, accuracy, max_collect, sample_rows)
 
     pending = [c for c, b in brackets.items() if not b.done]
     if pending:
@@ -153,18 +180,22 @@ def _select_with_counts(
     return True
 
 
-def _narrow(df: DataFrame, active: dict[str, _Bracket], accuracy: int, max_collect: int) -> None:
-    """One round: propose a tighter bracket per column, then verify it exactly."""
+def _narrow(
+    df: DataFrame, active: dict[str, _Bracket], accuracy: int, max_collect: int, sample_rows: int
+) -> None:
+    """One round: propose a tighter bracket per column from a sample, then verify it exactly."""
     proposals = []
     for i, (c, b) in enumerate(active.items()):
         v = _values(c)
-        inside = F.when((v >= F.lit(b.lo)) & (v <= F.lit(b.hi)), v)
-        p1 = max(0.0, (b.k1 - b.below) / b.n_in - b.margin)
-        p2 = min(1.0, (b.k2 - b.below) / b.n_in + b.margin)
+        fraction = min(1.0, sample_rows / max(1, b.n_in))
+        inside = _sampled(F.when((v >= F.lit(b.lo)) & (v <= F.lit(b.hi)), v), fraction)
+        margin = b.margin + _sampling_margin(fraction, sample_rows)
+        p1 = max(0.0, (b.k1 - b.below) / b.n_in - margin)
+        p2 = min(1.0, (b.k2 - b.below) / b.n_in + margin)
         proposals.append(
             F.percentile_approx(inside, F.array(F.lit(p1), F.lit(p2)), accuracy).alias(f"p{i}")
         )
-    row = df.agg(*proposals).first()
+    row = _with_draw(df, 29).agg(*proposals).first()
     bounds = {c: (row[f"p{i}"][0], row[f"p{i}"][1]) for i, c in enumerate(active)}
 
     checks = []
@@ -230,12 +261,27 @@ def _value_at(values: list[tuple[float, int]], rank: int) -> float:
 
 
 def approx_quantiles(
-    df: DataFrame, columns: list[str], probabilities: list[float], accuracy: int = 10_000
+    df: DataFrame,
+    columns: list[str],
+    probabilities: list[float],
+    accuracy: int = 10_000,
+    sample_rows: int | None = 1_000_000,
 ) -> dict[str, list[float | None]]:
-    """``percentile_approx`` of several columns in one pass; rank error <= n / accuracy."""
+    """``percentile_approx`` of several columns in one pass.
+
+    With ``sample_rows`` set, tables larger than that are read through a Bernoulli
+    sample of about that many rows, which keeps the sketches merged in the final
+    task small; the rank error then stays near n / accuracy + 2 n / sqrt(sample_rows)
+    (four standard errors), 0.3% of n for the defaults.  Every answer is a value of
+    the column.
+    """
+    fraction = 1.0 if sample_rows is None else min(1.0, sample_rows / max(1, df.count()))
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
-    row = df.agg(
-        *[F.percentile_approx(_values(c), probs, accuracy).alias(f"q{i}") for i, c in enumerate(columns)]
+    row = _with_draw(df, 41).agg(
+        *[
+            F.percentile_approx(_sampled(_values(c), fraction), probs, accuracy).alias(f"q{i}")
+            for i, c in enumerate(columns)
+        ]
     ).first()
     out = {}
     for i, c in enumerate(columns):

@@ -283,7 +283,7 @@ def category_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_feature_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """percentile_approx medians (rank error at most n / 10,000) of the numeric columns."""
+    """Approximate medians of the numeric columns (rank error well within 1% of n)."""
     parsed = parsed_rows(_train(spark, tables_dir), SPEC)
     cols = list(SPEC.median_columns)
     found = approx_quantiles(parsed, cols, [0.5])
@@ -302,13 +302,12 @@ def approx_distinct_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate deciles of the priced training rows (rank error at most n / 10,000)."""
+    """Approximate deciles of the priced training rows (rank error well within 1% of n)."""
     probs = [round(0.1 * i, 1) for i in range(1, 10)]
     priced = _train(spark, tables_dir).where(F.col(SPEC.label).isNotNull())
-    row = priced.agg(F.percentile_approx(SPEC.label, F.array(*[F.lit(p) for p in probs]), 10_000).alias("q"))
-    items = [(F.lit(p), F.col("q")[i]) for i, p in enumerate(probs)]
-    out = long_form(row, items, ["q", "value"])
-    return out.select(F.col("q").cast("double"), F.col("value").cast("bigint"))
+    values = approx_quantiles(priced, [SPEC.label], probs)[SPEC.label]
+    rows = [(p, None if v is None else int(v)) for p, v in zip(probs, values)]
+    return spark.createDataFrame(rows, "q double, value bigint")
 
 
 # Expected-result SQL (DuckDB) for the reports above, over views named like the tables. ---

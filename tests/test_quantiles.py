@@ -48,3 +48,10 @@ def test_approx_quantiles_rank_error(spark):
     got = approx_quantiles(df, ["x"], [0.1, 0.5, 0.9])["x"]
     for q, v in zip([0.1, 0.5, 0.9], got):
         assert abs(v - q * 100000) <= 0.01 * 100000
+
+
+def test_sampled_proposals_stay_exact(spark):
+    rng = np.random.default_rng(7)
+    values = rng.lognormal(10, 2, size=40001)
+    df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(5)
+    assert exact_medians(df, ["x"], max_collect=200, sample_rows=2000)["x"] == (40001, float(np.median(values)))
