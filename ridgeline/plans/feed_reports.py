@@ -23,12 +23,12 @@ def repost_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ad_id", "row_id", "listed_at", "selling_price", "km_driven"
     )
     paired = with_previous(feed, ["ad_id"], ["listed_at", "row_id"], ["row_id", "listed_at", "selling_price", "km_driven"])
-    seconds = F.col("listed_at").cast("double") - F.col("previous_listed_at").cast("double")
+    micros = F.unix_micros("listed_at") - F.unix_micros("previous_listed_at")
     return paired.where(F.col("previous_row_id").isNotNull()).select(
         "ad_id",
         "row_id",
         "previous_row_id",
-        (seconds / F.lit(86400.0)).alias("days_between"),
+        (micros / F.lit(86_400_000_000.0)).alias("days_between"),
         (F.col("selling_price") - F.col("previous_selling_price")).alias("price_change"),
         (F.col("km_driven") - F.col("previous_km_driven")).alias("km_change"),
     )
@@ -69,7 +69,7 @@ REPOST_CHANGES_SQL = """
 SELECT * FROM (
   SELECT ad_id, row_id,
          lag(row_id) OVER w AS previous_row_id,
-         (epoch(listed_at) - epoch(lag(listed_at) OVER w)) / 86400.0 AS days_between,
+         (epoch_us(listed_at) - epoch_us(lag(listed_at) OVER w)) / 86400000000.0 AS days_between,
          selling_price - lag(selling_price) OVER w AS price_change,
          km_driven - lag(km_driven) OVER w AS km_change
   FROM score_listings
