@@ -9,7 +9,9 @@ restarted any number of times without losing or repeating rows:
 * the other jobs write per-batch folders with ``BatchTable`` and resolve keys
   when read.
 
-The ``(spark, tables_dir)`` functions at the end run a job to completion over
+Each job runs until the available input is processed, or, given a ``trigger``,
+keeps running and returns the started query.  The ``(spark, tables_dir)``
+functions at the end run a job to completion over
 the given tables (``availableNow``) in fresh folders under the session's shared
 checkpoint folder, and return what a reader of the job's output sees.
 """
@@ -31,9 +33,15 @@ from ridgeline.streaming.sinks import BatchTable, file_stream
 SPEC = CAR_LISTINGS
 
 
-def _run(writer, checkpoint_path: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(writer, checkpoint_path: str, trigger: dict | None = None):
+    """Start the query.  Without ``trigger`` it processes everything available and
+    returns when done; with one (``{"processingTime": "1 minute"}``) it keeps
+    running and the started ``StreamingQuery`` is returned."""
+    writer = writer.option("checkpointLocation", checkpoint_path)
+    if trigger is None:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return None
+    return writer.trigger(**trigger).start()
 
 
 # Scoring -------------------------------------------------------------------------
@@ -47,12 +55,13 @@ def score_stream(
     checkpoint_path: str,
     spec: ListingSpec = CAR_LISTINGS,
     max_files_per_trigger: int | None = None,
-) -> None:
+    trigger: dict | None = None,
+):
     """Score listings as they arrive with the model saved at ``model_path`` (loaded once)."""
     model = load_model(spark, model_path, spec)
     stream = file_stream(spark, source_path, max_files_per_trigger)
     scored = stream.select(spec.key, "received_at", model.prediction(stream).alias("prediction"))
-    _run(scored.writeStream.format("parquet").option("path", output_path), checkpoint_path)
+    return _run(scored.writeStream.format("parquet").option("path", output_path), checkpoint_path, trigger)
 
 
 # Deduplication -------------------------------------------------------------------
@@ -65,7 +74,8 @@ def dedup_stream(
     checkpoint_path: str,
     spec: ListingSpec = CAR_LISTINGS,
     max_files_per_trigger: int | None = None,
-) -> None:
+    trigger: dict | None = None,
+):
     """Keep, per group of copies, the row with the lowest key seen so far.
 
     The state store holds one running minimum per group; each batch writes the
@@ -78,7 +88,7 @@ def dedup_stream(
     first = F.min(F.struct(F.col(spec.key), *[F.col(c) for c in carry])).alias("_first")
     table = BatchTable(output_path)
     updates = stream.groupBy(*group_by).agg(first)
-    _run(updates.writeStream.outputMode("update").foreachBatch(table.write), checkpoint_path)
+    return _run(updates.writeStream.outputMode("update").foreachBatch(table.write), checkpoint_path, trigger)
 
 
 def read_dedup(spark: SparkSession, output_path: str, columns: list[str], spec: ListingSpec = CAR_LISTINGS) -> DataFrame:
@@ -99,7 +109,8 @@ def ingest_stream(
     quarantine_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
-) -> None:
+    trigger: dict | None = None,
+):
     """Parse export lines as they arrive into the listings table and the quarantine.
 
     Lines are independent, so lines of one file may arrive in any order and in
@@ -114,7 +125,7 @@ def ingest_stream(
         rejected.write(csv_lines.quarantine(classified), batch_id)
 
     stream = file_stream(spark, source_path, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(write), checkpoint_path)
+    return _run(stream.writeStream.foreachBatch(write), checkpoint_path, trigger)
 
 
 # Monitoring --------------------------------------------------------------------------
@@ -128,7 +139,8 @@ def hourly_prediction_stream(
     checkpoint_path: str,
     spec: ListingSpec = CAR_LISTINGS,
     max_files_per_trigger: int | None = None,
-) -> None:
+    trigger: dict | None = None,
+):
     """Per batch, partial sums per (posting hour, ad) of scored listings.
 
     Late rows land in their own hour however late they arrive: there is no
@@ -149,7 +161,7 @@ def hourly_prediction_stream(
         )
         table.write(partial, batch_id)
 
-    _run(scored.writeStream.foreachBatch(write), checkpoint_path)
+    return _run(scored.writeStream.foreachBatch(write), checkpoint_path, trigger)
 
 
 def read_hourly_summary(spark: SparkSession, output_path: str) -> DataFrame:
@@ -172,7 +184,8 @@ def quality_stream(
     checkpoint_path: str,
     spec: ListingSpec = CAR_LISTINGS,
     max_files_per_trigger: int | None = None,
-) -> None:
+    trigger: dict | None = None,
+):
     """Running counts of rows, gaps and unparsable unit text per column.
 
     A global streaming aggregate in complete mode: its state is one row, and each
@@ -187,7 +200,7 @@ def quality_stream(
         else:
             aggs += [F.count_if(F.col(c).isNull()).alias(f"null_{c}"), F.lit(0).cast("bigint").alias(f"bad_{c}")]
     table = BatchTable(output_path)
-    _run(stream.agg(*aggs).writeStream.outputMode("complete").foreachBatch(table.write), checkpoint_path)
+    return _run(stream.agg(*aggs).writeStream.outputMode("complete").foreachBatch(table.write), checkpoint_path, trigger)
 
 
 def read_quality(spark: SparkSession, output_path: str) -> DataFrame:
@@ -218,7 +231,8 @@ def latest_prediction_stream(
     checkpoint_path: str,
     spec: ListingSpec = CAR_LISTINGS,
     max_files_per_trigger: int | None = None,
-) -> None:
+    trigger: dict | None = None,
+):
     """Merge scored listings into a table keyed by ad_id; the latest posting wins.
 
     "Latest" is the greatest (listed_at, row_id), a maximum, so the merged table
@@ -232,7 +246,7 @@ def latest_prediction_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write(_latest_per_ad(batch, spec.key), batch_id)
 
-    _run(scored.writeStream.foreachBatch(write), checkpoint_path)
+    return _run(scored.writeStream.foreachBatch(write), checkpoint_path, trigger)
 
 
 def _latest_per_ad(df: DataFrame, key: str) -> DataFrame:

@@ -121,3 +121,17 @@ def test_replayed_batch_replaces_its_earlier_attempt(spark, scratch):
     table.write(spark.range(3, 7).toDF("x"), 1)  # the replay of the same batch
     got = sorted(r["x"] for r in table.read(spark).collect())
     assert got == [0, 1, 2, 3, 3, 4, 4, 5, 6]
+
+
+def test_continuous_trigger_returns_a_running_query(spark, sf001, scratch):
+    model = train(spark.read.parquet(f"{sf001}/train_listings.parquet")).model
+    save_model(spark, model, f"{scratch}/model")
+    query = jobs.score_stream(
+        spark, f"{sf001}/score_listings.parquet", f"{scratch}/model", f"{scratch}/out", f"{scratch}/ck",
+        trigger={"processingTime": "1 second"},
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(f"{scratch}/out").count() == 1080
