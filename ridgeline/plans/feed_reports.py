@@ -48,7 +48,9 @@ def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = read_table(spark, tables_dir, "score_listings")
     delay = F.col("received_at").cast("double") - F.col("listed_at").cast("double")
     probs = F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99))
-    per_day = feed.groupBy(F.to_date("listed_at").alias("day")).agg(
+    # The UTC day from epoch seconds, whatever the session's time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("listed_at") / F.lit(86400)).cast("int"))
+    per_day = feed.groupBy(utc_day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(delay > F.lit(float(LATE_AFTER_SECONDS))).alias("n_late"),
         F.percentile_approx(delay, probs, 10_000).alias("_q"),
