@@ -84,3 +84,22 @@ def test_wide_factor_matches_dense_solution(spark):
     assert [got[nm] for nm in names] == pytest.approx(list(exact[3:]), rel=1e-7, abs=1e-9)
     with pytest.raises(VocabularyTooLarge):
         fit_wide_ridge(df, [F.col("a")], F.col("name"), F.col("y"), 5.0, max_levels=10)
+
+
+def test_agrees_with_mllib_normal_solver(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    rng = np.random.default_rng(21)
+    x = rng.normal(size=(2000, 3)) * [3.0, 1.0, 0.5]
+    y = x @ np.array([4.0, -2.0, 1.0]) + rng.normal(size=2000) * 2 + 10
+    xc, yc = x - x.mean(axis=0), y - y.mean()
+    df = spark.createDataFrame([tuple(map(float, r)) + (float(t),) for r, t in zip(xc, yc)], "a double, b double, c double, y double")
+    w, b = fit_ridge(df, ["a", "b", "c"], "y", 506.0)
+    # MLlib minimises the mean loss and scales the label by its deviation: convert alpha.
+    reg = 506.0 * float(yc.std()) / len(yc)
+    assembled = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df)
+    lr = LinearRegression(featuresCol="features", labelCol="y", solver="normal", regParam=reg,
+                          elasticNetParam=0.0, standardization=False).fit(assembled)
+    assert [w["a"], w["b"], w["c"]] == pytest.approx(list(lr.coefficients), rel=1e-9)
+    assert b == pytest.approx(lr.intercept, abs=1e-9)
