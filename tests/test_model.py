@@ -110,3 +110,12 @@ def test_too_many_levels_is_a_clear_error(spark):
     with pytest.raises(ValueError, match="max_levels"):
         fit_levels(df, ["a", "b"], max_levels=10)
     assert fit_levels(df, ["a", "b"], max_levels=20)["b"] == ["x"]
+
+
+def test_training_does_not_depend_on_partitioning_or_order(spark):
+    df = _rows(spark)
+    a = train(df, SMALL).model
+    b = train(df.orderBy(F.col("row_id").desc()).repartition(3), SMALL).model
+    assert a.levels == b.levels and a.medians == b.medians
+    assert list(a.weights) == pytest.approx(list(b.weights), rel=1e-9, abs=1e-9)
+    assert a.intercept == pytest.approx(b.intercept, rel=1e-12)
