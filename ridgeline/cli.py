@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"ridgeline-{args.command}").getOrCreate()
     rows = _read(spark, args.input, args.csv)
     if args.command == "train":
-        result = train_job(spark, rows, args.model, replace(CAR_LISTINGS, alpha=args.alpha))
+        result = train_job(spark, rows, args.model, replace(CAR_LISTINGS, alpha=args.alpha), keep_staged=False)
         print(json.dumps(result.report))
     elif args.layout == "original":
         model = load_model(spark, args.model, CAR_LISTINGS)

@@ -21,9 +21,18 @@ from ridgeline.sources.stage import checkpoint_root
 from ridgeline.spec import CAR_LISTINGS, ListingSpec
 
 
-def train_job(spark: SparkSession, rows: DataFrame, model_path: str, spec: ListingSpec = CAR_LISTINGS) -> TrainResult:
+def train_job(
+    spark: SparkSession, rows: DataFrame, model_path: str, spec: ListingSpec = CAR_LISTINGS, keep_staged: bool = True
+) -> TrainResult:
+    """Fit, save the complete state under ``model_path`` and return the result.
+
+    With ``keep_staged=False`` the staged training rows are removed once the model
+    is saved (the result's ``base`` and ``clean`` can then no longer be read).
+    """
     result = train(rows, spec)
     save_model(spark, result.model, model_path)
+    if not keep_staged:
+        result.release()
     return result
 
 

@@ -18,7 +18,7 @@ Only aggregates reach the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -29,7 +29,7 @@ from ridgeline.model import PriceModel
 from ridgeline.operators.dedup import dedup_features
 from ridgeline.operators.features import fill_gaps, fit_levels, fit_medians, indicator, scaler_stats, truncate
 from ridgeline.operators.ridge import Moments, balanced_sum, fit_metrics, moments, solve_ridge
-from ridgeline.sources.stage import stage
+from ridgeline.sources.stage import release, stage
 from ridgeline.spec import CAR_LISTINGS, ListingSpec
 
 
@@ -82,6 +82,11 @@ class TrainResult:
     report: dict
     base: DataFrame  # deduplicated, parsed, staged rows before filling
     clean: DataFrame  # filled and truncated rows the model was fitted on
+    staged: list[str] = field(default_factory=list)  # folders written for this result
+
+    def release(self) -> None:
+        """Remove the staged rows; ``base`` and ``clean`` cannot be read afterwards."""
+        release(self.base.sparkSession, self.staged)
 
     def report_frame(self, spark) -> DataFrame:
         r = self.report
@@ -129,12 +134,13 @@ def train(df: DataFrame, spec: ListingSpec = CAR_LISTINGS) -> TrainResult:
     """Fit the whole model on raw listings and report its in-sample fit."""
     drop_columns(df, spec.dropped)  # fails early when a column to drop is missing
     unused = [c for c in spec.dropped if c not in spec.kept_for_reports]
-    base = stage(parsed_rows(df, spec).drop(*unused), "kept-rows")
+    staged: list[str] = []
+    base = stage(parsed_rows(df, spec).drop(*unused), "kept-rows", staged)
     medians, levels, clean = fit_preprocessing(base, spec)
     model, _ = fit_model(clean, spec, medians, levels)
     metrics = fit_metrics(clean, F.col(spec.label).cast("double"), model.prediction(clean, cleaned=True))
     report = {"alpha": spec.alpha, **metrics}
-    return TrainResult(model=model, report=report, base=base, clean=clean)
+    return TrainResult(model=model, report=report, base=base, clean=clean, staged=staged)
 
 
 def refit_weights(rows: DataFrame, frozen: PriceModel, label: str) -> tuple[PriceModel, dict]:
@@ -145,11 +151,13 @@ def refit_weights(rows: DataFrame, frozen: PriceModel, label: str) -> tuple[Pric
     """
     feats = frozen.feature_columns(rows)
     y = F.col(label).cast("double")
-    staged = stage(rows.select(y.alias("_y"), *[c.alias(f"_f{i}") for i, c in enumerate(feats)]), "refit-rows")
+    made: list[str] = []
+    staged = stage(rows.select(y.alias("_y"), *[c.alias(f"_f{i}") for i, c in enumerate(feats)]), "refit-rows", made)
     cols = [F.col(f"_f{i}") for i in range(len(feats))]
     m = moments(staged, cols, F.col("_y"))
     w, b = solve_ridge(m, frozen.spec.alpha)
     model = frozen.with_weights(w, b)
     pred = balanced_sum([F.lit(b)] + [c * F.lit(float(wi)) for c, wi in zip(cols, w)])
     metrics = fit_metrics(staged, F.col("_y"), pred)
+    release(rows.sparkSession, made)
     return model, {"alpha": frozen.spec.alpha, **metrics}

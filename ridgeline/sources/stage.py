@@ -38,11 +38,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/ridgeline/{name}-{uuid.uuid4().hex}"
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
     """Write ``df`` once and return a DataFrame reading the written copy.
 
-    Without a configured checkpoint folder the rows are persisted to memory and
-    local disk instead, which survives executor loss by recomputation.
+    The new folder's path is appended to ``made`` when given, so that the caller
+    can release it later.  Without a configured checkpoint folder the rows are
+    persisted to memory and local disk instead, which survives executor loss by
+    recomputation.
     """
     spark = df.sparkSession
     if checkpoint_root(spark) is None:
@@ -51,4 +53,14 @@ def stage(df: DataFrame, name: str) -> DataFrame:
         return kept
     path = scratch_path(spark, name)
     df.write.parquet(path)
+    if made is not None:
+        made.append(path)
     return spark.read.parquet(path)
+
+
+def release(spark: SparkSession, paths: list[str]) -> None:
+    """Remove staged folders that this process wrote with ``stage``."""
+    for path in paths:
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+    paths.clear()
