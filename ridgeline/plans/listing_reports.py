@@ -16,7 +16,7 @@ from ridgeline.operators.dedup import copy_groups, dedup_exact as _dedup_exact
 from ridgeline.operators.quantiles import approx_quantiles, exact_medians
 from ridgeline.operators.row_index import with_row_index
 from ridgeline.plans.training import drop_columns as _drop_columns, kept_rows, parsed_rows
-from ridgeline.sources.stage import stage
+from ridgeline.sources.stage import release, stage
 from ridgeline.sources.tables import read_table
 from ridgeline.spec import CAR_LISTINGS, LISTING_COLUMNS
 
@@ -192,22 +192,22 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("column_name", F.col("position").cast("int"), F.col("n_null").cast("bigint"), "has_gap")
 
 
-def _staged_parsed(spark, tables_dir) -> DataFrame:
-    return stage(parsed_rows(_train(spark, tables_dir), SPEC), "parsed-rows")
-
-
 def median_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median of each numeric column of the kept, parsed training rows."""
     cols = list(SPEC.median_columns)
-    found = exact_medians(_staged_parsed(spark, tables_dir), cols)
+    made: list[str] = []
+    parsed = stage(parsed_rows(_train(spark, tables_dir), SPEC), "parsed-rows", made)
+    found = exact_medians(parsed, cols)
+    release(spark, made)
     rows = [(c, found[c][0], found[c][1]) for c in cols]
     return spark.createDataFrame(rows, "column_name string, n_values bigint, median double")
 
 
 def numeric_feature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, range, mean, spread and exact median of each numeric column before filling."""
-    parsed = _staged_parsed(spark, tables_dir)
     cols = list(SPEC.median_columns)
+    made: list[str] = []
+    parsed = stage(parsed_rows(_train(spark, tables_dir), SPEC), "parsed-rows", made)
     medians = exact_medians(parsed, cols)
     aggs = []
     for i, c in enumerate(cols):
@@ -220,22 +220,17 @@ def numeric_feature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.avg(x).alias(f"m{i}"),
             F.stddev_pop(x).alias(f"s{i}"),
         ]
-    row = parsed.agg(*aggs)
-    items = [
-        (
-            F.lit(c),
-            F.col(f"n{i}"),
-            F.col(f"z{i}"),
-            F.col(f"lo{i}"),
-            F.col(f"hi{i}"),
-            F.col(f"m{i}"),
-            F.col(f"s{i}"),
-            F.lit(medians[c][1]).cast("double"),
-        )
+    row = parsed.agg(*aggs).first()
+    release(spark, made)
+    rows = [
+        (c, row[f"n{i}"], row[f"z{i}"], row[f"lo{i}"], row[f"hi{i}"], row[f"m{i}"], row[f"s{i}"], medians[c][1])
         for i, c in enumerate(cols)
     ]
-    names = ["column_name", "n_values", "n_null", "min", "max", "mean", "stddev_pop", "median"]
-    return long_form(row, items, names)
+    return spark.createDataFrame(
+        rows,
+        "column_name string, n_values bigint, n_null bigint, min double, max double, mean double, "
+        "stddev_pop double, median double",
+    )
 
 
 def null_profile_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
