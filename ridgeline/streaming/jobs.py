@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.units import ERROR, GAP, quantity_status
+from ridgeline.operators.dedup import keep_first
 from ridgeline.plans.jobs import model_for
 from ridgeline.sources import csv_lines
 from ridgeline.sources.model_store import load_model
@@ -84,19 +85,15 @@ def dedup_stream(
     """
     stream = file_stream(spark, source_path, max_files_per_trigger)
     group_by = spec.dedup_columns(stream.columns, with_label=False)
-    carry = [c for c in stream.columns if c not in group_by and c != spec.key]
-    first = F.min(F.struct(F.col(spec.key), *[F.col(c) for c in carry])).alias("_first")
     table = BatchTable(output_path)
-    updates = stream.groupBy(*group_by).agg(first)
+    updates = keep_first(stream, group_by, spec.key)
     return _run(updates.writeStream.outputMode("update").foreachBatch(table.write), checkpoint_path, trigger)
 
 
 def read_dedup(spark: SparkSession, output_path: str, columns: list[str], spec: ListingSpec = CAR_LISTINGS) -> DataFrame:
     """The kept rows: per group, the lowest-key row over all written updates."""
-    updates = BatchTable(output_path).read(spark)
-    group_by = spec.dedup_columns(columns, with_label=False)
-    latest = updates.groupBy(*group_by).agg(F.min("_first").alias("_first"))
-    return latest.select(*[F.col(c) if c in group_by else F.col(f"_first.{c}").alias(c) for c in columns])
+    updates = BatchTable(output_path).read(spark).select(*columns)
+    return keep_first(updates, spec.dedup_columns(columns, with_label=False), spec.key)
 
 
 # CSV ingest ------------------------------------------------------------------------
