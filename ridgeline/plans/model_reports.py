@@ -460,3 +460,35 @@ def residuals_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("residual").alias("mean_residual"),
         F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("rmse"),
     )
+
+
+def holdout_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the full price model and of the year/km ridge on the same priced score rows.
+
+    One row per model ('full', 'year_km'): n_rows, r2 and mse, with the edge cases of
+    ``fit_metrics``.  Shows what unit parsing, gap filling and encoding add over the
+    two raw columns.
+    """
+    m = _model(spark, tables_dir)
+    priced = _score(spark, tables_dir).where(F.col(SPEC.label).isNotNull())
+    label = F.col(SPEC.label).cast("double")
+    full = fit_metrics(priced, label, m.prediction(priced))
+    train = read_table(spark, tables_dir, "train_listings").where(F.col(SPEC.label).isNotNull())
+    weights, b = fit_ridge(train, ["year", "km_driven"], SPEC.label, SPEC.alpha)
+    slice_ = fit_metrics(priced, label, linear_prediction(weights, b))
+    rows = [(name, r["n_rows"], r["r2"], r["mse"]) for name, r in (("full", full), ("year_km", slice_))]
+    return spark.createDataFrame(rows, "model string, n_rows bigint, r2 double, mse double")
+
+
+def score_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score rows the trained model cannot score, with the reason (first failing column).
+
+    Finds in one narrow pass what would otherwise stop a scoring job at its first bad
+    row: unit text the parse rules reject, or a text value that is not a training
+    level (a missing one included).
+    """
+    from ridgeline.plans.export_reports import row_problem
+
+    m = _model(spark, tables_dir)
+    problem = row_problem(m)
+    return _score(spark, tables_dir).select(SPEC.key, problem.alias("problem")).where(F.col("problem").isNotNull())

@@ -182,3 +182,29 @@ def test_arrival_delay_profile(spark, sf001):
         for q, v in ((0.5, r["delay_p50_s"]), (0.9, r["delay_p90_s"])):
             rank = np.searchsorted(d, v - 1e-6, "left") + 1
             assert abs(rank - q * len(d)) <= 0.01 * len(d) + 1
+
+
+def test_holdout_comparison_and_score_problems(spark, sf001):
+    got = {r["model"]: r for r in mr.holdout_model_comparison(spark, sf001).collect()}
+    holdout = mr.holdout_metrics(spark, sf001).collect()[0]
+    assert got["full"]["n_rows"] == holdout["n_rows"] == got["year_km"]["n_rows"]
+    assert got["full"]["mse"] == pytest.approx(holdout["mse"], rel=1e-12)
+    assert mr.score_problems(spark, sf001).count() == 0
+
+
+def test_score_problems_name_the_first_bad_column(spark, sf001, scratch):
+    score = spark.read.parquet(f"{sf001}/score_listings.parquet")
+    # Made-up dirt for the test: unseen fuel and unit text the rules reject.
+    from pyspark.sql import functions as F
+
+    dirty = score.withColumn("fuel", F.when(F.col("row_id") % 2 == 0, F.lit("Electric")).otherwise(F.col("fuel"))) \
+                 .withColumn("engine", F.when(F.col("row_id") % 3 == 0, F.lit("1248 cc")).otherwise(F.col("engine")))
+    import shutil
+
+    shutil.copy(f"{sf001}/train_listings.parquet", f"{scratch}/train_listings.parquet")
+    dirty.write.parquet(f"{scratch}/score_listings.parquet")
+    got = {r["row_id"]: r["problem"] for r in mr.score_problems(spark, scratch).collect()}
+    for r in score.select("row_id").collect():
+        i = r["row_id"]
+        expected = "unparsable engine" if i % 3 == 0 else ("unseen fuel level" if i % 2 == 0 else None)
+        assert got.get(i) == expected
