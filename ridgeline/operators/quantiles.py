@@ -113,7 +113,9 @@ def exact_medians(
         elif b.lo == b.hi:
             b.median, b.done = float(b.lo), True
         else:
-            proposals[c] = (first[f"p{i}"][0], first[f"p{i}"][1])
+            got = first[f"p{i}"]
+            # A sparse column may have no values in the sample: start from its full range.
+            proposals[c] = (got[0], got[1]) if got is not None and None not in got else (b.lo, b.hi)
         brackets[c] = b
 
     pending = {c: brackets[c] for c in proposals}
@@ -196,7 +198,10 @@ def _narrow(
             F.percentile_approx(inside, F.array(F.lit(p1), F.lit(p2)), accuracy).alias(f"p{i}")
         )
     row = _with_draw(df, 29).agg(*proposals).first()
-    bounds = {c: (row[f"p{i}"][0], row[f"p{i}"][1]) for i, c in enumerate(active)}
+    bounds = {}
+    for i, (c, b) in enumerate(active.items()):
+        got = row[f"p{i}"]
+        bounds[c] = (got[0], got[1]) if got is not None and None not in got else (b.lo, b.hi)
 
     checks = []
     for i, (c, (lo, hi)) in enumerate(bounds.items()):

@@ -55,3 +55,13 @@ def test_sampled_proposals_stay_exact(spark):
     values = rng.lognormal(10, 2, size=40001)
     df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(5)
     assert exact_medians(df, ["x"], max_collect=200, sample_rows=2000)["x"] == (40001, float(np.median(values)))
+
+
+def test_sparse_column_in_a_sampled_table(spark):
+    # 30,000 rows, of which only 5 carry a value of the sparse column.
+    df = spark.range(30000).select(
+        F.when(F.col("id") % 6000 == 0, F.col("id") * 1.0).alias("sparse"), (F.col("id") * 1.0).alias("dense")
+    )
+    got = exact_medians(df, ["sparse", "dense"], max_collect=100, sample_rows=500)
+    assert got["sparse"] == (5, 12000.0)
+    assert got["dense"] == (30000, 14999.5)
