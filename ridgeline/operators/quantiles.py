@@ -292,4 +292,8 @@ def approx_quantiles(
     for i, c in enumerate(columns):
         got = row[f"q{i}"]
         out[c] = list(got) if got is not None else [None] * len(probabilities)
+    missed = [c for c in columns if out[c][0] is None]
+    if missed and fraction < 1.0:
+        # A sparse column may have no values in the sample: read those columns whole.
+        out.update(approx_quantiles(df, missed, probabilities, accuracy, sample_rows=None))
     return out

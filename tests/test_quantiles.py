@@ -65,3 +65,8 @@ def test_sparse_column_in_a_sampled_table(spark):
     got = exact_medians(df, ["sparse", "dense"], max_collect=100, sample_rows=500)
     assert got["sparse"] == (5, 12000.0)
     assert got["dense"] == (30000, 14999.5)
+
+
+def test_approx_quantiles_of_a_sparse_column(spark):
+    df = spark.range(30000).select(F.when(F.col("id") % 6000 == 0, F.col("id") * 1.0).alias("sparse"))
+    assert approx_quantiles(df, ["sparse"], [0.5], sample_rows=500)["sparse"][0] is not None
