@@ -1,7 +1,6 @@
 import csv
 
 import pytest
-from pyspark.sql import functions as F
 
 from ridgeline.sources import csv_lines
 from ridgeline.spec import LISTING_COLUMNS
