@@ -18,7 +18,7 @@ from ridgeline.sources import csv_lines
 from ridgeline.sources.csv_files import read_export_lines
 from ridgeline.sources.model_store import load_model
 from ridgeline.sources.predictions import write_original_layout
-from ridgeline.sources.stage import scratch_path
+from ridgeline.sources.stage import release, scratch_path, stage
 from ridgeline.sources.tables import read_table, table_path
 from ridgeline.spec import CAR_LISTINGS, LISTING_COLUMNS
 
@@ -33,6 +33,9 @@ def _classified(spark, tables_dir) -> DataFrame:
     return csv_lines.classify_lines(_lines(spark, tables_dir))
 
 
+_KEPT_STATUSES = (csv_lines.ROW, csv_lines.FIELD_COUNT, csv_lines.BAD_NUMBER)
+
+
 def ingest_lines(lines: DataFrame, rows_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Write typed rows and rejected lines as two Parquet tables; returns both, read back.
 
@@ -40,9 +43,12 @@ def ingest_lines(lines: DataFrame, rows_path: str, quarantine_path: str) -> tupl
     """
     spark = lines.sparkSession
     csv_lines.check_headers(lines)
-    classified = csv_lines.classify_lines(lines)
+    # Parse every line once; both tables are then written from the staged result.
+    made: list[str] = []
+    classified = stage(csv_lines.classify_lines(lines).where(F.col("status").isin(*_KEPT_STATUSES)), "classified", made)
     csv_lines.typed_rows(classified).write.mode("overwrite").parquet(rows_path)
     csv_lines.quarantine(classified).write.mode("overwrite").parquet(quarantine_path)
+    release(spark, made)
     return spark.read.parquet(rows_path), spark.read.parquet(quarantine_path)
 
 
