@@ -17,7 +17,7 @@ from ridgeline.plans.jobs import model_for, train_job
 from ridgeline.sources import csv_lines
 from ridgeline.sources.csv_files import read_export_lines
 from ridgeline.sources.model_store import load_model
-from ridgeline.sources.predictions import write_original_layout
+from ridgeline.sources.predictions import write_positioned
 from ridgeline.sources.stage import release, scratch_path, stage
 from ridgeline.sources.tables import read_table, table_path
 from ridgeline.spec import CAR_LISTINGS, LISTING_COLUMNS
@@ -208,6 +208,6 @@ def score_export_files(spark: SparkSession, path: str, model_path: str, output_p
         problem.alias("problem"),
         F.when(problem.isNull(), model.prediction(rows)).alias("prediction"),
     )
-    write_original_layout(scored, output_path, key=["file_name", "line_no"])
     indexed = with_row_index(scored, ["file_name", "line_no"], name="position")
+    write_positioned(indexed, output_path)
     return indexed.select("file_name", "line_no", "position", "prediction", "problem")

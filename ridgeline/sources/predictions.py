@@ -49,13 +49,18 @@ def write_original_layout(predictions: DataFrame, path: str, key: str | list[str
     """
     keys = [key] if isinstance(key, str) else list(key)
     indexed = with_row_index(predictions.select(*keys, "prediction"), keys, name="position")
+    write_positioned(indexed, path)
+
+
+def write_positioned(indexed: DataFrame, path: str) -> None:
+    """Write rows that already carry their ``position`` in the original single-file layout."""
     lines = indexed.select(
         F.col("position"),
         F.concat(
             F.col("position").cast("string"), F.lit(","), F.coalesce(F.col("prediction").cast("string"), F.lit(""))
         ).alias("value"),
     )
-    header = predictions.sparkSession.createDataFrame([(-1, ",0")], "position bigint, value string")
+    header = indexed.sparkSession.createDataFrame([(-1, ",0")], "position bigint, value string")
     (
         header.unionByName(lines)
         .orderBy("position")
