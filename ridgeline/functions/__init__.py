@@ -1,0 +1 @@
+"""Column expressions: reading numbers out of unit-suffixed text."""

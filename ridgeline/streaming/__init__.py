@@ -1,0 +1 @@
+"""Structured Streaming versions of the jobs, with replay-safe sinks."""
