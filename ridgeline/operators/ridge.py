@@ -175,13 +175,15 @@ def fit_metrics(df: DataFrame, label: Column, prediction: Column) -> dict:
     r2 = 1 - SSE/SST.  With a constant label r2 is 1.0 for a perfect fit and 0.0
     otherwise; below two rows it is None, and with no rows mse is None as well.
     """
-    err = label - prediction
-    row = df.agg(
+    # Project first so that the prediction is computed once per row, not once per use.
+    pairs = df.select(label.alias("_y"), prediction.alias("_p"))
+    y, err = F.col("_y"), F.col("_y") - F.col("_p")
+    row = pairs.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(err * err).alias("sse"),
-        F.var_pop(label).alias("vy"),
-        F.min(label).alias("ylo"),
-        F.max(label).alias("yhi"),
+        F.var_pop(y).alias("vy"),
+        F.min(y).alias("ylo"),
+        F.max(y).alias("yhi"),
         F.count_if(err != F.lit(0.0)).alias("misses"),
     ).first()
     n = int(row["n"])

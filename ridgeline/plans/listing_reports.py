@@ -239,17 +239,23 @@ def null_profile_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = _train(spark, tables_dir).select(F.lit(True).alias("_train"), *cols)
     score = _score(spark, tables_dir).select(F.lit(False).alias("_train"), *cols)
     both = train.unionByName(score)
+    # One projection decides each cell's gap once; the aggregate then only counts.
+    gaps = both.select(
+        "_train",
+        *[
+            (quantity_status(F.col(c), SPEC.units[c]) == GAP if c in SPEC.units else F.col(c).isNull()).alias(f"g{i}")
+            for i, c in enumerate(cols)
+        ],
+        # Unit text the parse rules reject fails the job, as it does when parsing.
+        *[parse_quantity(F.col(c), SPEC.units[c], c).alias(f"_guard_{c}") for c in SPEC.units],
+    )
     is_train = F.col("_train")
     aggs = [F.count_if(is_train).alias("_nt"), F.count_if(~is_train).alias("_ns")]
     for i, c in enumerate(cols):
-        if c in SPEC.units:
-            gap = quantity_status(F.col(c), SPEC.units[c]) == GAP
-        else:
-            gap = F.col(c).isNull()
+        gap = F.col(f"g{i}")
         aggs += [F.count_if(is_train & gap).alias(f"t{i}"), F.count_if(~is_train & gap).alias(f"s{i}")]
-    # Unit text the parse rules reject fails the job, as it does when parsing.
-    aggs += [F.max(parse_quantity(F.col(c), SPEC.units[c], c)).alias(f"_guard_{c}") for c in SPEC.units]
-    row = both.agg(*aggs)
+    aggs += [F.max(f"_guard_{c}").alias(f"_guard_{c}") for c in SPEC.units]
+    row = gaps.agg(*aggs)
     items = []
     for i, c in enumerate(cols):
         ts = F.try_divide(F.col(f"t{i}"), F.col("_nt"))

@@ -217,9 +217,11 @@ def feature_drift_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = result.model
     score = _score(spark, tables_dir)
     filled = m.filled(score)
-    srow = score.agg(
-        *[F.avg(filled[c].cast("double")).alias(f"m{i}") for i, c in enumerate(SPEC.numeric)],
-        *[F.stddev_pop(filled[c].cast("double")).alias(f"s{i}") for i, c in enumerate(SPEC.numeric)],
+    # Parse and fill once per row, then aggregate the projected columns.
+    ready = score.select(*[filled[c].cast("double").alias(c) for c in SPEC.numeric])
+    srow = ready.agg(
+        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(SPEC.numeric)],
+        *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(SPEC.numeric)],
     ).first()
     trow = result.clean.agg(
         *[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(SPEC.numeric)],

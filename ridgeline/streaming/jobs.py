@@ -189,15 +189,20 @@ def quality_stream(
     batch writes the running totals as a new snapshot.
     """
     stream = file_stream(spark, source_path, max_files_per_trigger)
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    # Classify every cell once in a projection; the running aggregate only counts.
+    cells = []
     for c in QUALITY_COLUMNS:
         if c in spec.units:
             status = quantity_status(F.col(c), spec.units[c])
-            aggs += [F.count_if(status == GAP).alias(f"null_{c}"), F.count_if(status == ERROR).alias(f"bad_{c}")]
         else:
-            aggs += [F.count_if(F.col(c).isNull()).alias(f"null_{c}"), F.lit(0).cast("bigint").alias(f"bad_{c}")]
+            status = F.when(F.col(c).isNull(), F.lit(GAP)).otherwise(F.lit("value"))
+        cells.append(status.alias(c))
+    statuses = stream.select(*cells)
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    for c in QUALITY_COLUMNS:
+        aggs += [F.count_if(F.col(c) == GAP).alias(f"null_{c}"), F.count_if(F.col(c) == ERROR).alias(f"bad_{c}")]
     table = BatchTable(output_path)
-    return _run(stream.agg(*aggs).writeStream.outputMode("complete").foreachBatch(table.write), checkpoint_path, trigger)
+    return _run(statuses.agg(*aggs).writeStream.outputMode("complete").foreachBatch(table.write), checkpoint_path, trigger)
 
 
 def read_quality(spark: SparkSession, output_path: str) -> DataFrame:
