@@ -208,3 +208,19 @@ def test_score_problems_name_the_first_bad_column(spark, sf001, scratch):
         i = r["row_id"]
         expected = "unparsable engine" if i % 3 == 0 else ("unseen fuel level" if i % 2 == 0 else None)
         assert got.get(i) == expected
+
+
+def test_feature_drift_summary(spark, sf001):
+    clean = mr.clean_training_rows(spark, sf001).toPandas()
+    filled = mr.median_impute(spark, sf001).toPandas()
+    for c in ("engine", "seats"):
+        filled[c] = np.trunc(filled[c])
+    got = {r["column_name"]: r for r in mr.feature_drift_summary(spark, sf001).collect()}
+    for c in NUMERIC:
+        t, s = clean[c].to_numpy(dtype=float), filled[c].to_numpy(dtype=float)
+        r = got[c]
+        assert r["train_mean"] == pytest.approx(t.mean(), rel=1e-9)
+        assert r["train_std"] == pytest.approx(t.std(), rel=1e-9)
+        assert r["score_mean"] == pytest.approx(s.mean(), rel=1e-9)
+        assert r["score_std"] == pytest.approx(s.std(), rel=1e-9)
+        assert r["z_shift"] == pytest.approx((s.mean() - t.mean()) / (t.std() or 1.0), rel=1e-6, abs=1e-12)
