@@ -5,7 +5,8 @@ carriage return stays part of its line, as in the export-lines table.  Line
 numbers are restored without putting a file into one task: every line is tagged
 with its file, the start of the block it was read from and its position in that
 block's partition; a gapless index over that order, minus the index of each
-file's first line, is the line number.
+file's first line, is the line number.  The table of first lines has one row per
+file and is broadcast when its count shows it small.
 """
 
 from __future__ import annotations
@@ -14,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.operators.row_index import with_row_index
+from ridgeline.sources.stage import stage
+
+# Largest number of files whose start table (file name and one number each) is broadcast.
+MAX_BROADCAST_FILES = 1_000_000
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -26,7 +31,11 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"),
     )
     indexed = with_row_index(tagged, ["file_name", "_block", "_pos"], name="_i")
-    first = indexed.groupBy("file_name").agg(F.min("_i").alias("_first"))
+    first = stage(indexed.groupBy("file_name").agg(F.min("_i").alias("_first")), "file-starts")
+    # One row per file: broadcast it when the count proves it small, so that a file
+    # holding a large share of all lines is not sent to one task by the join.
+    if first.count() <= MAX_BROADCAST_FILES:
+        first = F.broadcast(first)
     return indexed.join(first, "file_name").select(
         "file_name", (F.col("_i") - F.col("_first") + 1).alias("line_no"), "line"
     )
