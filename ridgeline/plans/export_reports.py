@@ -1,8 +1,10 @@
-"""Queries over the raw CSV exports (the ``listing_csv_lines`` table).
+"""Queries over the raw CSV exports, and the jobs that train and score from CSV files.
 
-Each function takes ``(spark, tables_dir)``.  Lines are parsed with the narrow
-projection of ``sources.csv_lines``; per-file summaries group by file name with
-map-side partial aggregation; nothing is collected except header problems.
+The reports take ``(spark, tables_dir)`` with the ``listing_csv_lines`` table; the
+file-based jobs take the files' path.  Lines are parsed with the narrow projection
+of ``sources.csv_lines``; per-file summaries group by file name with map-side
+partial aggregation.  Only header problems and small model state reach the
+driver.
 """
 
 from __future__ import annotations
