@@ -73,8 +73,9 @@ def exact_medians(
     Returns ``{column: (n_values, median)}``; for an even count the median is the
     mean of the two middle values, and it is None for a column without values.
 
-    The first pass counts each column and proposes a bracket around the middle
-    with ``percentile_approx``; the second collects, per column, the number of
+    A row count (answered from file footers for a staged table) sets the sample
+    fraction.  The first pass counts each column and proposes a bracket around the
+    middle with ``percentile_approx`` over the sample; the second collects, per column, the number of
     values below the bracket and the distinct values inside it with their
     counts, from which the middle ranks are read off exactly.  Only when a
     bracket holds too many distinct values (or the sketch missed) are brackets
