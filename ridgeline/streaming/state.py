@@ -7,8 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Otherwise every state partition reserves several megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 @contextmanager
@@ -16,14 +21,16 @@ def disk_backed_state(spark: SparkSession) -> Iterator[None]:
     """Streams started inside keep their state in RocksDB: on disk, backed up in the checkpoint.
 
     State that never expires then isn't bounded by executor memory.  A stream copies the
-    session's settings when it starts, so the earlier setting is back afterwards.
+    session's settings when it starts, so the earlier settings are back afterwards.
     """
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _SETTINGS}
+    for key, value in _SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(_PROVIDER)
-        else:
-            spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
