@@ -12,13 +12,15 @@ weighted Jaccard similarity is 0.8 or more.
 2. **Bands.**  Equal runs of registers put texts into a common bucket.  At a similarity of
    0.8, fewer than one pair in 20,000 shares no bucket.
 3. **Verified links.**  Every member of a bucket is compared with its first member on the
-   exact multisets.  Where that leaves a bucket in several groups, the members outside its
-   largest group are compared with the members of the other groups.  So every pair
-   of a bucket is either compared or already known to be connected, but a bucket of
-   near copies is never expanded into pairs.
-4. **Groups** are the connected components of the links.
-
-Exact copies are collapsed first and take no part in steps 2 to 4.
+   exact multisets.  Where a bucket is left in several groups, the members outside its
+   largest group are compared with other members of that group, twice.  A bucket of near
+   copies is never expanded into pairs.
+4. **The rest.**  Texts that share a bucket and are still apart mostly share a frequent passage.
+   Two of them can only be similar enough if they also share one of their rarest shingles,
+   a fifth of each text.  All pairs that do and aren't connected are compared.
+5. **Groups** are the connected components of the links.
+
+Exact copies are collapsed first and take no part in steps 2 to 5.
 """
 
 from __future__ import annotations
@@ -136,26 +138,60 @@ def _first_member_pairs(members: DataFrame, made: list[str]) -> DataFrame:
     ).distinct()
 
 
-def _pairs_across_groups(members: DataFrame, groups: DataFrame, made: list[str]) -> DataFrame:
-    """Pairs of a bucket that are not connected: smaller groups of the bucket against all others."""
+def _mixed_buckets(members: DataFrame, groups: DataFrame, turn: int, made: list[str]) -> DataFrame:
+    """Members of buckets with several groups, their group, the largest group and one member of it."""
     labelled = members.join(groups, "node", "left").select(
         "bucket", "node", F.coalesce("component", "node").alias("component")
     )
     labelled = stage(labelled, "bucket-members", made)
-    sizes = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("bucket").agg(
-        F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("n_groups")
+    spot = F.xxhash64("node", "bucket", F.lit(turn))
+    sizes = labelled.groupBy("bucket", "component").agg(
+        F.count(F.lit(1)).alias("n"), F.min_by("node", spot).alias("centre")
     )
-    largest = stage(largest.filter("n_groups > 1").select("bucket", "largest"), "mixed-buckets", made)
-    mixed = stage(labelled.join(largest, "bucket"), "mixed-members", made)
-    outside = mixed.filter("component <> largest").select(
-        "bucket", F.col("node").alias("other"), F.col("component").alias("other_component")
+    largest = sizes.groupBy("bucket").agg(
+        F.max(F.struct("n", "component", "centre")).alias("most"), F.count(F.lit(1)).alias("n_groups")
     )
-    # Two members outside the largest group meet twice; the smaller id then comes first.
-    pairs = mixed.join(outside, "bucket").filter(
-        "component <> other_component and (component = largest or node < other)"
+    largest = largest.filter("n_groups > 1").select("bucket", F.col("most.component").alias("largest"), "most.centre")
+    return stage(labelled.join(stage(largest, "mixed-buckets", made), "bucket"), "mixed-members", made)
+
+
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, data, bounds in text_blocks(batches):
+        owners, shingles, counts = shingle_counts(data, bounds, SHINGLE_WORDS)
+        nodes, groups = (block.column(c).take(pa.array(owners)) for c in ("node", "component"))
+        total = np.bincount(owners, counts, block.num_rows)[owners]
+        yield pa.RecordBatch.from_arrays(
+            [nodes, groups, pa.array(shingles.astype(np.int64)), pa.array(counts), pa.array(total.astype(np.int64))],
+            ["node", "component", "shingle", "n", "total"],
+        )
+
+
+def _pairs_with_rare_shingles(mixed: DataFrame, texts: DataFrame, made: list[str]) -> DataFrame:
+    """Pairs of unconnected texts of ``mixed`` that share one of their rarest shingles.
+
+    Similar texts share at least 0.8 of each one's shingles.  With all shingles in one order, rarest first,
+    they then share one of the first fifth (and one more) of both.
+    """
+    listed = texts.join(mixed.select("node", "component").distinct(), "node").mapInArrow(
+        _list_shingles, "node bigint, component bigint, shingle bigint, n bigint, total bigint"
     )
-    return pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
+    listed = stage(listed, "shingles", made)
+    shared = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("n_texts")).filter("n_texts > 1")
+    ranked = listed.join(stage(shared, "shared-shingles", made), "shingle", "left")
+    # One text's shingles, rarest first.
+    rarest = Window.partitionBy("node").orderBy(F.coalesce("n_texts", F.lit(1)), "shingle")
+    before = F.coalesce(F.sum("n").over(rarest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    needed = F.ceil(F.col("total") * MIN_SIMILARITY - 1e-6)
+    rare = ranked.withColumn("before", before).filter((F.col("before") <= F.col("total") - needed) & (F.col("n_texts") > 1))
+    rare = rare.select("shingle", "node", "component", "total", (F.col("total") - F.col("before")).alias("rest"))
+    rare = stage(rare, "rare-shingles", made)
+    others = rare.withColumnsRenamed({c: f"other_{c}" for c in ("component", "total", "rest")})
+    pairs = rare.join(others.withColumnRenamed("node", "other"), "shingle").filter("node > other")
+    # From their first common shingle on, both texts must still have as many as they need to share.
+    share = MIN_SIMILARITY / (1 + MIN_SIMILARITY)
+    enough = F.least("rest", "other_rest") >= (F.col("total") + F.col("other_total")) * share - 1e-6
+    pairs = pairs.filter(enough & (F.col("component") != F.col("other_component")))
+    return pairs.select("node", "other").distinct()
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -191,8 +227,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     links = stage(_verified(_first_member_pairs(members, made), texts), "links", made)
     groups = components(links, made)
-    more = stage(_pairs_across_groups(members, groups, made), "pairs", made)
-    links = links.union(stage(_verified(more, texts), "more-links", made))
+    for turn in range(2):
+        mixed = _mixed_buckets(members, groups, turn, made)
+        pairs = mixed.filter("component <> largest").select("node", F.col("centre").alias("other")).distinct()
+        links = links.union(stage(_verified(pairs, texts), "more-links", made))
+        groups = components(links, made)
+    mixed = _mixed_buckets(members, groups, 2, made)
+    pairs = _pairs_with_rare_shingles(mixed, texts, made)
+    links = links.union(stage(_verified(pairs, texts), "last-links", made))
     groups = components(links, made)
 
     grouped = rows.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))

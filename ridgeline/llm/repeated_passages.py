@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from ridgeline.llm.blocks import SubstringHashes, mix, text_blocks
 from ridgeline.sources.stage import release, stage
 
+_ANCHOR = "text_id bigint, place bigint, gram bigint, around bigint, before bigint, after bigint"
 _RANGES = 8  # that a range of windows is cut into
 
 
@@ -87,10 +88,14 @@ def _emit_anchors(window: int):
             right = np.minimum(bounds[text + 1] - at, window)
             around = mix(hashes.hashes(at - left, at + right) + left.astype(np.uint64))
             place = (at - bounds[text]) << 32 | (bounds[text + 1] - bounds[text])
+            # A window with the anchor reaches half a span beyond the q-gram on one side at least.
+            gram_end, half = at + window - span + 1, span // 2
+            before = hashes.hashes(np.maximum(at - half, bounds[text]), gram_end)
+            after = hashes.hashes(at, np.minimum(gram_end + half, bounds[text + 1]))
+            ids = [pa.array(a.view(np.int64)) for a in (grams, around, mix(before), mix(~after))]
             yield pa.RecordBatch.from_arrays(
-                [block.column("text_id").take(pa.array(text)), pa.array(place), pa.array(grams.view(np.int64)),
-                 pa.array(around.view(np.int64))],
-                ["text_id", "place", "gram", "around"],
+                [block.column("text_id").take(pa.array(text)), pa.array(place), *ids],
+                ["text_id", "place", "gram", "around", "before", "after"],
             )
 
     return emit
@@ -163,7 +168,7 @@ def _repeated_spans(texts: DataFrame, window: int, made: list[str]) -> DataFrame
     """Byte ranges (``text_id``, ``size``, ``start``, ``end``) of distinct texts that repeated windows cover."""
     span = _span(window)
     grams = _repeated(texts.select("text").mapInArrow(_emit_grams(window), "gram bigint"), "gram", made)
-    found = texts.mapInArrow(_emit_anchors(window), "text_id bigint, place bigint, gram bigint, around bigint")
+    found = texts.mapInArrow(_emit_anchors(window), _ANCHOR)
     found = stage(found.join(grams, "gram"), "anchors", made)
     decided = found.join(_repeated(found, "around", made).withColumn("all", F.lit(True)), "around", "left")
     decided = stage(decided, "decided-anchors", made)
@@ -174,7 +179,12 @@ def _repeated_spans(texts: DataFrame, window: int, made: list[str]) -> DataFrame
     ).distinct()
 
     # The twin of an open anchor's window may lie around a decided anchor; one for each widest string will do.
+    longer = [_repeated(decided.withColumnRenamed(side, "half"), "half", made) for side in ("before", "after")]
     undecided = decided.filter("all is null")
+    undecided = undecided.join(longer[0], undecided["before"] == longer[0]["half"], "left_semi").union(
+        undecided.join(longer[1], undecided["after"] == longer[1]["half"], "left_semi")
+    )
+    undecided = stage(undecided.select("text_id", "place", "gram").distinct(), "open-anchors", made)
     open_grams = stage(undecided.select("gram").distinct(), "open-grams", made)
     twins = decided.filter("all").join(open_grams, "gram", "left_semi").groupBy("around").agg(
         F.min(F.struct("text_id", "place")).alias("twin")
