@@ -165,51 +165,67 @@ def _repeated(rows: DataFrame, column: str, made: list[str]) -> DataFrame:
 
 
 def _repeated_spans(texts: DataFrame, window: int, made: list[str]) -> DataFrame:
-    """Byte ranges (``text_id``, ``size``, ``start``, ``end``) of distinct texts that repeated windows cover."""
-    span = _span(window)
-    grams = _repeated(texts.select("text").mapInArrow(_emit_grams(window), "gram bigint"), "gram", made)
-    found = texts.mapInArrow(_emit_anchors(window), _ANCHOR)
-    found = stage(found.join(grams, "gram"), "anchors", made)
-    decided = found.join(_repeated(found, "around", made).withColumn("all", F.lit(True)), "around", "left")
-    decided = stage(decided, "decided-anchors", made)
+    """Byte ranges (``text_id``, ``size``, ``start``, ``end``) of distinct texts that repeated windows cover.
+
+    Staged tables are removed as soon as the next one is written, since each is larger than its result.
+    """
+    spark, span = texts.sparkSession, _span(window)
     at, size = F.shiftright("place", 32).cast("int"), F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+    step: list[str] = []
+    grams = _repeated(texts.select("text").mapInArrow(_emit_grams(window), "gram bigint"), "gram", step)
+    found = texts.mapInArrow(_emit_anchors(window), _ANCHOR)
+    found = stage(found.join(grams, "gram"), "anchors", step)
+    decided = found.join(_repeated(found, "around", step).withColumn("all", F.lit(True)), "around", "left")
+    anchored: list[str] = []
+    decided = stage(decided, "decided-anchors", anchored)
+    release(spark, step)
     spans = decided.filter("all").select(
         "text_id", size.alias("size"),
         F.greatest(at - (span - 1), F.lit(0)).alias("start"), F.least(at + window, size).alias("end"),
     ).distinct()
+    spans = stage(spans, "anchor-spans", made)
 
     # The twin of an open anchor's window may lie around a decided anchor; one for each widest string will do.
-    longer = [_repeated(decided.withColumnRenamed(side, "half"), "half", made) for side in ("before", "after")]
+    longer = [_repeated(decided.withColumnRenamed(side, "half"), "half", anchored) for side in ("before", "after")]
     undecided = decided.filter("all is null")
     undecided = undecided.join(longer[0], undecided["before"] == longer[0]["half"], "left_semi").union(
         undecided.join(longer[1], undecided["after"] == longer[1]["half"], "left_semi")
     )
-    undecided = stage(undecided.select("text_id", "place", "gram").distinct(), "open-anchors", made)
-    open_grams = stage(undecided.select("gram").distinct(), "open-grams", made)
+    undecided = stage(undecided.select("text_id", "place", "gram").distinct(), "open-anchors", anchored)
+    open_grams = stage(undecided.select("gram").distinct(), "open-grams", anchored)
     twins = decided.filter("all").join(open_grams, "gram", "left_semi").groupBy("around").agg(
         F.min(F.struct("text_id", "place")).alias("twin")
     )
     needed = undecided.select("text_id", "place").union(twins.select("twin.text_id", "twin.place"))
     places = needed.groupBy("text_id").agg(F.collect_list("place").alias("places"))
-    contexts = texts.join(stage(places, "open-places", made), "text_id").mapInArrow(
+    contexts = texts.join(stage(places, "open-places", anchored), "text_id").mapInArrow(
         _cut_contexts(window), "text_id bigint, place bigint, context binary"
     )
     # Equal texts give the same contexts.
     contexts = stage(contexts.dropDuplicates(["text_id", "place"]), "contexts", made)
+    release(spark, anchored)
+
     ranges, width = contexts.withColumn("ranges", F.array(F.lit(0))), span
+    wider: list[str] = []
     while width > 1:
         wide, width = width, max(1, width // _RANGES)
         parts = ranges.mapInArrow(
             _refine(window, wide, width),
             "text_id bigint, place bigint, range int, start int, end int, whole bigint, common bigint",
         )
-        parts = stage(parts, "ranges", made)
-        parts = parts.join(_repeated(parts, "whole", made).withColumn("all", F.lit(True)), "whole", "left")
-        parts = stage(parts, "decided-ranges", made)
-        spans = spans.union(parts.filter("all").select("text_id", size.alias("size"), "start", "end"))
+        parts = stage(parts, "ranges", step)
+        release(spark, wider)
+        parts = parts.join(_repeated(parts, "whole", step).withColumn("all", F.lit(True)), "whole", "left" if width > 1 else "inner")
+        if width > 1:
+            parts = stage(parts.drop("whole"), "decided-ranges", wider)
+        covered = parts.filter("all").select("text_id", size.alias("size"), "start", "end").distinct()
+        spans = spans.union(stage(covered, "range-spans", made))
+        release(spark, step)
         if width > 1:
-            # Ranges with a repeated string count too: they may hold the twin of an open window.
-            open_ranges = parts.join(_repeated(parts, "common", made), "common")
+            # A bucket stays open while one of its ranges is undecided; the others may hold the twins of its windows.
+            still_open = parts.groupBy("common").agg(F.count(F.lit(1)).alias("n"), F.count("all").alias("n_all"))
+            still_open = still_open.filter("n > 1 and n_all < n").select("common")
+            open_ranges = parts.join(stage(still_open, "open-buckets", wider), "common")
             open_ranges = open_ranges.groupBy("text_id", "place").agg(F.collect_list("range").alias("ranges"))
             ranges = contexts.join(open_ranges, ["text_id", "place"])
     return spans
