@@ -10,6 +10,7 @@ literals, so nothing is broadcast or joined.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +82,10 @@ class PriceModel:
     def guarded(self) -> dict[str, Column]:
         return {c: guard_levels(F.col(c), c, self.levels[c]) for c in self.spec.categorical}
 
+    def known_levels(self) -> Column:
+        """True; a text value outside the training levels fails the job."""
+        return reduce(Column.__and__, [value.isNotNull() for value in self.guarded().values()], F.lit(True))
+
     def feature_columns(self, df: DataFrame, cleaned: bool = False) -> list[Column]:
         """The model's feature vector as columns: scaled numbers, then indicators."""
         filled = self.filled(df, cleaned)
@@ -91,6 +96,9 @@ class PriceModel:
                 cols.append(standardise(filled[f.column], self.means[f.column], self.scales[f.column]))
             else:
                 cols.append(indicator(guarded[f.column], f.level))
+        if cols:
+            # A text feature with one level may have no indicator; its values are still checked.
+            cols[0] = F.when(self.known_levels(), cols[0])
         return cols
 
     def prediction(self, df: DataFrame, cleaned: bool = False) -> Column:

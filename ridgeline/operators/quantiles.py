@@ -4,11 +4,10 @@
 task, which does not hold for a nearly unique column at scale.  ``exact_medians``
 instead narrows a bracket around the middle ranks and verifies every bracket with
 exact counts, so the result never depends on an estimate being right.  Brackets
-are proposed by ``percentile_approx`` over a Bernoulli sample of at most about
-``sample_rows`` rows, so the sketches merged into the final task stay small
-however many partitions the table has.  Only values inside the final bracket,
-grouped with their counts and bounded by ``max_collect``, reach the driver.
-Every pass is an aggregate with map-side partial aggregation.
+are proposed by KLL sketches of every value, whose size doesn't depend on the number of
+rows; they are merged in two steps, so no task reads one per partition.  Only values
+inside the final bracket, grouped with their counts and bounded by ``max_collect``,
+reach the driver.  Every pass is an aggregate with map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -40,42 +39,59 @@ class _Bracket:
     few_values: bool = False  # few enough distinct values in the bracket to collect
 
 
-_DRAW = "_sample_draw"
+_MERGE_GROUPS = 64
 
 
-def _with_draw(df: DataFrame, seed: int) -> DataFrame:
-    """``df`` with a uniform random draw per row, for Bernoulli sampling inside aggregates."""
-    return df.withColumn(_DRAW, F.rand(seed))
+def _rank_error(sketch_size: int) -> float:
+    """Largest error of a sketch's ranks, as a share of all values, in 99 of 100 cases."""
+    return 2.296 / sketch_size**0.9021
 
 
-def _sampled(v: Column, fraction: float) -> Column:
-    """``v`` for a Bernoulli sample of rows (all of them when ``fraction`` >= 1)."""
-    if fraction >= 1.0:
-        return v
-    return F.when(F.col(_DRAW) < F.lit(fraction), v)
-
-
-def _sampling_margin(fraction: float, sample_rows: int) -> float:
-    """Extra rank margin for a proposal made from a sample: four standard errors."""
-    return 0.0 if fraction >= 1.0 else 2.0 / sample_rows ** 0.5
+@dataclass(frozen=True)
+class _Sketched:
+    n: int
+    lo: float | None
+    hi: float | None
+    quantiles: list[float] | None  # None without values
+
+
+def _sketch(df: DataFrame, values: list[Column], probabilities: list[list[float]], sketch_size: int) -> list[_Sketched]:
+    """Exact count and range and approximate quantiles of each of ``values``, in one pass over all rows."""
+    each = range(len(values))
+    ready = df.select((F.spark_partition_id() % _MERGE_GROUPS).alias("part"), *[v.alias(f"v{i}") for i, v in enumerate(values)])
+    parts = ready.groupBy("part").agg(
+        *[F.kll_sketch_agg_double(f"v{i}", sketch_size).alias(f"s{i}") for i in each],
+        *[F.count(f"v{i}").alias(f"n{i}") for i in each],
+        *[F.min(f"v{i}").alias(f"lo{i}") for i in each],
+        *[F.max(f"v{i}").alias(f"hi{i}") for i in each],
+    )
+    merged = parts.agg(
+        *[F.kll_merge_agg_double(f"s{i}", sketch_size).alias(f"s{i}") for i in each],
+        *[F.sum(f"n{i}").alias(f"n{i}") for i in each],
+        *[F.min(f"lo{i}").alias(f"lo{i}") for i in each],
+        *[F.max(f"hi{i}").alias(f"hi{i}") for i in each],
+    )
+    row = merged.select("*", *[
+        F.when(F.col(f"n{i}") > 0, F.kll_sketch_get_quantile_double(f"s{i}", F.array(*map(F.lit, probabilities[i])))).alias(f"q{i}")
+        for i in each
+    ]).first()
+    return [_Sketched(row[f"n{i}"] or 0, row[f"lo{i}"], row[f"hi{i}"], row[f"q{i}"]) for i in each]
 
 
 def exact_medians(
     df: DataFrame,
     columns: list[str],
     max_collect: int = 50_000,
-    accuracy: int = 10_000,
+    sketch_size: int = 2_000,
     max_rounds: int = 30,
-    sample_rows: int = 1_000_000,
 ) -> dict[str, tuple[int, float | None]]:
     """Exact median of each column, ignoring nulls and NaN.
 
     Returns ``{column: (n_values, median)}``; for an even count the median is the
     mean of the two middle values, and it is None for a column without values.
 
-    A row count (answered from file footers for a staged table) sets the sample
-    fraction.  The first pass counts each column and proposes a bracket around the
-    middle with ``percentile_approx`` over the sample; the second collects, per column, the number of
+    The first pass counts each column and proposes a bracket around the
+    middle from its sketch; the second collects, per column, the number of
     values below the bracket and the distinct values inside it with their
     counts, from which the middle ranks are read off exactly.  Only when a
     bracket holds too many distinct values (or the sketch missed) are brackets
@@ -83,40 +99,29 @@ def exact_medians(
     or persisted DataFrame: it makes several passes.
     """
     columns = list(columns)
-    fraction = min(1.0, sample_rows / max(1, df.count()))
-    margin = 3.0 / accuracy + _sampling_margin(fraction, sample_rows)
-    probs = F.array(F.lit(max(0.0, 0.5 - margin)), F.lit(min(1.0, 0.5 + margin)))
-    first = _with_draw(df, 17).agg(
-        *[F.count(_values(c)).alias(f"n{i}") for i, c in enumerate(columns)],
-        *[F.min(_values(c)).alias(f"lo{i}") for i, c in enumerate(columns)],
-        *[F.max(_values(c)).alias(f"hi{i}") for i, c in enumerate(columns)],
-        *[
-            F.percentile_approx(_sampled(_values(c), fraction), probs, accuracy).alias(f"p{i}")
-            for i, c in enumerate(columns)
-        ],
-    ).first()
+    margin = 2 * _rank_error(sketch_size)
+    middle = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
+    sketched = _sketch(df, [_values(c) for c in columns], [middle] * len(columns), sketch_size)
     brackets: dict[str, _Bracket] = {}
     proposals: dict[str, tuple[float, float]] = {}
-    for i, c in enumerate(columns):
-        n = int(first[f"n{i}"])
+    for c, found in zip(columns, sketched, strict=True):
+        n = found.n
         b = _Bracket(
             n=n,
             k1=(n + 1) // 2,
             k2=n // 2 + 1,
-            lo=first[f"lo{i}"],
-            hi=first[f"hi{i}"],
+            lo=found.lo,
+            hi=found.hi,
             below=0,
             n_in=n,
-            margin=2.0 / accuracy,
+            margin=margin,
         )
         if n == 0:
             b.done = True
         elif b.lo == b.hi:
             b.median, b.done = float(b.lo), True
         else:
-            got = first[f"p{i}"]
-            # A sparse column may have no values in the sample: start from its full range.
-            proposals[c] = (got[0], got[1]) if got is not None and None not in got else (b.lo, b.hi)
+            proposals[c] = (found.quantiles[0], found.quantiles[1])
         brackets[c] = b
 
     pending = {c: brackets[c] for c in proposals}
@@ -131,7 +136,7 @@ def exact_medians(
         ]
         if not active:
             break
-        _narrow(df, {c: brackets[c] for c in active}, accuracy, max_collect, sample_rows)
+        _narrow(df, {c: brackets[c] for c in active}, max_collect, sketch_size)
 
     pending = [c for c, b in brackets.items() if not b.done]
     if pending:
@@ -183,26 +188,15 @@ def _select_with_counts(
     return True
 
 
-def _narrow(
-    df: DataFrame, active: dict[str, _Bracket], accuracy: int, max_collect: int, sample_rows: int
-) -> None:
-    """One round: propose a tighter bracket per column from a sample, then verify it exactly."""
-    proposals = []
-    for i, (c, b) in enumerate(active.items()):
+def _narrow(df: DataFrame, active: dict[str, _Bracket], max_collect: int, sketch_size: int) -> None:
+    """One round: propose a tighter bracket per column from a sketch, then verify it exactly."""
+    inside, ranks = [], []
+    for c, b in active.items():
         v = _values(c)
-        fraction = min(1.0, sample_rows / max(1, b.n_in))
-        inside = _sampled(F.when((v >= F.lit(b.lo)) & (v <= F.lit(b.hi)), v), fraction)
-        margin = b.margin + _sampling_margin(fraction, sample_rows)
-        p1 = max(0.0, (b.k1 - b.below) / b.n_in - margin)
-        p2 = min(1.0, (b.k2 - b.below) / b.n_in + margin)
-        proposals.append(
-            F.percentile_approx(inside, F.array(F.lit(p1), F.lit(p2)), accuracy).alias(f"p{i}")
-        )
-    row = _with_draw(df, 29).agg(*proposals).first()
-    bounds = {}
-    for i, (c, b) in enumerate(active.items()):
-        got = row[f"p{i}"]
-        bounds[c] = (got[0], got[1]) if got is not None and None not in got else (b.lo, b.hi)
+        inside.append(F.when((v >= F.lit(b.lo)) & (v <= F.lit(b.hi)), v))
+        ranks.append([max(0.0, (b.k1 - b.below) / b.n_in - b.margin), min(1.0, (b.k2 - b.below) / b.n_in + b.margin)])
+    found = _sketch(df, inside, ranks, sketch_size)
+    bounds = {c: (f.quantiles[0], f.quantiles[1]) for c, f in zip(active, found, strict=True)}
 
     checks = []
     for i, (c, (lo, hi)) in enumerate(bounds.items()):
@@ -267,34 +261,12 @@ def _value_at(values: list[tuple[float, int]], rank: int) -> float:
 
 
 def approx_quantiles(
-    df: DataFrame,
-    columns: list[str],
-    probabilities: list[float],
-    accuracy: int = 10_000,
-    sample_rows: int | None = 1_000_000,
+    df: DataFrame, columns: list[str], probabilities: list[float], sketch_size: int = 2_000
 ) -> dict[str, list[float | None]]:
-    """``percentile_approx`` of several columns in one pass.
+    """Approximate quantiles of several columns, from sketches of every value in one pass.
 
-    With ``sample_rows`` set, tables larger than that are read through a Bernoulli
-    sample of about that many rows, which keeps the sketches merged in the final
-    task small; the rank error then stays near n / accuracy + 2 n / sqrt(sample_rows)
-    (four standard errors), 0.3% of n for the defaults.  Every answer is a value of
-    the column.
+    Ranks are off by at most about 0.25% of the values for the default size.  Every
+    answer is a value of the column; a column without values has none.
     """
-    fraction = 1.0 if sample_rows is None else min(1.0, sample_rows / max(1, df.count()))
-    probs = F.array(*[F.lit(float(p)) for p in probabilities])
-    row = _with_draw(df, 41).agg(
-        *[
-            F.percentile_approx(_sampled(_values(c), fraction), probs, accuracy).alias(f"q{i}")
-            for i, c in enumerate(columns)
-        ]
-    ).first()
-    out = {}
-    for i, c in enumerate(columns):
-        got = row[f"q{i}"]
-        out[c] = list(got) if got is not None else [None] * len(probabilities)
-    missed = [c for c in columns if out[c][0] is None]
-    if missed and fraction < 1.0:
-        # A sparse column may have no values in the sample: read those columns whole.
-        out.update(approx_quantiles(df, missed, probabilities, accuracy, sample_rows=None))
-    return out
+    found = _sketch(df, [_values(c) for c in columns], [[float(p) for p in probabilities]] * len(columns), sketch_size)
+    return {c: f.quantiles or [None] * len(probabilities) for c, f in zip(columns, found, strict=True)}

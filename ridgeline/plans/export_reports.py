@@ -79,7 +79,7 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file and column, the type pandas would infer once missing tokens are nulls."""
-    return csv_lines.infer_types(csv_lines.text_rows(_classified(spark, tables_dir)))
+    return csv_lines.infer_types(_classified(spark, tables_dir))
 
 
 def ingest_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridgeline.model import PriceModel
 from ridgeline.plans.training import TrainResult, train
@@ -47,11 +48,10 @@ _TRAINED: dict[str, TrainResult] = {}
 
 
 def _table_key(spark: SparkSession, path: str, spec: ListingSpec) -> str:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(jpath)
-    fingerprint = f"{fs.makeQualified(jpath).toString()}|{status.getLen()}|{status.getModificationTime()}|{spec!r}"
-    return hashlib.sha1(fingerprint.encode()).hexdigest()[:16]
+    """Changes with the spec and with path, size or time of any file of the table."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)  # contents aren't read
+    found = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha1(f"{path}|{found[0]}|{found[1]}|{spec!r}".encode()).hexdigest()[:16]
 
 
 def model_for(spark: SparkSession, table_path: str, spec: ListingSpec = CAR_LISTINGS) -> tuple[str, TrainResult]:

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.functions.units import GAP, parse_quantity, quantity_status
+from ridgeline.functions.units import parse_quantity
 from ridgeline.operators.dedup import copy_groups, dedup_exact as _dedup_exact
 from ridgeline.operators.quantiles import approx_quantiles, exact_medians
 from ridgeline.operators.row_index import with_row_index
 from ridgeline.plans.training import drop_columns as _drop_columns, kept_rows, parsed_rows
 from ridgeline.sources.stage import release, stage
 from ridgeline.sources.tables import read_table
-from ridgeline.spec import CAR_LISTINGS, LISTING_COLUMNS
+from ridgeline.spec import CAR_LISTINGS, LISTING_COLUMNS, ListingSpec
 
 SPEC = CAR_LISTINGS
 
@@ -65,16 +65,18 @@ def schema_compatibility(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The role of each training column: key, label, dropped, numeric or categorical."""
+    """The role of each training column: key, label, dropped, numeric or categorical, by its type."""
+    train = _train(spark, tables_dir)
+    numeric = ListingSpec.for_table(train).numeric
     rows = []
-    for i, c in enumerate(_train(spark, tables_dir).columns, start=1):
+    for i, c in enumerate(train.columns, start=1):
         if c == SPEC.key:
             role = "key"
         elif c == SPEC.label:
             role = "label"
         elif c in SPEC.dropped:
             role = "dropped"
-        elif c in SPEC.numeric:
+        elif c in numeric:
             role = "numeric"
         else:
             role = "categorical"
@@ -196,7 +198,7 @@ def median_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median of each numeric column of the kept, parsed training rows."""
     cols = list(SPEC.median_columns)
     made: list[str] = []
-    parsed = stage(parsed_rows(_train(spark, tables_dir), SPEC), "parsed-rows", made)
+    parsed = stage(parsed_rows(_train(spark, tables_dir), SPEC).select(*cols), "parsed-rows", made)
     found = exact_medians(parsed, cols)
     release(spark, made)
     rows = [(c, found[c][0], found[c][1]) for c in cols]
@@ -207,7 +209,7 @@ def numeric_feature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, range, mean, spread and exact median of each numeric column before filling."""
     cols = list(SPEC.median_columns)
     made: list[str] = []
-    parsed = stage(parsed_rows(_train(spark, tables_dir), SPEC), "parsed-rows", made)
+    parsed = stage(parsed_rows(_train(spark, tables_dir), SPEC).select(*cols), "parsed-rows", made)
     medians = exact_medians(parsed, cols)
     aggs = []
     for i, c in enumerate(cols):
@@ -243,18 +245,16 @@ def null_profile_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     gaps = both.select(
         "_train",
         *[
-            (quantity_status(F.col(c), SPEC.units[c]) == GAP if c in SPEC.units else F.col(c).isNull()).alias(f"g{i}")
+            # Unit text the parse rules reject fails the job, as it does when parsing.
+            (parse_quantity(F.col(c), SPEC.units[c], c) if c in SPEC.units else F.col(c)).isNull().alias(f"g{i}")
             for i, c in enumerate(cols)
         ],
-        # Unit text the parse rules reject fails the job, as it does when parsing.
-        *[parse_quantity(F.col(c), SPEC.units[c], c).alias(f"_guard_{c}") for c in SPEC.units],
     )
     is_train = F.col("_train")
     aggs = [F.count_if(is_train).alias("_nt"), F.count_if(~is_train).alias("_ns")]
     for i, c in enumerate(cols):
         gap = F.col(f"g{i}")
         aggs += [F.count_if(is_train & gap).alias(f"t{i}"), F.count_if(~is_train & gap).alias(f"s{i}")]
-    aggs += [F.max(f"_guard_{c}").alias(f"_guard_{c}") for c in SPEC.units]
     row = gaps.agg(*aggs)
     items = []
     for i, c in enumerate(cols):
@@ -284,7 +284,7 @@ def category_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_feature_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate medians of the numeric columns (rank error well within 1% of n)."""
+    """Approximate medians of the numeric columns (rank error about 0.25% of n)."""
     parsed = parsed_rows(_train(spark, tables_dir), SPEC)
     cols = list(SPEC.median_columns)
     found = approx_quantiles(parsed, cols, [0.5])
@@ -303,7 +303,7 @@ def approx_distinct_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate deciles of the priced training rows (rank error well within 1% of n)."""
+    """Approximate deciles of the priced training rows (rank error about 0.25% of n)."""
     probs = [round(0.1 * i, 1) for i in range(1, 10)]
     priced = _train(spark, tables_dir).where(F.col(SPEC.label).isNotNull())
     values = approx_quantiles(priced, [SPEC.label], probs)[SPEC.label]

@@ -32,6 +32,7 @@ from ridgeline.sources.predictions import (
     read_original_layout,
     read_predictions_csv,
     write_original_layout,
+    write_predictions_csv,
 )
 from ridgeline.sources.stage import scratch_path
 from ridgeline.sources.tables import read_table, table_path
@@ -206,7 +207,7 @@ def onehot_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
         for f in m.features()
         if f.level is not None
     ]
-    return score.select(SPEC.key, F.explode(F.array(*cells)).alias("c")).select(
+    return score.select(SPEC.key, F.explode(F.when(m.known_levels(), F.array(*cells))).alias("c")).select(
         SPEC.key, "c.feature_name", "c.value"
     )
 
@@ -255,8 +256,10 @@ def score_new_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_predictions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scoring job's CSV folder read back with its declared types."""
-    return read_predictions_csv(spark, _scored_folder(spark, tables_dir))
+    """The predictions as CSV files in key order, read back with their declared types."""
+    out = scratch_path(spark, "predictions-in-order")
+    write_predictions_csv(score_new_listings(spark, tables_dir), out, key=SPEC.key, in_order=True)
+    return read_predictions_csv(spark, out)
 
 
 def export_predictions_original_layout(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -183,18 +183,20 @@ def file_summary(classified: DataFrame) -> DataFrame:
     )
 
 
-def infer_types(text: DataFrame, columns=LISTING_COLUMNS) -> DataFrame:
+def infer_types(classified: DataFrame, columns=LISTING_COLUMNS) -> DataFrame:
     """Per file and column: the narrowest of bigint, double, boolean, string.
 
-    A column with only nulls is double, as pandas makes it.
+    A column with only nulls is double, as pandas makes it; so are all columns of a
+    file without data lines.
     """
     cells = F.explode(
         F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in columns])
     ).alias("cell")
-    long = text.select("file_name", cells).select("file_name", "cell.column_name", "cell.v")
-    v = F.col("v")
+    is_data = F.col("status").isin(ROW, BAD_NUMBER).alias("is_data")
+    long = classified.select("file_name", is_data, cells).select("file_name", "is_data", "cell.column_name", "cell.v")
+    v = F.when(F.col("is_data"), F.col("v"))
     agg = long.groupBy("file_name", "column_name").agg(
-        F.count_if(v.isNull()).alias("n_null"),
+        F.count_if(F.col("is_data") & v.isNull()).alias("n_null"),
         F.count(v).alias("n_values"),
         F.count_if(v.rlike(INTEGER_PATTERN)).alias("n_int"),
         F.count_if(v.rlike(DECIMAL_PATTERN)).alias("n_dec"),

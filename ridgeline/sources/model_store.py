@@ -10,13 +10,10 @@ stays readable until a complete new one exists.
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgeline.model import PriceModel
-from ridgeline.sources.files import child_dirs, exists
+from ridgeline.sources.files import new_version, newest_complete
 from ridgeline.spec import CAR_LISTINGS, ListingSpec
 
 STATE_SCHEMA = "kind string, position int, column string, level string, value double"
@@ -28,20 +25,13 @@ def state_frame(spark: SparkSession, model: PriceModel) -> DataFrame:
 
 def save_model(spark: SparkSession, model: PriceModel, path: str) -> str:
     """Write the whole state as a new version under ``path``; returns the version folder."""
-    version = f"{path.rstrip('/')}/model-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    version = new_version(path, "model")
     state_frame(spark, model).coalesce(1).write.parquet(version)
     return version
 
 
 def latest_version(spark: SparkSession, path: str) -> str:
-    committed = [
-        d
-        for d in child_dirs(spark, path)
-        if d.startswith("model-") and exists(spark, f"{path.rstrip('/')}/{d}/_SUCCESS")
-    ]
-    if not committed:
-        raise FileNotFoundError(f"no complete model under {path}")
-    return f"{path.rstrip('/')}/{committed[-1]}"
+    return newest_complete(spark, path, "model")
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Write and read prediction files.
 
-``write_predictions_csv`` writes a folder of CSV part files headed
-``row_id,prediction``; rows are range-partitioned on the key and sorted within each
-part, so the key ascends within a file and across files in name order, and every
-part is written in parallel.  Spark's overwrite mode replaces an earlier output as
-a whole, and the output committer publishes files only when the job commits, so a
-run that stops midway leaves nothing visible beside the earlier output's removal.
+Every write makes a new version folder under the output path and readers take the newest
+complete one, so a run that stops midway leaves the earlier predictions in place.
+
+``write_predictions_csv`` writes CSV part files headed ``row_id,prediction``, in
+parallel and without a shuffle.  With ``in_order`` the key ascends within a file and
+across files in name order.
 
 ``write_original_layout`` writes the single file of the original scoring job: a
 ``,0`` header, then ``position,prediction`` lines with the 0-based position in key
@@ -19,31 +19,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.operators.row_index import with_row_index
+from ridgeline.sources.files import new_version, newest_complete
 
 PREDICTIONS_SCHEMA = "row_id bigint, prediction double"
 ORIGINAL_LAYOUT_SCHEMA = "position bigint, prediction double"
 
 
-def write_predictions_csv(predictions: DataFrame, path: str, key: str = "row_id", partitions: int | None = None) -> None:
-    spark = predictions.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (
-        predictions.select(key, "prediction")
-        .repartitionByRange(partitions, key)
-        .sortWithinPartitions(key)
-        .write.mode("overwrite")
-        .option("header", True)
-        .csv(path)
-    )
+def write_predictions_csv(predictions: DataFrame, path: str, key: str = "row_id", in_order: bool = False) -> None:
+    """Publish the predictions under ``path``.
+
+    ``in_order`` reads ``predictions`` twice, so pass rows that are already written.
+    """
+    rows = predictions.select(key, "prediction")
+    if in_order:
+        rows = rows.repartitionByRange(key).sortWithinPartitions(key)
+    rows.write.option("header", True).csv(new_version(path, "predictions"))
 
 
 def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(PREDICTIONS_SCHEMA).option("header", True).option("enforceSchema", False).csv(path)
+    """The newest complete predictions under ``path``."""
+    version = newest_complete(spark, path, "predictions")
+    return spark.read.schema(PREDICTIONS_SCHEMA).option("header", True).option("enforceSchema", False).csv(version)
 
 
 def write_original_layout(predictions: DataFrame, path: str, key: str | list[str] = "row_id") -> None:
-    """One CSV file (in folder ``path``) with a ``,0`` header and position,prediction lines.
+    """One CSV file (in a new folder under ``path``) with a ``,0`` header and position,prediction lines.
 
     Positions count from 0 in ``key`` order; a missing prediction is an empty field.
     """
@@ -63,14 +63,13 @@ def write_positioned(indexed: DataFrame, path: str) -> None:
     header = indexed.sparkSession.createDataFrame([(-1, ",0")], "position bigint, value string")
     (
         header.unionByName(lines)
-        .orderBy("position")
-        .coalesce(1)
+        .repartition(1)
+        .sortWithinPartitions("position")
         .select("value")
-        .write.mode("overwrite")
-        .text(path)
+        .write.text(new_version(path, "predictions"))
     )
 
 
 def read_original_layout(spark: SparkSession, path: str) -> DataFrame:
     """The single file read back as (position, prediction), header skipped."""
-    return spark.read.schema(ORIGINAL_LAYOUT_SCHEMA).option("header", True).csv(path)
+    return spark.read.schema(ORIGINAL_LAYOUT_SCHEMA).option("header", True).csv(newest_complete(spark, path, "predictions"))

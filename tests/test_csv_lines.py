@@ -73,13 +73,19 @@ def test_matches_python_csv_reader(spark, data_dir, which):
 
 def test_type_inference(spark):
     texts = [HEADER, "a,1,2.5,x,,,,,,,,,True", "b,-2,3,4,,,,,,,,,false", "c,+3,1e3,5.0,,,,,,,,,NA"]
-    text = csv_lines.text_rows(csv_lines.classify_lines(_lines(spark, texts)))
-    got = {r["column_name"]: (r["inferred_type"], r["n_null"]) for r in csv_lines.infer_types(text).collect()}
+    lines = csv_lines.classify_lines(_lines(spark, texts))
+    got = {r["column_name"]: (r["inferred_type"], r["n_null"]) for r in csv_lines.infer_types(lines).collect()}
     assert got["name"] == ("string", 0) and got["year"] == ("bigint", 0)
     assert got["selling_price"] == ("double", 0) and got["km_driven"] == ("string", 0)
     assert got["fuel"] == ("double", 3) and got["seats"] == ("boolean", 1)
 
 
+def test_type_inference_of_a_file_without_data(spark):
+    found = csv_lines.infer_types(csv_lines.classify_lines(_lines(spark, [HEADER, ""]))).collect()
+    assert {r["column_name"] for r in found} == set(LISTING_COLUMNS) and len(found) == 13
+    assert {(r["inferred_type"], r["n_null"]) for r in found} == {("double", 0)}
+
+
 def test_bad_header_is_reported(spark):
     lines = _lines(spark, ["name,year", "a,1"], "g.csv").unionByName(_lines(spark, [HEADER, "a,1"], "h.csv"))
     assert csv_lines.header_problems(lines) == ["g.csv"]

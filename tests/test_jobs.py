@@ -32,3 +32,13 @@ def test_release_removes_only_the_staged_folders(spark, sf001, scratch):
     assert staged and all(os.path.exists(p) for p in staged)
     result.release()
     assert not any(os.path.exists(p) for p in staged) and os.path.exists(keep)
+
+
+def test_a_new_file_inside_a_partition_trains_again(spark, sf001, scratch):
+    rows = spark.read.parquet(f"{sf001}/train_listings.parquet")
+    table = f"{scratch}/train"
+    rows.where("row_id < 900").write.parquet(f"{table}/part=1")
+    before, _ = model_for(spark, table)
+    assert model_for(spark, table)[0] == before
+    rows.where("row_id >= 900").write.mode("append").parquet(f"{table}/part=1")
+    assert model_for(spark, table)[0] != before

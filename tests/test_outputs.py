@@ -1,6 +1,6 @@
 import glob
-import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridgeline.operators.row_index import with_row_index
@@ -21,9 +21,9 @@ def _predictions(spark, n=5000):
 def test_csv_folder_ascends_across_files(spark, scratch):
     preds = _predictions(spark)
     out = f"{scratch}/preds"
-    write_predictions_csv(preds, out, partitions=4)
+    write_predictions_csv(preds, out, in_order=True)
     seen = []
-    for part in sorted(glob.glob(f"{out}/part-*.csv")):
+    for part in sorted(glob.glob(f"{out}/*/part-*.csv")):
         with open(part) as fh:
             lines = fh.read().splitlines()
         assert lines[0] == "row_id,prediction"
@@ -33,23 +33,25 @@ def test_csv_folder_ascends_across_files(spark, scratch):
     assert back == {r["row_id"]: r["prediction"] for r in preds.collect()}
 
 
-def test_rerun_replaces_stale_output(spark, scratch):
+def test_a_run_that_stops_while_writing_keeps_the_earlier_output(spark, scratch):
     out = f"{scratch}/preds"
-    stale = _predictions(spark).withColumn("prediction", F.lit(-1.0))
-    stale.write.option("header", True).csv(out)
-    stale.write.option("header", True).csv(f"{out}/_temporary/0/task_0")
     write_predictions_csv(_predictions(spark), out)
-    back = read_predictions_csv(spark, out)
-    assert back.count() == 5000 and back.where("prediction = -1.0").count() == 0
+    broken = _predictions(spark).withColumn("prediction", F.when(F.col("row_id") > 11, -1.0).otherwise(F.raise_error(F.lit("stop"))))
+    with pytest.raises(Exception, match="stop"):
+        write_predictions_csv(broken, out)
+    expected = {tuple(r) for r in _predictions(spark).collect()}
+    assert {tuple(r) for r in read_predictions_csv(spark, out).collect()} == expected
+    write_predictions_csv(_predictions(spark, 10), out)
+    assert read_predictions_csv(spark, out).count() == 10
 
 
 def test_original_layout_single_file(spark, scratch):
     preds = _predictions(spark, 3000)
     out = f"{scratch}/orig"
     write_original_layout(preds, out)
-    files = [f for f in os.listdir(out) if f.startswith("part-")]
+    files = glob.glob(f"{out}/*/part-*")
     assert len(files) == 1
-    with open(os.path.join(out, files[0])) as fh:
+    with open(files[0]) as fh:
         lines = fh.read().splitlines()
     assert lines[0] == ",0" and len(lines) == 3001
     expected = [r["prediction"] for r in preds.orderBy("row_id").collect()]

@@ -31,7 +31,7 @@ def test_matches_numpy_when_brackets_must_narrow(spark, n):
     }
     df = spark.createDataFrame([tuple(float(v[i]) for v in values.values()) for i in range(n)],
                                ", ".join(f"{c} double" for c in values)).repartition(6)
-    got = exact_medians(df, list(values), max_collect=64, accuracy=100)
+    got = exact_medians(df, list(values), max_collect=64, sketch_size=32)
     for c, v in values.items():
         assert got[c] == (n, float(np.median(v)))
 
@@ -50,23 +50,32 @@ def test_approx_quantiles_rank_error(spark):
         assert abs(v - q * 100000) <= 0.01 * 100000
 
 
-def test_sampled_proposals_stay_exact(spark):
+def test_rough_proposals_stay_exact(spark):
     rng = np.random.default_rng(7)
     values = rng.lognormal(10, 2, size=40001)
     df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(5)
-    assert exact_medians(df, ["x"], max_collect=200, sample_rows=2000)["x"] == (40001, float(np.median(values)))
+    assert exact_medians(df, ["x"], max_collect=200, sketch_size=32)["x"] == (40001, float(np.median(values)))
 
 
-def test_sparse_column_in_a_sampled_table(spark):
+def test_sparse_column(spark):
     # 30,000 rows, of which only 5 carry a value of the sparse column.
     df = spark.range(30000).select(
         F.when(F.col("id") % 6000 == 0, F.col("id") * 1.0).alias("sparse"), (F.col("id") * 1.0).alias("dense")
     )
-    got = exact_medians(df, ["sparse", "dense"], max_collect=100, sample_rows=500)
+    got = exact_medians(df, ["sparse", "dense"], max_collect=100, sketch_size=32)
     assert got["sparse"] == (5, 12000.0)
     assert got["dense"] == (30000, 14999.5)
 
 
 def test_approx_quantiles_of_a_sparse_column(spark):
     df = spark.range(30000).select(F.when(F.col("id") % 6000 == 0, F.col("id") * 1.0).alias("sparse"))
-    assert approx_quantiles(df, ["sparse"], [0.5], sample_rows=500)["sparse"][0] is not None
+    assert approx_quantiles(df, ["sparse"], [0.5])["sparse"][0] is not None
+
+
+def test_approx_quantiles_of_a_large_table(spark):
+    n = 1_500_000
+    df = spark.range(n).select(((F.col("id") * 7919) % n).cast("double").alias("x"))
+    probabilities = [0.0, 0.01, 0.5, 0.99, 1.0]
+    got = approx_quantiles(df, ["x"], probabilities)["x"]
+    assert all(abs(v - q * n) <= 0.005 * n for q, v in zip(probabilities, got, strict=True))
+    assert approx_quantiles(df.limit(0), ["x"], [0.5])["x"] == [None]

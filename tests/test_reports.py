@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ridgeline.plans import export_reports as er
 from ridgeline.plans import listing_reports as lr
@@ -224,3 +225,32 @@ def test_feature_drift_summary(spark, sf001):
         assert r["score_mean"] == pytest.approx(s.mean(), rel=1e-9)
         assert r["score_std"] == pytest.approx(s.std(), rel=1e-9)
         assert r["z_shift"] == pytest.approx((s.mean() - t.mean()) / (t.std() or 1.0), rel=1e-6, abs=1e-12)
+
+
+def _changed_tables(spark, sf001, scratch, train=lambda df: df, score=lambda df: df):
+    """Copies of the listing tables, altered for the test."""
+    for name, change in (("train_listings", train), ("score_listings", score)):
+        change(spark.read.parquet(f"{sf001}/{name}.parquet").limit(300)).write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
+
+def test_unit_text_that_does_not_parse_fails_the_gap_report(spark, sf001, scratch):
+    tables = _changed_tables(spark, sf001, scratch, score=lambda df: df.withColumn("engine", F.lit("1248 cc")))
+    with pytest.raises(Exception, match="1248 cc"):
+        lr.null_profile_drift(spark, tables).collect()
+
+
+def test_unseen_level_of_a_feature_without_indicators_fails(spark, sf001, scratch):
+    tables = _changed_tables(
+        spark, sf001, scratch,
+        lambda df: df.withColumn("owner", F.lit("First Owner")), lambda df: df.withColumn("owner", F.lit("Nobody")),
+    )
+    with pytest.raises(Exception, match="Nobody"):
+        mr.onehot_apply(spark, tables).collect()
+    with pytest.raises(Exception, match="Nobody"):
+        mr.refit_model_frozen_preprocessing(spark, tables).collect()
+
+
+def test_an_added_number_column_is_numeric(spark, sf001, scratch):
+    tables = _changed_tables(spark, sf001, scratch, lambda df: df.withColumn("doors", F.lit(4)))
+    assert {r["column_name"]: r["role"] for r in lr.feature_types(spark, tables).collect()}["doors"] == "numeric"
