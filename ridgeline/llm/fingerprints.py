@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 BASE_CELLS = 24
 PARAGRAPH_WORDS = 24
-_CELL = "struct<cell:int,n:int,digest:bigint,check:bigint>"
 _PEELS = 40  # rounds; a table that can be emptied needs far fewer
 
 
@@ -58,28 +57,40 @@ def _entries(digests: Column, n: Column, size: Column) -> Column:
     return F.flatten(F.transform(digests, three))
 
 
-def _added_up(entries: Column) -> Column:
-    """One entry per cell, without empty ones."""
-    start = F.struct(F.array().cast(f"array<{_CELL}>").alias("done"), F.lit(None).cast(_CELL).alias("open"))
+def _empty_cell() -> Column:
+    zeros = {"cell": "int", "n": "int", "digest": "bigint", "check": "bigint"}
+    return F.struct(*[F.lit(0).cast(kind).alias(name) for name, kind in zeros.items()])
+
 
-    def empty(cell: Column) -> Column:
-        return cell.isNull() | ((cell["n"] == 0) & (cell["digest"] == 0) & (cell["check"] == 0))
+def _added_up(entries: Column) -> Column:
+    """One entry per cell, without empty ones.
 
-    def closed(state: Column) -> Column:
-        return F.when(empty(state["open"]), state["done"]).otherwise(F.concat(state["done"], F.array(state["open"])))
+    Sorted entries of a cell are neighbours, so each cell is a slice; the time grows with
+    the number of entries however many cells there are.
+    """
 
-    def step(state: Column, entry: Column) -> Column:
-        open_cell = state["open"]
-        together = F.struct(
-            entry["cell"].alias("cell"), (open_cell["n"] + entry["n"]).alias("n"),
-            open_cell["digest"].bitwiseXOR(entry["digest"]).alias("digest"),
-            open_cell["check"].bitwiseXOR(entry["check"]).alias("check"),
+    def add(total: Column, entry: Column) -> Column:
+        return F.struct(
+            entry["cell"].alias("cell"), (total["n"] + entry["n"]).alias("n"),
+            total["digest"].bitwiseXOR(entry["digest"]).alias("digest"),
+            total["check"].bitwiseXOR(entry["check"]).alias("check"),
         )
-        return F.when(
-            open_cell["cell"] == entry["cell"], F.struct(state["done"].alias("done"), together.alias("open"))
-        ).otherwise(F.struct(closed(state).alias("done"), entry.alias("open")))
 
-    return F.aggregate(F.array_sort(entries), start, step, closed)
+    def cells(ordered: Column) -> Column:
+        places = F.transform(ordered, lambda _, at: at)
+        starts = F.filter(places, lambda at: (at == 0) | (F.get(ordered, at - 1)["cell"] != F.get(ordered, at)["cell"]))
+
+        def sums(starts: Column) -> Column:
+            def cell(start: Column, k: Column) -> Column:
+                end = F.coalesce(F.get(starts, k + 1), F.size(ordered))
+                return F.aggregate(F.slice(ordered, start + 1, end - start), _empty_cell(), add)
+
+            return F.transform(starts, cell)
+
+        return _let(starts, sums)
+
+    filled = _let(F.sort_array(entries), cells)
+    return F.filter(filled, lambda c: (c["n"] != 0) | (c["digest"] != 0) | (c["check"] != 0))
 
 
 def fingerprint(digests: Column, size: int = BASE_CELLS) -> Column:
