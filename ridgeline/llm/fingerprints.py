@@ -57,11 +57,6 @@ def _entries(digests: Column, n: Column, size: Column) -> Column:
     return F.flatten(F.transform(digests, three))
 
 
-def _empty_cell() -> Column:
-    zeros = {"cell": "int", "n": "int", "digest": "bigint", "check": "bigint"}
-    return F.struct(*[F.lit(0).cast(kind).alias(name) for name, kind in zeros.items()])
-
-
 def _added_up(entries: Column) -> Column:
     """One entry per cell, without empty ones.
 
@@ -83,7 +78,9 @@ def _added_up(entries: Column) -> Column:
         def sums(starts: Column) -> Column:
             def cell(start: Column, k: Column) -> Column:
                 end = F.coalesce(F.get(starts, k + 1), F.size(ordered))
-                return F.aggregate(F.slice(ordered, start + 1, end - start), _empty_cell(), add)
+                first = F.get(ordered, start)
+                more = F.aggregate(F.slice(ordered, start + 2, end - start - 1), first, add)
+                return F.when(end == start + 1, first).otherwise(more)
 
             return F.transform(starts, cell)
 
@@ -133,10 +130,10 @@ def likeness(left: Column, right: Column) -> Column:
     """
     total = F.size(left) + F.size(right)
     tries = F.sequence(F.lit(0), F.ceil(F.log(4.0, total / BASE_CELLS + 1)).cast("int") + 2)
+    sizes = F.transform(tries, lambda k: (F.lit(BASE_CELLS) * F.pow(F.lit(4.0), k)).cast("int"))
 
-    def attempt(found: Column, k: Column) -> Column:
-        size = (F.lit(BASE_CELLS) * F.pow(F.lit(4.0), k)).cast("int")
+    def attempt(found: Column, size: Column) -> Column:
         return F.when(found.isNull(), _peeled(left, right, size)).otherwise(found)
 
-    differing = F.aggregate(tries, F.lit(None).cast("int"), attempt)
+    differing = F.aggregate(sizes, F.lit(None).cast("int"), attempt)
     return _let(differing, lambda d: F.when(total == 0, 1.0).otherwise((total - d) / (total + d)))
