@@ -40,23 +40,22 @@ def main(argv: list[str] | None = None) -> int:
     score.add_argument("--layout", choices=["folder", "original"], default="folder")
     args = parser.parse_args(argv)
 
-    from dataclasses import replace
-
     from ridgeline.plans.jobs import score_job, train_job
     from ridgeline.sources.model_store import load_model
     from ridgeline.sources.predictions import write_original_layout
-    from ridgeline.spec import CAR_LISTINGS
+    from ridgeline.spec import ListingSpec
 
     spark = SparkSession.builder.appName(f"ridgeline-{args.command}").getOrCreate()
     rows = _read(spark, args.input, args.csv)
     if args.command == "train":
-        result = train_job(spark, rows, args.model, replace(CAR_LISTINGS, alpha=args.alpha), keep_staged=False)
+        spec = ListingSpec.for_table(rows, alpha=args.alpha)
+        result = train_job(spark, rows, args.model, spec, keep_staged=False)
         print(json.dumps(result.report))
     elif args.layout == "original":
-        model = load_model(spark, args.model, CAR_LISTINGS)
-        write_original_layout(model.score(rows), args.output, key=CAR_LISTINGS.key)
+        model = load_model(spark, args.model)
+        write_original_layout(model.score(rows), args.output, key=model.spec.key)
     else:
-        score_job(spark, rows, args.model, args.output, CAR_LISTINGS)
+        score_job(spark, rows, args.model, args.output)
     return 0
 
 

@@ -23,14 +23,16 @@ from ridgeline.spec import CAR_LISTINGS, ListingSpec
 
 
 def train_job(
-    spark: SparkSession, rows: DataFrame, model_path: str, spec: ListingSpec = CAR_LISTINGS, keep_staged: bool = True
+    spark: SparkSession, rows: DataFrame, model_path: str, spec: ListingSpec | None = None, keep_staged: bool = True
 ) -> TrainResult:
     """Fit, save the complete state under ``model_path`` and return the result.
 
-    With ``keep_staged=False`` the staged training rows are removed once the model
-    is saved (the result's ``base`` and ``clean`` can then no longer be read).
+    Without ``spec``, every column of ``rows`` that the preset doesn't drop is a feature:
+    text is encoded, the rest scaled.  With ``keep_staged=False`` the staged training rows
+    are removed once the model is saved (the result's ``base`` and ``clean`` can then no
+    longer be read).
     """
-    result = train(rows, spec)
+    result = train(rows, spec or ListingSpec.for_table(rows))
     save_model(spark, result.model, model_path)
     if not keep_staged:
         result.release()
@@ -38,10 +40,11 @@ def train_job(
 
 
 def score_job(
-    spark: SparkSession, rows: DataFrame, model_path: str, output_path: str, spec: ListingSpec = CAR_LISTINGS
+    spark: SparkSession, rows: DataFrame, model_path: str, output_path: str, spec: ListingSpec | None = None
 ) -> None:
+    """Score ``rows`` with the saved model, by its own spec unless one is given."""
     model = load_model(spark, model_path, spec)
-    write_predictions_csv(model.score(rows), output_path, key=spec.key)
+    write_predictions_csv(model.score(rows), output_path, key=model.spec.key)
 
 
 _TRAINED: dict[str, TrainResult] = {}

@@ -2,24 +2,20 @@
 
 Files are read with Spark's text source, split only at line feeds so that a
 carriage return stays part of its line, as in the export-lines table.  Line
-numbers are restored without putting a file into one task: every line is tagged
-with its file, the start of the block it was read from and its position in that
-block's partition; a gapless index over that order, minus the index of each
-file's first line, is the line number.  The table of first lines has one row per
-file and is broadcast when its count shows it small.
+numbers are restored without sorting and without putting a file into one task: Spark
+reads a file in blocks, and a line's number is its position in its block plus the
+lines of the file's earlier blocks.  The table of blocks is joined on file and block,
+so a large file is spread over as many keys as it has blocks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.operators.row_index import with_row_index
 from ridgeline.sources.stage import stage
 
-# Largest number of files whose start table (file name and one number each) is broadcast.
-MAX_BROADCAST_FILES = 1_000_000
-
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per physical line of the text files at ``path`` (a folder or a glob)."""
@@ -30,14 +26,14 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    indexed = with_row_index(tagged, ["file_name", "_block", "_pos"], name="_i")
-    first = stage(indexed.groupBy("file_name").agg(F.min("_i").alias("_first")), "file-starts")
-    # One row per file: broadcast it when the count proves it small, so that a file
-    # holding a large share of all lines is not sent to one task by the join.
-    if first.count() <= MAX_BROADCAST_FILES:
-        first = F.broadcast(first)
-    return indexed.join(first, "file_name").select(
-        "file_name", (F.col("_i") - F.col("_first") + 1).alias("line_no"), "line"
+    # Written once, so that positions are the same each time they are read.
+    tagged = stage(tagged, "export-lines")
+    blocks = tagged.groupBy("file_name", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    # The blocks of one file.
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    return tagged.join(stage(blocks, "line-blocks"), ["file_name", "_block"]).select(
+        "file_name", (F.col("_before") + F.col("_pos") - F.col("_first") + 1).alias("line_no"), "line"
     )
 
 

@@ -5,7 +5,8 @@ scale, level, weight or intercept.  Every save writes a new version folder
 ``model-<nanoseconds>-<id>`` in one Spark job; the output committer writes ``_SUCCESS``
 only after all rows are in place, and the loader reads the newest version that
 has it.  A save that stops midway is therefore never read, and an earlier model
-stays readable until a complete new one exists.
+stays readable until a complete new one exists.  The column ``kind`` carries the
+model's spec as metadata, so a saved model says itself which columns it reads.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridgeline.model import PriceModel
 from ridgeline.sources.files import new_version, newest_complete
-from ridgeline.spec import CAR_LISTINGS, ListingSpec
+from ridgeline.spec import ListingSpec
 
 STATE_SCHEMA = "kind string, position int, column string, level string, value double"
 
@@ -26,7 +27,8 @@ def state_frame(spark: SparkSession, model: PriceModel) -> DataFrame:
 def save_model(spark: SparkSession, model: PriceModel, path: str) -> str:
     """Write the whole state as a new version under ``path``; returns the version folder."""
     version = new_version(path, "model")
-    state_frame(spark, model).coalesce(1).write.parquet(version)
+    described = state_frame(spark, model).withMetadata("kind", {"spec": model.spec.to_json()})
+    described.coalesce(1).write.parquet(version)
     return version
 
 
@@ -39,6 +41,10 @@ def read_state(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STATE_SCHEMA).parquet(latest_version(spark, path))
 
 
-def load_model(spark: SparkSession, path: str, spec: ListingSpec = CAR_LISTINGS) -> PriceModel:
-    rows = [tuple(r) for r in read_state(spark, path).collect()]
-    return PriceModel.from_state_rows(rows, spec)
+def load_model(spark: SparkSession, path: str, spec: ListingSpec | None = None) -> PriceModel:
+    """The newest complete model under ``path``, with the spec saved in it unless one is given."""
+    state = spark.read.parquet(latest_version(spark, path))
+    if spec is None:
+        spec = ListingSpec.from_json(state.schema["kind"].metadata["spec"])
+    rows = state.select("kind", "position", "column", "level", "value").collect()
+    return PriceModel.from_state_rows([tuple(r) for r in rows], spec)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,15 +41,9 @@ def stage(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
     """Write ``df`` once and return a DataFrame reading the written copy.
 
     The new folder's path is appended to ``made`` when given, so that the caller
-    can release it later.  Without a configured checkpoint folder the rows are
-    persisted to memory and local disk instead, which survives executor loss by
-    recomputation.
+    can release it later.  Without a configured checkpoint folder this is an error.
     """
     spark = df.sparkSession
-    if checkpoint_root(spark) is None:
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        kept.count()
-        return kept
     path = scratch_path(spark, name)
     df.write.parquet(path)
     if made is not None:

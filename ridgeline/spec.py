@@ -8,7 +8,8 @@ parsed out of unit-suffixed text, numeric and text features, and the ridge penal
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import asdict, dataclass, field
 
 
 @dataclass(frozen=True)
@@ -73,6 +74,15 @@ class ListingSpec:
         numeric, text = columns_by_type(df, exclude=exclude, parsed=tuple(base.units))
         return cls(**{**settings, "numeric": tuple(numeric), "categorical": tuple(text)})
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> "ListingSpec":
+        values = {k: tuple(v) if isinstance(v, list) else v for k, v in json.loads(text).items()}
+        rules = {c: UnitRule(tuple(r["strip_sets"]), r["empty_is_null"]) for c, r in values["units"].items()}
+        return cls(**{**values, "units": rules})
+
     def dedup_columns(self, columns: list[str], with_label: bool) -> list[str]:
         """Columns compared when deciding that two rows are copies, in table order."""
         skip = {self.key, *self.passthrough}

@@ -7,7 +7,7 @@ restarted any number of times without losing or repeating rows:
 * scoring appends to Spark's file sink, whose commit log makes each batch
   visible exactly once;
 * the other jobs write per-batch folders with ``BatchTable`` and resolve keys
-  when read.
+  when read, or keep one row per key with ``MergedTable``.
 
 Each job runs until the available input is processed, or, given a ``trigger``,
 keeps running and returns the started query.  The ``(spark, tables_dir)``
@@ -26,10 +26,11 @@ from ridgeline.operators.dedup import keep_first
 from ridgeline.plans.jobs import model_for
 from ridgeline.sources import csv_lines
 from ridgeline.sources.model_store import load_model
-from ridgeline.sources.stage import scratch_path
+from ridgeline.sources.stage import release, scratch_path, stage
 from ridgeline.sources.tables import table_path
 from ridgeline.spec import CAR_LISTINGS, ListingSpec
-from ridgeline.streaming.sinks import BatchTable, file_stream
+from ridgeline.streaming.sinks import BatchTable, MergedTable, file_stream
+from ridgeline.streaming.state import disk_backed_state
 
 SPEC = CAR_LISTINGS
 
@@ -87,7 +88,8 @@ def dedup_stream(
     group_by = spec.dedup_columns(stream.columns, with_label=False)
     table = BatchTable(output_path)
     updates = keep_first(stream, group_by, spec.key)
-    return _run(updates.writeStream.outputMode("update").foreachBatch(table.write), checkpoint_path, trigger)
+    with disk_backed_state(spark):
+        return _run(updates.writeStream.outputMode("update").foreachBatch(table.write), checkpoint_path, trigger)
 
 
 def read_dedup(spark: SparkSession, output_path: str, columns: list[str], spec: ListingSpec = CAR_LISTINGS) -> DataFrame:
@@ -116,10 +118,14 @@ def ingest_stream(
     rows, rejected = BatchTable(rows_path), BatchTable(quarantine_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        csv_lines.check_headers(batch)
-        classified = csv_lines.classify_lines(batch)
-        rows.write(csv_lines.typed_rows(classified), batch_id)
-        rejected.write(csv_lines.quarantine(classified), batch_id)
+        made: list[str] = []
+        classified = stage(csv_lines.classify_lines(batch), "classified-lines", made)
+        try:
+            csv_lines.check_headers(classified)
+            rows.write(csv_lines.typed_rows(classified), batch_id)
+            rejected.write(csv_lines.quarantine(classified), batch_id)
+        finally:
+            release(batch.sparkSession, made)
 
     stream = file_stream(spark, source_path, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(write), checkpoint_path, trigger)
@@ -243,12 +249,8 @@ def latest_prediction_stream(
     model = load_model(spark, model_path, spec)
     stream = file_stream(spark, source_path, max_files_per_trigger)
     scored = stream.select("ad_id", "listed_at", spec.key, model.prediction(stream).alias("prediction"))
-    table = BatchTable(output_path)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(_latest_per_ad(batch, spec.key), batch_id)
-
-    return _run(scored.writeStream.foreachBatch(write), checkpoint_path, trigger)
+    table = MergedTable(output_path, lambda rows: _latest_per_ad(rows, spec.key))
+    return _run(scored.writeStream.foreachBatch(table.write), checkpoint_path, trigger)
 
 
 def _latest_per_ad(df: DataFrame, key: str) -> DataFrame:
@@ -257,8 +259,8 @@ def _latest_per_ad(df: DataFrame, key: str) -> DataFrame:
 
 
 def read_latest_predictions(spark: SparkSession, output_path: str, key: str = "row_id") -> DataFrame:
-    merged = _latest_per_ad(BatchTable(output_path).read(spark), key)
-    return merged.select("ad_id", key, "listed_at", "prediction")
+    table = MergedTable(output_path, lambda rows: _latest_per_ad(rows, key))
+    return table.read(spark).select("ad_id", key, "listed_at", "prediction")
 
 
 # Queries over the tables ----------------------------------------------------------------

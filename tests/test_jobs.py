@@ -1,7 +1,10 @@
 import os
 
-from ridgeline.plans.jobs import forget_trained_models, loaded_model, model_for, train_job
-from ridgeline.sources.model_store import latest_version
+from pyspark.sql import functions as F
+
+from ridgeline.plans.jobs import forget_trained_models, loaded_model, model_for, score_job, train_job
+from ridgeline.sources.model_store import latest_version, load_model
+from ridgeline.sources.predictions import read_predictions_csv
 
 
 def test_one_training_per_table_and_session(spark, sf001):
@@ -22,6 +25,20 @@ def test_released_staging_leaves_the_saved_model(spark, sf001, scratch):
     assert os.path.exists(version.replace("file:", "") + "/_SUCCESS")
 
 
+def test_added_columns_become_features_of_the_saved_model(spark, sf001, scratch):
+    rows = spark.read.parquet(f"{sf001}/train_listings.parquet")
+    rows = rows.withColumns({"doors": F.col("row_id") % 3 + 2, "colour": F.when(F.col("row_id") % 2 == 0, "red").otherwise("blue")})
+    result = train_job(spark, rows, f"{scratch}/model")
+    loaded = load_model(spark, f"{scratch}/model")
+    assert loaded == result.model
+    names = {(f.column, f.level) for f in loaded.features()}
+    assert ("doors", None) in names and ("colour", "blue") in names
+    score_job(spark, rows, f"{scratch}/model", f"{scratch}/predictions")
+    expected = {r["row_id"]: r["prediction"] for r in result.model.score(rows).collect()}
+    got = {r["row_id"]: r["prediction"] for r in read_predictions_csv(spark, f"{scratch}/predictions").collect()}
+    assert got == expected
+
+
 def test_release_removes_only_the_staged_folders(spark, sf001, scratch):
     from ridgeline.plans.training import train
 

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 
-from ridgeline.sources.csv_files import read_csv
+from ridgeline.sources.csv_files import read_csv, read_export_lines
 
 
 def _write(folder, name, text):
@@ -27,6 +27,19 @@ def test_files_in_order_with_windows_line_ends(spark, scratch):
     assert [tuple(r) for r in df.orderBy("row_id").collect()] == [(0, 1, False), (1, 2, True), (2, 3, False)]
 
 
+def test_line_numbers_of_files_read_in_several_blocks(spark, scratch):
+    for name, n in (("a.csv", 900), ("b.csv", 5), ("c.csv", 400)):
+        _write(scratch, name, "".join(f"{name}:{k}\n" for k in range(1, n + 1)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        lines = read_export_lines(spark, f"{scratch}/*.csv").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(lines) == 1305
+    assert all(r["line"] == f"{os.path.basename(r['file_name'])}:{r['line_no']}" for r in lines)
+
+
 def test_malformed_line_is_an_error(spark, scratch):
     _write(scratch, "c.csv", 'a,b\n1,2\n3,4,5\n')
     with pytest.raises(PySparkException):

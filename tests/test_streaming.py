@@ -8,7 +8,7 @@ from ridgeline.plans.training import train
 from ridgeline.sources import csv_lines
 from ridgeline.sources.model_store import save_model
 from ridgeline.streaming import jobs
-from ridgeline.streaming.sinks import BatchTable
+from ridgeline.streaming.sinks import BatchTable, MergedTable
 
 
 def _split_into_files(df, folder, parts, order):
@@ -123,6 +123,15 @@ def test_replayed_batch_replaces_its_earlier_attempt(spark, scratch):
     assert got == [0, 1, 2, 3, 3, 4, 4, 5, 6]
 
 
+def test_merged_table_keeps_one_row_per_key_after_a_replay(spark, scratch):
+    table = MergedTable(f"{scratch}/t", lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")))
+    batches = [[(1, 5), (2, 1)], [(2, 7), (3, 0)], [(1, 4)]]
+    for n, rows in [*enumerate(batches), (2, batches[2]), (1, batches[1])]:
+        table.write(spark.createDataFrame(rows, "k int, v int"), n)
+    assert sorted(map(tuple, table.read(spark).collect())) == [(1, 5), (2, 7), (3, 0)]
+    assert len(os.listdir(f"{scratch}/t")) == 2
+
+
 def test_continuous_trigger_returns_a_running_query(spark, sf001, scratch):
     model = train(spark.read.parquet(f"{sf001}/train_listings.parquet")).model
     save_model(spark, model, f"{scratch}/model")
