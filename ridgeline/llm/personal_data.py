@@ -13,7 +13,7 @@ email     name@host.domain                       0.9         1.0
 ip        four numbers up to 255                 0.6         0.9
 card      12 to 19 digits that pass Luhn         0.8         1.0
 phone     ``+`` and 9 to 15 digits               0.7         1.0
-iban      country, check digits, mod-97 is 1     0.9         1.0
+iban      as long as its country has it, mod-97  0.9         1.0
 number    12 to 19 digits that fail Luhn         0.3         0.7
 secret    32 or more hexadecimal digits          0.4         0.8
 ========  =====================================  ==========  =============
@@ -35,7 +35,11 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 
 @dataclass(frozen=True)
 class Kind:
-    """``pattern`` is possessive where it can be, so long runs cost linear time and no stack."""
+    """``pattern`` is possessive where it can be, so long runs cost linear time and no stack.
+
+    With ``anywhere``, a match may start inside another one, so that an unconfirmed match
+    never hides a confirmed one.
+    """
 
     name: str
     needs: str | None  # a character that every match has
@@ -44,6 +48,7 @@ class Kind:
     score: float
     context: str
     context_score: float
+    anywhere: bool = False
 
 
 def _digits(match: Column) -> Column:
@@ -74,6 +79,18 @@ def _parts_to_255(match: Column) -> Column:
 
 # A run of digits with single spaces or hyphens between them; it starts where no longer run does.
 _DIGIT_RUN = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])"
+
+# Characters of a bank account number by country, without spaces.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}+" for length, countries in _IBAN_COUNTRIES.items()
+)
 _CARD_WORDS = r"card|visa|account|konto|karte|carte|compte|tarjeta|cuenta"
 
 KINDS = (
@@ -92,8 +109,8 @@ KINDS = (
         lambda m: F.length(_digits(m)).between(9, 15), 0.7, r"phone|call|tel|mobile|fax", 1.0,
     ),
     Kind(
-        "iban", None, r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
-        _mod_97_is_1, 0.9, r"iban|account|konto|compte|cuenta", 1.0,
+        "iban", None, rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])",
+        _mod_97_is_1, 0.9, r"iban|account|konto|compte|cuenta", 1.0, anywhere=True,
     ),
     Kind("number", None, _DIGIT_RUN, lambda m: ~_passes_luhn(m), 0.3, _CARD_WORDS, 0.7),
     Kind(
@@ -109,9 +126,13 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
     """Spans of one kind, in order.
 
     Marks around the matches split the text into gaps and matches in turn; their
-    lengths add up to the positions.
+    lengths add up to the positions.  Matches that may start anywhere are put in as copies
+    before the text they match, and only the gaps count.
     """
-    marked = F.regexp_replace(text, kind.pattern, f"{_MARK}$0{_MARK}")
+    if kind.anywhere:
+        marked = F.regexp_replace(text, f"(?=({kind.pattern}))", f"{_MARK}$1{_MARK}")
+    else:
+        marked = F.regexp_replace(text, kind.pattern, f"{_MARK}$0{_MARK}")
     start = F.struct(
         F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"),
         F.array().cast(f"array<{_SPAN}>").alias("found"),
@@ -126,9 +147,15 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
             F.lit(kind.name).alias("kind"), score.alias("score"),
         )
         keep = state["inside"] & kind.confirmed(piece) & (score >= _REPORTED)
+        at, before = end, piece
+        if kind.anywhere:
+            last_end = F.coalesce(F.get(state["found"], F.size(state["found"]) - 1)["end"], F.lit(0))
+            keep &= state["at"] >= last_end
+            at = F.when(state["inside"], state["at"]).otherwise(end)
+            before = F.when(state["inside"], state["before"]).otherwise(F.concat(state["before"], piece))
         return F.struct(
-            end.alias("at"), (~state["inside"]).alias("inside"),
-            F.right(piece, F.lit(_CONTEXT_CHARS)).alias("before"),
+            at.alias("at"), (~state["inside"]).alias("inside"),
+            F.right(before, F.lit(_CONTEXT_CHARS)).alias("before"),
             F.when(keep, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"),
         )
 

@@ -64,6 +64,20 @@ def test_checksums_and_context_decide_the_other_kinds(make_docs):
     assert got == {1: ["iban"], 2: [], 3: ["number"], 4: [], 5: ["secret"], 6: []}
 
 
+def test_bank_accounts_end_where_their_country_has_it(make_docs):
+    number = "GB82 WEST 1234 5698 7654 32"  # all numbers are made up or public examples
+    texts = [
+        f"{number} Please", f"{number} I paid", f"{number} BIC WESTGB2L", f"{number} 100 EUR", f"{number}.", f"é {number}",
+        f"AT12 {number} A", f"{number} {number}", "NO93 8601 1117 947 OK", "MT84MALT011000012345MTLCAST001S X",
+        f"{number}1", f"X{number}", "GB83 WEST 1234 5698 7654 32 Please",
+    ]
+    found = find_personal_data(make_docs(enumerate(texts))).withColumn("redacted", redact(F.col("text"), F.col("personal_data")))
+    assert [r["redacted"] for r in found.orderBy("doc_id").collect()] == [
+        "[IBAN] Please", "[IBAN] I paid", "[IBAN] BIC WESTGB2L", "[IBAN] 100 EUR", "[IBAN].", "é [IBAN]",
+        "AT12 [IBAN] A", "[IBAN] [IBAN]", "[IBAN] OK", "[IBAN] X", *texts[-3:],
+    ]
+
+
 def test_redaction_leaves_the_rest(make_docs):
     docs = make_docs([(1, "é write to a@b.org or +49 30 1234567."), (2, None), (3, "nothing")])
     found = find_personal_data(docs.withColumn("personal_data", F.lit(1)))
