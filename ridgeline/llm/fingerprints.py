@@ -18,23 +18,53 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BASE_CELLS = 24
-PARAGRAPH_WORDS = 24
 _PEELS = 40  # rounds; a table that can be emptied needs far fewer
+# Letters of scripts written without spaces (Thai, Lao, Myanmar, Khmer, kana, Han): each counts as a word.
+_UNSPACED = r"\x{e00}-\x{eff}\x{1000}-\x{109f}\x{1780}-\x{17ff}\x{3040}-\x{30ff}\x{3400}-\x{9fff}\x{f900}-\x{faff}\x{20000}-\x{3ffff}"
+_WORD = rf"(?:[^\s{_UNSPACED}]++|[{_UNSPACED}])\s*+"
 
 
-def paragraph_digests(text: Column) -> Column:
-    """Digests of the distinct paragraphs, sorted: lines, cut after every 24 words.
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
-    White space around words counts.  A null text counts as empty and has none.
+
+def _pieces(line: Column) -> Column:
+    """Digests of the paragraphs of one line.
+
+    A paragraph ends after a word whose hash is the least among itself, the two words before
+    and the two after it.  No more than these five words decide, so an edit only changes the
+    paragraphs next to it.  A paragraph that ends so has at least three words.
     """
-    pattern = rf"(?:[^\s]++[^\S\n]*+){{1,{PARAGRAPH_WORDS}}}+"
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), F.lit(0))
-    return F.array_sort(F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(p))))
 
+    def cut(words: Column) -> Column:
+        def starts_at(at: Column) -> Column:
+            last = F.get(words, at - 1)
+            return (at == 0) | (
+                (last < F.get(words, at - 2)) & (last < F.get(words, at - 3))
+                & (last <= F.get(words, at)) & (last <= F.coalesce(F.get(words, at + 1), last))
+            )
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` worked out once."""
-    return F.element_at(F.transform(F.array(value), use), 1)
+        def digests(starts: Column) -> Column:
+            def digest(start: Column, k: Column) -> Column:
+                end = F.coalesce(F.get(starts, k + 1), F.size(words))
+                return F.xxhash64(F.slice(words, start + 1, end - start))
+
+            return F.transform(starts, digest)
+
+        return _let(F.filter(F.transform(words, lambda _, at: at), starts_at), digests)
+
+    words = F.regexp_extract_all(line, F.lit(_WORD), F.lit(0))
+    return _let(F.transform(words, lambda w: F.xxhash64(w)), cut)
+
+
+def paragraph_digests(text: Column) -> Column:
+    """Digests of the distinct paragraphs, sorted: lines, cut every few words where their words say so.
+
+    White space around words counts.  A null text counts as empty and has none.
+    """
+    lines = F.split(F.coalesce(text, F.lit("")), "\n")
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(lines, _pieces))))
 
 
 def _check(digest: Column) -> Column:
@@ -105,15 +135,20 @@ def _peeled(left: Column, right: Column, size: Column) -> Column:
 
     def peel(state: Column, _: Column) -> Column:
         pure = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["digest"])))
-        single = F.array_distinct(F.transform(pure, lambda c: F.struct(c["digest"].alias("digest"), c["n"].alias("n"))))
 
-        def take_out(found: Column) -> Column:
-            gone = F.flatten(F.transform(found, lambda f: _entries(F.array(f["digest"]), -f["n"], size)))
+        # Plain digests: Spark finds distinct structs by comparing each with all others.
+        def of_side(n: int) -> Column:
+            return F.array_distinct(F.transform(F.filter(pure, lambda c: c["n"] == n), lambda c: c["digest"]))
+
+        def take_out(sides: Column) -> Column:
+            gone = F.concat(_entries(sides["left"], F.lit(-1), size), _entries(sides["right"], F.lit(1), size))
+            n = F.size(sides["left"]) + F.size(sides["right"])
             return F.struct(
                 _added_up(F.concat(state["cells"], gone)).alias("cells"),
-                (state["found"] + F.size(found)).alias("found"), (F.size(found) == 0).alias("stuck"),
+                (state["found"] + n).alias("found"), (n == 0).alias("stuck"),
             )
 
+        single = F.struct(of_side(1).alias("left"), of_side(-1).alias("right"))
         return F.when(state["stuck"] | (F.size(state["cells"]) == 0), state).otherwise(_let(single, take_out))
 
     return F.aggregate(
@@ -124,13 +159,13 @@ def _peeled(left: Column, right: Column, size: Column) -> Column:
 def likeness(left: Column, right: Column) -> Column:
     """Share of the paragraphs of two documents that both have, from 0 to 1, given their digests.
 
-    Two documents without paragraphs are alike.  Tables start at ``BASE_CELLS`` and grow
-    fourfold until the difference can be read; one that is four times larger than both
-    documents together practically always can.  A null is returned if none could.
+    Two documents without paragraphs are alike.  Empty cells cost nothing here, so the tables
+    start at least four times as large as both documents together, which practically always
+    suffices, and grow fourfold if the difference can't be read.  A null is returned if it
+    never could.
     """
     total = F.size(left) + F.size(right)
-    tries = F.sequence(F.lit(0), F.ceil(F.log(4.0, total / BASE_CELLS + 1)).cast("int") + 2)
-    sizes = F.transform(tries, lambda k: (F.lit(BASE_CELLS) * F.pow(F.lit(4.0), k)).cast("int"))
+    sizes = F.transform(F.array(*map(F.lit, (4, 16, 64))), lambda k: BASE_CELLS + 3 * k * total)
 
     def attempt(found: Column, size: Column) -> Column:
         return F.when(found.isNull(), _peeled(left, right, size)).otherwise(found)

@@ -30,3 +30,18 @@ def test_fingerprint_ignores_the_order_of_paragraphs_and_nothing_else(spark):
     found = [r[0] for r in texts.select(fingerprint(paragraph_digests(F.col("text")))).collect()]
     assert found[0] == found[1] != found[2]
     assert found[3] == found[4] == ""
+
+
+def test_an_edit_changes_only_the_paragraphs_next_to_it(spark):
+    rng = random.Random(5)
+    spaced = " ".join(f"w{rng.randrange(500)}" for _ in range(300))
+    unspaced = "".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(300))
+    short = "a short note of twenty words or so that is written on one line and has its last word changed today"
+    rows = [
+        (spaced, "new " + spaced, 0.9), (spaced, spaced[:700] + " new " + spaced[700:], 0.9),
+        (unspaced, "\u4e00" + unspaced, 0.9), (short, short.replace("today", "again"), 0.3),
+    ]
+    pairs = spark.createDataFrame(rows, "a string, b string, least double")
+    found = pairs.select("least", likeness(paragraph_digests(F.col("a")), paragraph_digests(F.col("b"))).alias("found"))
+    for r in found.collect():
+        assert r["least"] <= r["found"] < 1
