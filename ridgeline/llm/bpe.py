@@ -13,6 +13,7 @@ then decoded to their strings with a space between them.
 from __future__ import annotations
 
 import json
+import os
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -87,6 +88,11 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(**{**vocabulary.__dict__, "lexicon": compile_lexicon(entries)})
 
 
+def configured_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The vocabulary in ``folder``, or in the folder that ``TOKENIZER_DIR`` names."""
+    return load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 def merge_words(
     vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -6,30 +6,35 @@ dynamic programming over it finds the bucket lengths with the least padding ther
 Inside a bucket the sequences are shuffled by a hash and cut into batches that hold as many
 padded sequences as the token budget allows.
 
-Lengths count words.  A text longer than ``max_length`` is cut into several sequences between
-words; put together again they are the whole text.
+Lengths count tokens of a BPE vocabulary.  A text longer than ``max_length`` is cut into several
+sequences at white space, or inside a run without white space that is too long by itself; put
+together again they are the whole text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm.blocks import text_blocks
-from ridgeline.llm.words import word_bounds
+from ridgeline.llm.bpe import Encoder, Vocabulary, configured_vocabulary
 from ridgeline.operators.row_index import with_row_index
+from ridgeline.sources.stage import stage
 
-_PIECE = "doc_id bigint, piece int, n_words int, text string"
+_PIECE = "doc_id bigint, piece int, n_tokens int, text string"
+_MEMO_CHARS = 1 << 23
 
 
 @dataclass(frozen=True)
 class Bucket:
-    """Sequences of up to ``length`` words, ``per_batch`` in a batch.
+    """Sequences of up to ``length`` tokens, ``per_batch`` in a batch.
 
     ``first_row`` and ``first_batch`` count what the shorter buckets hold.
     """
@@ -46,9 +51,9 @@ def bucket_lengths(histogram: dict[int, int], n_buckets: int) -> list[int]:
     if not len(lengths):
         return []
     counts = np.array([histogram[n] for n in lengths.tolist()], float)
-    rows, words = np.append(0, np.cumsum(counts)), np.append(0, np.cumsum(counts * lengths))
+    rows, tokens = np.append(0, np.cumsum(counts)), np.append(0, np.cumsum(counts * lengths))
     # padding[i, j]: of a bucket with the lengths from number i up to number j - 1.
-    padding = np.append(0, lengths) * (rows - rows[:, None]) - (words - words[:, None])
+    padding = np.append(0, lengths) * (rows - rows[:, None]) - (tokens - tokens[:, None])
     padding[np.tril_indices(len(rows))] = np.inf
     best = np.where(np.arange(len(rows)) == 0, 0.0, np.inf)
     choices = []
@@ -63,67 +68,127 @@ def bucket_lengths(histogram: dict[int, int], n_buckets: int) -> list[int]:
     return found[::-1]
 
 
-def plan_buckets(histogram: dict[int, int], n_buckets: int, batch_words: int) -> list[Bucket]:
+def plan_buckets(histogram: dict[int, int], n_buckets: int, batch_tokens: int) -> list[Bucket]:
     buckets, row, batch = [], 0, 0
     shorter = -1
     for length in bucket_lengths(histogram, n_buckets):
-        n = sum(count for words, count in histogram.items() if shorter < words <= length)
-        per_batch = max(1, batch_words // max(length, 1))
+        n = sum(count for size, count in histogram.items() if shorter < size <= length)
+        per_batch = max(1, batch_tokens // max(length, 1))
         buckets.append(Bucket(length, per_batch, row, batch))
         row, batch, shorter = row + n, batch - (-n // per_batch), length
     return buckets
 
 
-def _cutter(max_length: int, with_text: bool):
-    """Cut texts into sequences of at most ``max_length`` words, each with the space behind it."""
+class _Cutter:
+    """Cuts texts into sequences of at most ``max_length`` tokens.
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, data, bounds in text_blocks(batches):
-            starts, _, texts = word_bounds(data, bounds)
-            n_words = np.bincount(texts, minlength=block.num_rows)
-            place = np.arange(len(starts)) - (np.cumsum(n_words) - n_words)[texts]
-            heads = np.flatnonzero((place > 0) & (place % max_length == 0))
-            n_pieces = np.maximum(1, -(-n_words // max_length))
-            owner = np.repeat(np.arange(block.num_rows), n_pieces)
-            piece = np.arange(len(owner)) - (np.cumsum(n_pieces) - n_pieces)[owner]
-            sizes = np.minimum(n_words[owner] - piece * max_length, max_length)
-            columns = [block.column("doc_id").take(pa.array(owner)), pa.array(piece, pa.int32()), pa.array(sizes, pa.int32())]
-            if with_text:
-                cuts = bounds[owner]
-                cuts[piece > 0] = starts[heads]
-                cuts = np.append(cuts, bounds[-1]).astype(np.int32)
-                columns.append(pa.StringArray.from_buffers(len(owner), pa.py_buffer(cuts), pa.py_buffer(data)))
+    Tokens never reach across white space, so the tokens of a sequence are those of its parts:
+    runs of other characters, each with the space behind it.  Parts met before are
+    remembered up to a bound.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, max_length: int):
+        self.encoder = Encoder(vocabulary)
+        self.max_length = max_length
+        self.longest = max_length * max(map(len, vocabulary.tokens))  # characters; more are too many tokens
+        self.split = regex.compile(r"\S+\s*|\s+").findall
+        self.known: dict[str, int] = {}
+        self.n_chars = 0
+
+    def count(self, parts: list[str]) -> np.ndarray:
+        """Tokens of each part; one that is certainly too long counts as just too long."""
+        if self.n_chars > _MEMO_CHARS:
+            self.known, self.n_chars = {}, 0
+        new = list(set(parts) - self.known.keys())
+        if new:
+            short = [part for part in new if len(part) <= self.longest]
+            self.known.update(dict.fromkeys(new, self.max_length + 1))
+            self.known.update(zip(short, self.encoder.encode(pa.array(short, pa.string())).value_lengths().to_pylist(), strict=True))
+            self.n_chars += sum(map(len, new))
+        return np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
+
+    def _halved(self, part: str, size: int) -> Iterator[tuple[str, int]]:
+        """The part in pieces that are short enough; a single character stays whole."""
+        if size <= self.max_length or len(part) == 1:
+            yield part, size
+            return
+        halves = [part[: len(part) // 2], part[len(part) // 2 :]]
+        for half, n in zip(halves, self.count(halves).tolist(), strict=True):
+            yield from self._halved(half, n)
+
+    def _cut(self, parts: list[str], sizes: list[int]) -> Iterator[tuple[str, int]]:
+        held, total = [], 0
+        for part, size in zip(parts, sizes, strict=True):
+            for k, (piece, n) in enumerate(self._halved(part, size)):
+                # Tokens of two pieces of one part don't add up, so these never share a sequence.
+                if held and (k > 0 or total + n > self.max_length):
+                    yield "".join(held), total
+                    held, total = [], 0
+                held.append(piece)
+                total += n
+        yield "".join(held), total
+
+    def sequences(self, texts: list[str]) -> Iterator[list[tuple[str, int]]]:
+        """Sequences of every text with their numbers of tokens."""
+        split = [self.split(text) for text in texts]
+        sizes = self.count(list(chain.from_iterable(split)))
+        ends = np.cumsum([0, *map(len, split)])
+        totals = np.diff(np.append(0, np.cumsum(sizes))[ends]).tolist()
+        for k, (text, total) in enumerate(zip(texts, totals, strict=True)):
+            if total <= self.max_length:
+                yield [(text, total)]
             else:
-                columns.append(pa.nulls(len(owner), pa.string()))
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "n_words", "text"])
+                yield list(self._cut(split[k], sizes[ends[k] : ends[k + 1]].tolist()))
+
+
+def _pieces(texts: DataFrame, vocabulary, max_length: int) -> DataFrame:
+    """The sequences of all texts; ``vocabulary`` is a broadcast one."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cutter = _Cutter(vocabulary.value, max_length)
+        for block, _, _ in text_blocks(batches):
+            found = list(cutter.sequences(block.column("text").fill_null("").to_pylist()))
+            owner = np.repeat(np.arange(len(found)), [len(pieces) for pieces in found])
+            numbers = [k for pieces in found for k in range(len(pieces))]
+            sizes = [n for pieces in found for _, n in pieces]
+            cuts = pa.array([text for pieces in found for text, _ in pieces], pa.string())
+            columns = [block.column("doc_id").take(pa.array(owner)), pa.array(numbers, pa.int32()), pa.array(sizes, pa.int32()), cuts]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "n_tokens", "text"])
 
-    return cut
+    return texts.mapInArrow(cut, _PIECE)
 
 
-def pack(docs: DataFrame, max_length: int = 2048, n_buckets: int = 12, batch_words: int = 32_768) -> DataFrame:
-    """One row per sequence: ``batch``, ``slot``, ``padded_length``, ``doc_id``, ``piece``, ``n_words``, ``text``.
+def pack(
+    docs: DataFrame, max_length: int = 2048, n_buckets: int = 12, batch_words: int = 32_768,
+    vocabulary: Vocabulary | None = None,
+) -> DataFrame:
+    """One row per sequence: ``batch``, ``slot``, ``padded_length``, ``doc_id``, ``piece``, ``n_tokens``, ``text``.
 
     Rows of a batch lie together.  Every text of ``docs`` is in the result as a whole; a null or empty one
-    is a sequence of no words.  Other columns of ``docs`` are not carried.
+    is a sequence of no tokens.  Other columns of ``docs`` are not carried.  ``batch_words`` is the number
+    of tokens, padding included, that a batch may have.  Without a ``vocabulary`` the one in the folder
+    that ``TOKENIZER_DIR`` names is used.
     """
     texts = docs.select("doc_id", "text")
-    lengths = texts.mapInArrow(_cutter(max_length, with_text=False), _PIECE).groupBy("n_words").count()
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary or configured_vocabulary())
+    # Counting tokens costs far more than reading the sequences again.
+    pieces = stage(_pieces(texts, shared, max_length), "sequences")
+    lengths = pieces.groupBy("n_tokens").count()
     # At most max_length + 1 rows.
-    buckets = plan_buckets({r["n_words"]: r["count"] for r in lengths.collect()}, n_buckets, batch_words)
+    buckets = plan_buckets({r["n_tokens"]: r["count"] for r in lengths.collect()}, n_buckets, batch_words)
 
     def of_bucket(value: str) -> Column:
         chosen = F.lit(None).cast("bigint")
         for bucket in reversed(buckets):
-            chosen = F.when(F.col("n_words") <= bucket.length, F.lit(getattr(bucket, value)).cast("bigint")).otherwise(chosen)
+            chosen = F.when(F.col("n_tokens") <= bucket.length, F.lit(getattr(bucket, value)).cast("bigint")).otherwise(chosen)
         return chosen
 
-    pieces = texts.mapInArrow(_cutter(max_length, with_text=True), _PIECE)
-    pieces = pieces.withColumns({"padded_length": of_bucket("length"), "_spot": F.xxhash64("doc_id", "piece", "n_words")})
+    pieces = pieces.withColumns({"padded_length": of_bucket("length"), "_spot": F.xxhash64("doc_id", "piece", "n_tokens")})
     numbered = with_row_index(pieces, ["padded_length", "_spot", "doc_id", "piece"], "_row")
     rank = F.col("_row") - of_bucket("first_row")
     return numbered.select(
         (of_bucket("first_batch") + F.floor(rank / of_bucket("per_batch"))).alias("batch"),
         (rank % of_bucket("per_batch")).cast("int").alias("slot"),
         F.col("padded_length").cast("int").alias("padded_length"),
-        "doc_id", "piece", "n_words", "text",
+        "doc_id", "piece", "n_tokens", "text",
     )

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm.bpe import decode_ids, encode_texts, load_vocabulary
+from ridgeline.llm.bpe import configured_vocabulary, decode_ids, encode_texts
 from ridgeline.llm.exact_dedup import exact_copies
 from ridgeline.llm.language import fit_languages, predict_language
 from ridgeline.llm.near_dedup import near_copies
@@ -80,8 +78,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts and checksums of every document, encoded and decoded again."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    vocabulary = load_vocabulary(os.path.join(folder, "word_bpe_49k.json"))
+    vocabulary = configured_vocabulary(tokenizer_dir)
     encoded = encode_texts(read(spark, tables_dir, "documents"), vocabulary, carry=["doc_id"])
     return decode_ids(encoded, vocabulary).select(
         "doc_id",

@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+from ridgeline.llm.bpe import configured_vocabulary, encode_texts
 from ridgeline.llm.packing import bucket_lengths, pack
 
 
@@ -39,5 +40,17 @@ def test_whole_texts_in_batches_within_the_budget(make_docs, odd_rows):
     assert max(room.values(), default=0) <= 1
 
 
+def test_lengths_are_tokens_also_without_spaces(make_docs):
+    rng = random.Random(6)
+    letters = "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(700))
+    texts = [letters, f"a b {letters[:50]} c {letters} d", "0123456789" * 40, "plain words, and signs!", "x\u3000" * 90]
+    found = pack(make_docs(enumerate(texts)), max_length=64, batch_words=256)
+    rows = encode_texts(found, configured_vocabulary()).collect()
+    for r in rows:
+        assert len(r["ids"]) == r["n_tokens"] <= r["padded_length"] <= 64
+    for k, text in enumerate(texts):
+        assert "".join(r["text"] for r in sorted(rows, key=lambda r: r["piece"]) if r["doc_id"] == k) == text
+
+
 def test_empty_table(make_docs):
     assert pack(make_docs([])).count() == 0
