@@ -1,8 +1,12 @@
-"""Words and word shingles of a block of texts, as 64-bit hashes."""
+"""Words and word shingles of texts: as 64-bit hashes of a block of texts, or as column expressions."""
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from ridgeline.llm.blocks import SubstringHashes, mix
 
@@ -64,3 +68,9 @@ def shingle_counts(
     keys = keys[at]
     counts = np.diff(np.append(at, len(new)))
     return (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1), counts
+
+
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z in lower case and every other character as it is."""
+    plain = F.octet_length(text) == F.length(text)  # lower() is faster than translate()
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
