@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.llm.bpe import configured_vocabulary, decode_ids, encode_texts
+from ridgeline.llm.decontamination import find_contamination
 from ridgeline.llm.exact_dedup import exact_copies
 from ridgeline.llm.language import fit_languages, predict_language
 from ridgeline.llm.near_dedup import near_copies
@@ -92,3 +93,14 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur elsewhere too."""
     left = remove_repeated_passages(read(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in which items."""
+    found = find_contamination(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
