@@ -14,6 +14,7 @@ from ridgeline.llm.packing import pack
 from ridgeline.llm.personal_data import BASE_KINDS, find_personal_data, spans_text
 from ridgeline.llm.quality import fit_quality, score_quality
 from ridgeline.llm.repeated_passages import remove_repeated_passages
+from ridgeline.llm.whitening import whiten, whole_steps
 from ridgeline.sources.tables import table_path
 
 
@@ -104,3 +105,16 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding in up to 32 uncorrelated components, a row for each.
+
+    ``deviation`` is null where it exceeds a bigint, from about a hundred million vectors on.
+    """
+    vector = whole_steps(F.col("embedding"), steps=64, offset=1_000_000)
+    found = whiten(read(spark, tables_dir, "embeddings").select("vec_id", vector.alias("vector")), components=32)
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part")
+    return found.select("vec_id", "n", F.col("deviation").try_cast("bigint").alias("deviation"), "identity_error", parts).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"
+    )
