@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.operators.quantiles import exact_medians
+from ridgeline.sources.stage import release, stage
 
 
 def fit_medians(df: DataFrame, columns: list[str], max_collect: int = 50_000) -> dict[str, tuple[int, float | None]]:
@@ -18,32 +19,40 @@ def fit_medians(df: DataFrame, columns: list[str], max_collect: int = 50_000) ->
     return exact_medians(df, columns, max_collect=max_collect)
 
 
-def fit_levels(df: DataFrame, columns: list[str], max_levels: int = 1000) -> dict[str, list[str]]:
+def fit_levels(
+    df: DataFrame, columns: list[str], max_levels: int = 1000, wide: list[str] | None = None
+) -> dict[str, list[str]]:
     """Distinct values of each text column, ascending by Unicode code point.
 
     Text compared byte for byte (UTF-8 order is code-point order).  One grouped
     pass, combined map-side; at most ``max_levels`` levels per column reach the
-    driver.  A null value or more levels than that in one column is an error.
+    driver.  A null value is an error.  So are more levels than that, unless ``wide`` is
+    given: then the one column with more is left out of the result and added to it.
     """
     if not columns:
         return {}
     cells = F.explode(
         F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).alias("level")) for i, c in enumerate(columns)])
     ).alias("cell")
-    distinct = df.select(cells).select("cell.i", "cell.level").groupBy("i", "level").count()
-    bound = max_levels * len(columns)
-    rows = distinct.select("i", "level").limit(bound + 1).collect()
-    levels: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
-        levels[columns[r["i"]]].append(r["level"])
-    for c, found in levels.items():
-        if any(v is None for v in found):
+    made: list[str] = []
+    distinct = stage(df.select(cells).select("cell.i", "cell.level").distinct(), "text-levels", made)
+    sizes = {columns[r["i"]]: r for r in distinct.groupBy("i").agg(F.count(F.lit(1)).alias("n"), F.count("level").alias("known")).collect()}
+    for c, r in sizes.items():
+        if r["known"] < r["n"]:
             raise ValueError(f"text feature {c} has missing values; text has no median to fill them")
-        if len(found) > max_levels or len(rows) > bound:
-            raise ValueError(
-                f"text feature {max(levels, key=lambda k: len(levels[k]))} has more than "
-                f"max_levels={max_levels} levels; encode it with the wide fit instead"
-            )
+    large = [c for c, r in sizes.items() if r["n"] > max_levels]
+    if len(large) > (wide is not None):
+        raise ValueError(
+            f"text feature {' and '.join(large)} has more than max_levels={max_levels} levels"
+            + ("; only one may, so drop all but one of them or raise max_levels" if wide is not None else "")
+        )
+    small = [i for i, c in enumerate(columns) if c not in large]
+    levels: dict[str, list[str]] = {columns[i]: [] for i in small}
+    for r in distinct.filter(F.col("i").isin(small)).collect():
+        levels[columns[r["i"]]].append(r["level"])
+    if large:
+        wide.extend(large)
+    release(df.sparkSession, made)
     return {c: sorted(v) for c, v in levels.items()}
 
 
@@ -73,6 +82,11 @@ def guard_levels(col: Column, name: str, levels: list[str]) -> Column:
     return F.when(col.isin(*levels), col).otherwise(F.raise_error(message).cast("string"))
 
 
+def known_level(col: Column, levels: list[str]) -> Column:
+    """The value itself when it is a known level, else null."""
+    return F.when(col.isin(*levels), col)
+
+
 def indicator(col: Column, level: str) -> Column:
     return (col == F.lit(level)).cast("double")
 

@@ -19,18 +19,23 @@ _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row number in
 
 
 def with_row_index(
-    df: DataFrame, order_by: list[str] | str, name: str = "row_index", partitions: int | None = None
+    df: DataFrame,
+    order_by: list[str] | str,
+    name: str = "row_index",
+    partitions: int | None = None,
+    made: list[str] | None = None,
 ) -> DataFrame:
     """``df`` plus a gapless 0-based ``name`` column ascending with ``order_by``.
 
-    Ties in ``order_by`` are numbered in an unspecified order; give a unique key.
+    Ties in ``order_by`` are numbered in an unspecified order; give a unique key.  The
+    folder that the result is read from is added to ``made``, for the caller to release.
     """
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(partitions, *order_by).sortWithinPartitions(*order_by)
-    tagged = stage(ranged.withColumn("_mid", F.monotonically_increasing_id()), "row-index")
+    tagged = stage(ranged.withColumn("_mid", F.monotonically_increasing_id()), "row-index", made)
     part = F.shiftrightunsigned(F.col("_mid"), 33)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -7,18 +7,20 @@ Plan on Spark:
    the only shuffle of the job.  ``name`` and ``torque`` are left out of the
    cleaned table the model is fitted on.
 2. Exact medians and text levels: aggregate passes over the staged rows.
-3. One pass of per-partition Gram matrices (NumPy over Arrow batches, added up by
-   a small group-by) gives means, deviations and all feature co-moments: the
-   scaler and the ridge normal equations together.  The features-by-features
-   system is solved on the driver.
+3. One pass sums the products of all pairs of features (NumPy over Arrow batches, added
+   up by a small group-by): the scaler and the ridge normal equations together.  The
+   features-by-features system is solved on the driver.
 4. One pass of in-sample predictions gives r2 and mse.
 
+One text feature may have any number of levels.  Its weights are then solved for on Spark
+and kept as a table.
+
 Only aggregates reach the driver.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -27,8 +29,10 @@ from pyspark.sql import functions as F
 from ridgeline.functions.units import parse_units
 from ridgeline.model import PriceModel
 from ridgeline.operators.dedup import dedup_features
-from ridgeline.operators.features import fill_gaps, fit_levels, fit_medians, indicator, scaler_stats, truncate
+from ridgeline.operators.features import fill_gaps, fit_levels, fit_medians, scaler_stats, standardise, truncate
+from ridgeline.operators.products import moments_of, product_sums
 from ridgeline.operators.ridge import Moments, balanced_sum, fit_metrics, moments, solve_ridge
+from ridgeline.operators.wide_text import fit_wide_text
 from ridgeline.sources.stage import release, stage
 from ridgeline.spec import CAR_LISTINGS, ListingSpec
 
@@ -56,7 +60,7 @@ def clean_columns(base: DataFrame, spec: ListingSpec, medians: dict) -> list[Col
 
     The label, the parsed unit columns and fractional columns become doubles once
     filled; columns of ``spec.integer`` are then truncated toward zero.  Whole-number
-    columns outside ``spec.integer`` keep their type.
+    columns outside ``spec.integer`` keep their type unless their median has a fraction.
     """
     fillable = set(spec.median_columns)
     out = []
@@ -66,7 +70,8 @@ def clean_columns(base: DataFrame, spec: ListingSpec, medians: dict) -> list[Col
         col = F.col(c)
         if c in fillable:
             kind = base.schema[c].dataType.typeName()
-            if c == spec.label or c in spec.integer or kind in ("double", "float", "decimal"):
+            fraction = medians.get(c) is not None and not float(medians[c]).is_integer()
+            if c == spec.label or c in spec.integer or fraction or kind in ("double", "float", "decimal"):
                 col = fill_gaps(col, medians.get(c))
                 if c in spec.integer:
                     col = truncate(col)
@@ -96,38 +101,75 @@ class TrainResult:
         )
 
 
-def fit_preprocessing(base: DataFrame, spec: ListingSpec) -> tuple[dict, dict, DataFrame]:
-    """Medians and levels over the staged rows, and the cleaned table they define."""
+def fit_preprocessing(base: DataFrame, spec: ListingSpec) -> tuple[PriceModel, DataFrame]:
+    """Medians and levels over the staged rows, as a model without weights, and the cleaned table they define."""
     found = fit_medians(base, list(spec.median_columns))
     medians = {c: m for c, (_, m) in found.items()}
     for c, (n, m) in found.items():
         if n == 0 and c != spec.label:
             raise ValueError(f"column {c} has no values to fit a median on")
-    levels = fit_levels(base, list(spec.categorical), spec.max_levels)
+    wide: list[str] = []
+    levels = fit_levels(base, list(spec.categorical), spec.max_levels, wide)
     clean = base.select(*clean_columns(base, spec, medians))
-    return medians, levels, clean
-
-
-def fit_model(clean: DataFrame, spec: ListingSpec, medians: dict, levels: dict) -> tuple[PriceModel, Moments]:
-    """Scaler and ridge weights from one pass of co-moments over the cleaned rows."""
-    template = PriceModel(spec=spec, medians=medians, means={}, scales={}, levels=levels)
-    feats = template.features()
-    raw = [
-        F.col(f.column).cast("double") if f.level is None else indicator(F.col(f.column), f.level)
-        for f in feats
-    ]
-    shift = [medians.get(f.column) or 0.0 if f.level is None else 0.0 for f in feats] + [medians.get(spec.label) or 0.0]
-    m = moments(clean, raw, F.col(spec.label).cast("double"), shift)
-    means, scales = {}, {}
-    shifts, divisors = np.zeros(len(feats)), np.ones(len(feats))
-    for i, f in enumerate(feats):
-        if f.level is None:
-            mean, scale = scaler_stats(m.means[i], m.stddevs[i], m.mins[i], m.maxs[i])
-            means[f.column], scales[f.column] = mean, scale
-            shifts[i], divisors[i] = mean, scale
-    w, b = solve_ridge(m, spec.alpha, shifts, divisors)
-    model = PriceModel(spec=spec, medians=medians, means=means, scales=scales, levels=levels)
-    return model.with_weights(w, b), m
+    return PriceModel(spec=spec, medians=medians, means={}, scales={}, levels=levels, wide=next(iter(wide), None)), clean
+
+
+def feature_sums(
+    clean: DataFrame, template: PriceModel, group: Column | None = None, groups: int = 1
+) -> tuple[np.ndarray, list[float], np.ndarray, np.ndarray]:
+    """Sums of products of the cleaned numbers, the label and all listed levels, and what ``moments_of`` needs with them."""
+    names = [*template.spec.numeric, template.spec.label]
+    shift = [template.medians.get(c) or 0.0 for c in names]
+    texts = {c: template.levels[c] for c in template.listed}
+    sums, lo, hi = product_sums(clean, [F.col(c) for c in names], texts, shift, group, groups)
+    return sums, shift, lo, hi
+
+
+def fitted_scaler(template: PriceModel, m: Moments) -> PriceModel:
+    """The template with the mean and scale of every numeric feature."""
+    found = [scaler_stats(m.means[i], m.stddevs[i], m.mins[i], m.maxs[i]) for i in range(len(template.spec.numeric))]
+    names = template.spec.numeric
+    return replace(template, means={c: f[0] for c, f in zip(names, found)}, scales={c: f[1] for c, f in zip(names, found)})
+
+
+def solve_weights(scaled: PriceModel, m: Moments, alpha: float) -> PriceModel:
+    """The model with ridge weights from moments over its numbers and all listed levels."""
+    every = [(c, None) for c in scaled.spec.numeric] + [(c, level) for c in scaled.listed for level in scaled.levels[c]]
+    used = np.array([i for i, f in enumerate(every) if f != scaled.dropped_level], dtype=int)
+    m = replace(
+        m, means=m.means[used], mins=[m.mins[i] for i in used], maxs=[m.maxs[i] for i in used],
+        stddevs=m.stddevs[used], cov=m.cov[np.ix_(used, used)], cov_xy=m.cov_xy[used],
+    )
+    levels = len(used) - len(scaled.spec.numeric)
+    shifts = np.array([*(scaled.means[c] for c in scaled.spec.numeric), *[0.0] * levels])
+    scales = np.array([*(scaled.scales[c] for c in scaled.spec.numeric), *[1.0] * levels])
+    return scaled.with_weights(*solve_ridge(m, alpha, shifts, scales))
+
+
+def fit_wide_model(
+    clean: DataFrame, scaled: PriceModel, sums: np.ndarray, shift: list[float], m: Moments, made: list[str]
+) -> tuple[PriceModel, dict]:
+    """Weights of a model with a wide text feature, and its fit to the rows it was trained on."""
+    spec, q = scaled.spec, len(shift) + 1
+    centres = [*(scaled.means[c] for c in spec.numeric), m.mean_y]
+    scales = [*(scaled.scales[c] for c in spec.numeric), 1.0]
+    # The sums of products, as if the numbers had been centred and scaled first.
+    change = np.eye(len(sums))
+    change[range(1, q), range(1, q)] = 1 / np.array(scales)
+    change[1:q, 0] = (np.array(shift) - centres) / scales
+    numbers = [standardise(F.col(c), a, b) for c, a, b in zip([*spec.numeric, spec.label], centres, scales)]
+
+    last, dropped = spec.categorical[-1], scaled.dropped_level
+    if last == scaled.wide:
+        dropped = (last, clean.agg(F.max(last)).first()[0])
+    texts = {c: scaled.levels[c] for c in scaled.listed}
+    fit = fit_wide_text(clean, scaled.wide, numbers, texts, change @ sums @ change.T, spec.alpha, dropped, made)
+    every = [(c, None) for c in spec.numeric] + [(c, level) for c in scaled.listed for level in scaled.levels[c]]
+    weights = [w for f, w in zip(every, fit.weights) if f != scaled.dropped_level]
+    model = replace(scaled.with_weights(weights, fit.intercept + m.mean_y), level_weights=fit.level_weights)
+    varied = m.var_y * m.n
+    r2 = None if m.n < 2 else 1 - fit.squared_error / varied if varied > 0 else 1.0
+    return model, {"n_rows": m.n, "r2": r2, "mse": fit.squared_error / m.n}
 
 
 def train(df: DataFrame, spec: ListingSpec = CAR_LISTINGS) -> TrainResult:
@@ -136,9 +178,15 @@ def train(df: DataFrame, spec: ListingSpec = CAR_LISTINGS) -> TrainResult:
     unused = [c for c in spec.dropped if c not in spec.kept_for_reports]
     staged: list[str] = []
     base = stage(parsed_rows(df, spec).drop(*unused), "kept-rows", staged)
-    medians, levels, clean = fit_preprocessing(base, spec)
-    model, _ = fit_model(clean, spec, medians, levels)
-    metrics = fit_metrics(clean, F.col(spec.label).cast("double"), model.prediction(clean, cleaned=True))
+    template, clean = fit_preprocessing(base, spec)
+    sums, shift, lo, hi = feature_sums(clean, template)
+    m = moments_of(sums[0], shift, lo, hi)
+    scaled = fitted_scaler(template, m)
+    if scaled.wide:
+        model, metrics = fit_wide_model(clean, scaled, sums[0], shift, m, staged)
+    else:
+        model = solve_weights(scaled, m, spec.alpha)
+        metrics = fit_metrics(clean, F.col(spec.label).cast("double"), model.prediction(clean, cleaned=True))
     report = {"alpha": spec.alpha, **metrics}
     return TrainResult(model=model, report=report, base=base, clean=clean, staged=staged)
 

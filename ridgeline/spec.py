@@ -52,8 +52,11 @@ class ListingSpec:
     categorical: tuple[str, ...] = ("fuel", "seller_type", "transmission", "owner")
     integer: tuple[str, ...] = ("engine", "seats")
     alpha: float = 506.0
-    # Largest number of levels one text feature may have before fitting stops.
+    # Levels of a text feature that are kept as indicators.  One text feature may have more;
+    # its weights are a table beside the model.
     max_levels: int = 1000
+    # Text features in which a value unknown to the model gives a null prediction instead of an error.
+    open_text: tuple[str, ...] = ()
 
     @property
     def median_columns(self) -> tuple[str, ...]:
