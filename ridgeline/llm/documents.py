@@ -17,3 +17,10 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     chosen = kept.select(F.struct("doc_id", "digest").alias("_document"))
     keyed = docs.withColumn("_document", F.struct("doc_id", text_digest().alias("digest")))
     return keyed.join(chosen, "_document", "left_semi").dropDuplicates(["_document"]).drop("_document")
+
+
+def hash_sample(value: Column, share: float) -> Column:
+    """True for about ``share`` of all distinct values, always the same ones, however small the share."""
+    if share >= 1:
+        return F.lit(True)
+    return F.xxhash64(value) < F.lit(int(share * 2**64) - 2**63)

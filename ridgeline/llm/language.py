@@ -21,11 +21,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ridgeline.llm.blocks import text_blocks
+from ridgeline.llm.documents import hash_sample
 
 UNDETERMINED = "und"
 _RUNS = re.compile(r"[^\W\d_]+")
@@ -153,29 +154,30 @@ def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def fit_languages(docs: DataFrame, max_labelled: int = 2_000, max_units: int = 20_000) -> LanguageModel:
+def fit_languages(docs: DataFrame, max_labelled: int = 2_000, least: int = 100) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of ``docs``; rows where either is null are left out.
 
     When there are more rows than ``max_labelled``, a sample of about that many is chosen
-    by a hash of ``doc_id``.
+    by a hash of ``doc_id``, with about ``least`` (or all) of each language.  ``lang`` should
+    hold names of languages, a small set, as the number of rows of each is gathered.
     """
     labelled = docs.select("doc_id", "lang", "text").filter("lang is not null and text is not null")
-    n = docs.filter("lang is not null").count()
-    share = min(1.0, max_labelled / max(n, 1))
-    sample = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = dict(docs.filter("lang is not null").groupBy("lang").count().collect())
+    share = max_labelled / max(sum(sizes.values()), 1)
+    sample = F.lit(False)
+    for lang, n in sizes.items():
+        sample = F.when(F.col("lang") == lang, hash_sample(F.col("doc_id"), max(share, least / n))).otherwise(sample)
     counts = (
-        sample.select("lang", "text")
+        labelled.filter(sample)
+        .select("lang", "text")
         .mapInArrow(_count_units, "lang string, size int, unit string, n bigint")
         .groupBy("lang", "size", "unit")
         .agg(F.sum("n").alias("n"))
     )
-    # Windows over the units of a bounded sample.
-    by_kind = Window.partitionBy("lang", "size")
-    ranked = counts.withColumns({
-        "total": F.sum("n").over(by_kind),
-        "rank": F.row_number().over(by_kind.orderBy(F.desc("n"), "unit")),
-    }).filter((F.col("rank") <= max_units) & ((F.col("n") > 1) | (F.col("size") > 0)))
-    found = ranked.select("lang", "size", "unit", "n", "total").toPandas()
+    # The units of a bounded sample.
+    found = counts.toPandas().sort_values(["lang", "size", "unit"], ignore_index=True)
+    found["total"] = found.groupby(["lang", "size"])["n"].transform("sum")
+    found = found[(found["n"] > 1) | (found["size"] > 0)].reset_index(drop=True)
 
     languages = sorted(found["lang"].unique())
     column = found["lang"].map({lang: k for k, lang in enumerate(languages)}).to_numpy(int)

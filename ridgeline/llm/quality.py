@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ridgeline.llm.blocks import text_blocks
+from ridgeline.llm.documents import hash_sample
 from ridgeline.llm.words import word_hashes
 from ridgeline.sources.stage import release, stage
 
@@ -67,6 +68,8 @@ def passage_features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
 
     classes = _CLASS[data].astype(np.int64)
     follows = classes[:-1] * _CLASSES + classes[1:] + passage[:-1] * _CLASSES**2
+    ends_text = bounds[(bounds > 0) & (bounds < len(data))] - 1
+    follows = np.delete(follows, ends_text)  # the next character there is another text's
     counts = np.bincount(follows, minlength=len(owner) * _CLASSES**2).reshape(-1, _CLASSES**2)
     features = np.zeros((len(owner), N_FEATURES), np.float32)
     features[:, : _CLASSES**2] = np.sqrt(counts / np.maximum(ends - starts, 1)[:, None])
@@ -206,16 +209,15 @@ def fit_quality(
     """Learn from ``labels`` (``doc_id``, ``label`` 0 or 1) and the texts of ``docs``.
 
     When there are more labels than ``max_labelled``, a sample of about that many is
-    chosen by a hash of ``doc_id``.  Rows with a null label or id are left out.  Returns
+    chosen by a hash of ``doc_id``.  Rows with a null label or id are left out, and a document
+    with both labels counts as 0.  Returns
     None when no label of both kinds is left, since there is nothing to tell apart.
     """
-    labels = labels.select("doc_id", F.col("label").cast("double")).dropna().dropDuplicates(["doc_id"])
+    labels = labels.select("doc_id", F.col("label").cast("double")).dropna().groupBy("doc_id").agg(F.min("label").alias("label"))
     kinds = labels.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("kinds")).first()
     if kinds["kinds"] < 2:
         return None
-    share = min(1.0, max_labelled / kinds["n"])
-    spot = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    sample = labels.filter(spot < int(share * 1_000_000))
+    sample = labels.filter(hash_sample(F.col("doc_id"), max_labelled / kinds["n"]))
     # At most about max_labelled (id, label) pairs, by the filter above.
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     made: list[str] = []

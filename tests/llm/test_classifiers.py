@@ -2,8 +2,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ridgeline.llm.documents import hash_sample
 from ridgeline.llm.language import fit_languages, predict_language
-from ridgeline.llm.quality import N_FEATURES, AttentionModel, fit_quality, score_quality
+from ridgeline.llm.quality import N_FEATURES, AttentionModel, fit_quality, passage_features, score_quality
 from ridgeline.llm.queries import document_languages, document_quality
 
 
@@ -68,3 +69,40 @@ def test_gradients_match_differences(part):
         below = loss()
         weights[k] = old
         assert abs((above - below) / 2e-5 - gradient[k]) < 1e-6
+
+
+def features_by_hand(text):
+    """Features of a text of one passage, character by character."""
+    kinds = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t", "\r\n", ".,;:'\"-()?"]
+    data = text.encode()
+    classes = [7 if b > 127 else next((k for k, c in enumerate(kinds, 1) if chr(b) in c), 0) for b in data]
+    found = np.zeros(N_FEATURES)
+    for a, b in zip(classes, classes[1:]):
+        found[a * 8 + b] += 1 / len(data)
+    found[:64] = np.sqrt(found[:64])
+    words = text.lower().split()
+    for lag in range(1, 5):
+        found[63 + lag] = sum(a == b for a, b in zip(words, words[lag:])) / max(len(words), 1)
+    return found
+
+
+def test_quality_features_depend_on_the_text_alone():
+    texts = ["Tick tock, tick tock: 12 o'clock!", "", "x", "\n\nA  B\tc (d)?", "é 9", "", "the the the end"]
+    for order in (texts, texts[::-1], texts[3:] + texts[:3]):
+        encoded = [t.encode() for t in order]
+        bounds = np.cumsum([0, *map(len, encoded)])
+        features, first = passage_features(np.frombuffer(b"".join(encoded), np.uint8), bounds)
+        assert first.tolist() == list(range(len(texts)))
+        assert np.allclose(features, [features_by_hand(t) for t in order], atol=1e-6)
+
+
+def test_samples_of_labels(spark, make_docs):
+    for n, share in ((2_000_000, 1e-4), (100_000_000, 2e-7)):
+        found = spark.range(n).filter(hash_sample(F.col("id"), share)).count()
+        assert 0.3 * n * share < found < 2 * n * share
+    # A language with one row in two thousand is learnt all the same.
+    common = spark.range(20_000).select("id", F.lit("a plain english text").alias("text"), F.lit("en").alias("lang"))
+    rare = spark.range(10).select(F.col("id") - 100, F.lit("jedna věta česky").alias("text"), F.lit("cs").alias("lang"))
+    model = fit_languages(common.union(rare).withColumnRenamed("id", "doc_id"))
+    found = predict_language(make_docs([(1, "věta"), (2, "english")]), model, carry=["doc_id"]).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {1: "cs", 2: "en"}
