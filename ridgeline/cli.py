@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
         model = load_model(spark, args.model)
         write_original_layout(model.score(rows), args.output, key=model.spec.key)
     else:
-        score_job(spark, rows, args.model, args.output)
+        print(score_job(spark, rows, args.model, args.output))  # the folder that other tools read
     return 0
 
 

@@ -174,20 +174,22 @@ def train_from_export_files(spark: SparkSession, path: str, model_path: str) ->
     Lines are read, typed and quarantined as the ingest does.  Rows whose unit text
     the parse rules reject, or that miss a text feature, are set aside and counted
     instead of stopping the job.  Rows keep file order as their order key.  Returns
-    one row: alpha, n_rows, r2, mse, n_ingested and n_set_aside.
+    one row: alpha, n_rows, n_set_aside, r2 and mse.
     """
     lines = read_export_lines(spark, path)
     csv_lines.check_headers(lines)
     rows = csv_lines.typed_rows(csv_lines.classify_lines(lines))
-    flagged = rows.withColumn("_rejected", _unusable_for_training())
-    counts = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if("_rejected").alias("bad")).first()
+    made: list[str] = []  # typed rows are staged, as counting and numbering read them again
+    flagged = stage(rows.withColumn("_rejected", _unusable_for_training()), "typed-rows", made)
+    set_aside = flagged.where("_rejected").count()
     usable = flagged.where(~F.col("_rejected")).drop("_rejected")
-    numbered = with_row_index(usable, ["file_name", "line_no"], name=SPEC.key)
-    result = train_job(spark, numbered.select(SPEC.key, *LISTING_COLUMNS), model_path, SPEC)
+    numbered = with_row_index(usable, ["file_name", "line_no"], name=SPEC.key, made=made)
+    result = train_job(spark, numbered.select(SPEC.key, *LISTING_COLUMNS), model_path, SPEC, keep_staged=False)
+    release(spark, made)
     r = result.report
     return spark.createDataFrame(
-        [(float(r["alpha"]), r["n_rows"], r["r2"], r["mse"], int(counts["n"]), int(counts["bad"]))],
-        "alpha double, n_rows bigint, r2 double, mse double, n_ingested bigint, n_set_aside bigint",
+        [(float(r["alpha"]), r["n_rows"], set_aside, r["r2"], r["mse"])],
+        "alpha double, n_rows bigint, n_set_aside bigint, r2 double, mse double",
     )
 
 
@@ -197,7 +199,7 @@ def score_export_files(spark: SparkSession, path: str, model_path: str, output_p
     Every ingested row keeps its place: rows the model cannot score (unit text that
     does not parse, a text level it has never seen) get no prediction and say why.
     The predictions file has a ``,0`` header and one ``position,prediction`` line per
-    row in file order.  Returns file_name, line_no, position, prediction, problem.
+    row in file order.  Returns file_name, line_no, prediction, reason.
     """
     model = load_model(spark, model_path, SPEC)
     lines = read_export_lines(spark, path)
@@ -207,9 +209,11 @@ def score_export_files(spark: SparkSession, path: str, model_path: str, output_p
     scored = rows.select(
         "file_name",
         "line_no",
-        problem.alias("problem"),
+        problem.alias("reason"),
         F.when(problem.isNull(), model.prediction(rows)).alias("prediction"),
     )
-    indexed = with_row_index(scored, ["file_name", "line_no"], name="position")
-    write_positioned(indexed, output_path)
-    return indexed.select("file_name", "line_no", "position", "prediction", "problem")
+    scored = stage(scored, "scored-lines")
+    made: list[str] = []
+    write_positioned(with_row_index(scored, ["file_name", "line_no"], name="position", made=made), output_path)
+    release(spark, made)
+    return scored.select("file_name", "line_no", "prediction", "reason")

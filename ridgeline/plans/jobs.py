@@ -41,10 +41,10 @@ def train_job(
 
 def score_job(
     spark: SparkSession, rows: DataFrame, model_path: str, output_path: str, spec: ListingSpec | None = None
-) -> None:
-    """Score ``rows`` with the saved model, by its own spec unless one is given."""
+) -> str:
+    """Score ``rows`` with the saved model, by its own spec unless one is given; returns the folder of predictions."""
     model = load_model(spark, model_path, spec)
-    write_predictions_csv(model.score(rows), output_path, key=model.spec.key)
+    return write_predictions_csv(model.score(rows), output_path, key=model.spec.key)
 
 
 _TRAINED: dict[str, TrainResult] = {}

@@ -25,15 +25,17 @@ PREDICTIONS_SCHEMA = "row_id bigint, prediction double"
 ORIGINAL_LAYOUT_SCHEMA = "position bigint, prediction double"
 
 
-def write_predictions_csv(predictions: DataFrame, path: str, key: str = "row_id", in_order: bool = False) -> None:
-    """Publish the predictions under ``path``.
+def write_predictions_csv(predictions: DataFrame, path: str, key: str = "row_id", in_order: bool = False) -> str:
+    """Publish the predictions under ``path``; returns the new folder, which holds nothing else.
 
     ``in_order`` reads ``predictions`` twice, so pass rows that are already written.
     """
     rows = predictions.select(key, "prediction")
     if in_order:
         rows = rows.repartitionByRange(key).sortWithinPartitions(key)
-    rows.write.option("header", True).csv(new_version(path, "predictions"))
+    version = new_version(path, "predictions")
+    rows.write.option("header", True).csv(version)
+    return version
 
 
 def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -119,3 +119,12 @@ def test_training_does_not_depend_on_partitioning_or_order(spark):
     assert a.levels == b.levels and a.medians == b.medians
     assert list(a.weights) == pytest.approx(list(b.weights), rel=1e-9, abs=1e-9)
     assert a.intercept == pytest.approx(b.intercept, rel=1e-12)
+
+
+def test_gaps_in_whole_numbers_are_filled_with_the_exact_median(spark):
+    rows = [(i, "a", 100 * i, 1.0 * i, "80 bhp", 5.0, "Petrol", "Manual", y) for i, y in enumerate([2014, 2015, None, 2010, 2020])]
+    df = spark.createDataFrame(rows, SCHEMA + ", year bigint")
+    spec = ListingSpec(**{**SMALL.__dict__, "numeric": (*SMALL.numeric, "year")})
+    result = train(df, spec)
+    assert result.model.medians["year"] == 2014.5
+    assert {r["row_id"]: r["year"] for r in result.clean.collect()}[2] == 2014.5
