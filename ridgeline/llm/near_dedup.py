@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.llm.blocks import mix, text_blocks, text_bytes
-from ridgeline.llm.components import components
+from ridgeline.llm.components import components, joined_components
 from ridgeline.llm.documents import keep_documents, text_digest
 from ridgeline.llm.words import shingle_counts
 from ridgeline.sources.stage import release, stage
@@ -41,6 +41,7 @@ from ridgeline.sources.stage import release, stage
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, BAND_ROWS = 26, 5
+_ROWS_PER_TASK = 10_000  # texts; tables of ids need no more tasks, whatever the number of shuffle partitions
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
@@ -131,14 +132,14 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(texts, "node").join(others, "other").mapInArrow(_verify, "node bigint, other bigint")
 
 
-def _first_member_pairs(members: DataFrame, made: list[str]) -> DataFrame:
-    firsts = members.groupBy("bucket").agg(F.min("node").alias("other"))
+def _first_member_pairs(members: DataFrame, tasks: int, made: list[str]) -> DataFrame:
+    firsts = members.groupBy("bucket").agg(F.min("node").alias("other")).coalesce(tasks)
     return members.join(stage(firsts, "first-members", made), "bucket").filter("node <> other").select(
         "node", "other"
     ).distinct()
 
 
-def _mixed_buckets(members: DataFrame, groups: DataFrame, turn: int, made: list[str]) -> DataFrame:
+def _mixed_buckets(members: DataFrame, groups: DataFrame, turn: int, tasks: int, made: list[str]) -> DataFrame:
     """Members of buckets with several groups, their group, the largest group and one member of it."""
     labelled = members.join(groups, "node", "left").select(
         "bucket", "node", F.coalesce("component", "node").alias("component")
@@ -152,7 +153,7 @@ def _mixed_buckets(members: DataFrame, groups: DataFrame, turn: int, made: list[
         F.max(F.struct("n", "component", "centre")).alias("most"), F.count(F.lit(1)).alias("n_groups")
     )
     largest = largest.filter("n_groups > 1").select("bucket", F.col("most.component").alias("largest"), "most.centre")
-    return stage(labelled.join(stage(largest, "mixed-buckets", made), "bucket"), "mixed-members", made)
+    return stage(labelled.join(stage(largest.coalesce(tasks), "mixed-buckets", made), "bucket").coalesce(tasks), "mixed-members", made)
 
 
 def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,31 +212,30 @@ def near_copies(docs: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row"), "doc_id", text_digest().alias("digest"), "bands", "text"
     )
     signed = stage(signed, "signatures", made)
+    tasks = signed.count() // _ROWS_PER_TASK + 1
     equal = signed.groupBy("digest").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
-    equal = stage(equal.filter("n > 1").select("digest", "first"), "equal-texts", made)
+    equal = stage(equal.filter("n > 1").select("digest", "first").coalesce(tasks), "equal-texts", made)
     rows = signed.select("row", "doc_id", "digest").join(equal, "digest", "left")
     rows = rows.select("row", "doc_id", "digest", F.coalesce("first", "row").alias("node"))
-    rows = stage(rows, "text-numbers", made)
+    rows = stage(rows.coalesce(tasks), "text-numbers", made)
 
     copies = rows.filter("row <> node").select("row")
     buckets = signed.select("row", "bands").join(copies, "row", "left_anti")
     members = stage(buckets.select(F.col("row").alias("node"), F.explode("bands").alias("bucket")), "bands", made)
-    shared = stage(members.groupBy("bucket").count().filter("count > 1").select("bucket"), "shared-buckets", made)
-    members = stage(members.join(shared, "bucket"), "shared-bands", made)
+    shared = stage(members.groupBy("bucket").count().filter("count > 1").select("bucket").coalesce(tasks), "shared-buckets", made)
+    members = stage(members.join(shared, "bucket").coalesce(tasks), "shared-bands", made)
     texts = signed.select(F.col("row").alias("node"), "text").join(members.select("node").distinct(), "node")
     texts = stage(texts, "candidate-texts", made)
 
-    links = stage(_verified(_first_member_pairs(members, made), texts), "links", made)
+    links = stage(_verified(_first_member_pairs(members, tasks, made), texts), "links", made)
     groups = components(links, made)
     for turn in range(2):
-        mixed = _mixed_buckets(members, groups, turn, made)
+        mixed = _mixed_buckets(members, groups, turn, tasks, made)
         pairs = mixed.filter("component <> largest").select("node", F.col("centre").alias("other")).distinct()
-        links = links.union(stage(_verified(pairs, texts), "more-links", made))
-        groups = components(links, made)
-    mixed = _mixed_buckets(members, groups, 2, made)
+        groups = joined_components(groups, stage(_verified(pairs, texts), "more-links", made), made)
+    mixed = _mixed_buckets(members, groups, 2, tasks, made)
     pairs = _pairs_with_rare_shingles(mixed, texts, made)
-    links = links.union(stage(_verified(pairs, texts), "last-links", made))
-    groups = components(links, made)
+    groups = joined_components(groups, stage(_verified(pairs, texts), "last-links", made), made)
 
     grouped = rows.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     grouped = stage(grouped.select("row", "doc_id", "digest", "group"), "grouped-documents")
