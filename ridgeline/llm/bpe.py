@@ -140,7 +140,7 @@ def merge_words(
     return symbols[np.argsort(words, kind="stable")], np.bincount(words, minlength=len(sizes))
 
 
-class _Words(dict):
+class WordNumbers(dict):
     """Number of each word; unseen words get the next one and are noted in ``new``."""
 
     def __init__(self) -> None:
@@ -165,7 +165,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.words = _Words()
+        self.words = WordNumbers()
         self.ids = np.zeros(0, np.int32)
         self.sizes = np.zeros(0, np.int64)
         for token, k in self.vocabulary.special.items():

@@ -13,7 +13,7 @@ together again they are the whole text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm.blocks import text_blocks
-from ridgeline.llm.bpe import Encoder, Vocabulary, configured_vocabulary
+from ridgeline.llm.bpe import Encoder, Vocabulary, WordNumbers, configured_vocabulary
 from ridgeline.operators.row_index import with_row_index
 from ridgeline.sources.stage import stage
 
@@ -82,45 +82,52 @@ def plan_buckets(histogram: dict[int, int], n_buckets: int, batch_tokens: int) -
 class _Cutter:
     """Cuts texts into sequences of at most ``max_length`` tokens.
 
-    Tokens never reach across white space, so the tokens of a sequence are those of its parts:
-    runs of other characters, each with the space behind it.  Parts met before are
-    remembered up to a bound.
+    Tokens never reach across white space, so the tokens of a sequence are those of its parts,
+    which are what lies between two spaces.  Parts met before are remembered up to a bound.
     """
 
     def __init__(self, vocabulary: Vocabulary, max_length: int):
         self.encoder = Encoder(vocabulary)
         self.max_length = max_length
         self.longest = max_length * max(map(len, vocabulary.tokens))  # characters; more are too many tokens
-        self.split = regex.compile(r"\S+\s*|\s+").findall
-        self.known: dict[str, int] = {}
-        self.n_chars = 0
+        self.split_words = regex.compile(r"\S+\s*|\s+").findall
+        self._forget()
 
-    def count(self, parts: list[str]) -> np.ndarray:
+    def _forget(self) -> None:
+        self.known, self.n_chars = WordNumbers(), 0
+        self.sizes = np.zeros(0, np.int64)
+
+    def count(self, parts: Iterable[str], n_parts: int) -> np.ndarray:
         """Tokens of each part; one that is certainly too long counts as just too long."""
         if self.n_chars > _MEMO_CHARS:
-            self.known, self.n_chars = {}, 0
-        new = list(set(parts) - self.known.keys())
-        if new:
-            short = [part for part in new if len(part) <= self.longest]
-            self.known.update(dict.fromkeys(new, self.max_length + 1))
-            self.known.update(zip(short, self.encoder.encode(pa.array(short, pa.string())).value_lengths().to_pylist(), strict=True))
+            self._forget()
+        at = np.fromiter(map(self.known.__getitem__, parts), np.int64, n_parts)
+        if new := self.known.new:
+            certain = np.array([len(part) > self.longest for part in new])
+            short = pa.array([part for part in new if len(part) <= self.longest], pa.string())
+            sizes = np.full(len(new), self.max_length + 1)
+            sizes[~certain] = self.encoder.encode(short).value_lengths().to_numpy()
+            self.sizes = np.append(self.sizes, sizes)
             self.n_chars += sum(map(len, new))
-        return np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
+            self.known.new = []
+        return self.sizes[at]
 
-    def _halved(self, part: str, size: int) -> Iterator[tuple[str, int]]:
-        """The part in pieces that are short enough; a single character stays whole."""
-        if size <= self.max_length or len(part) == 1:
-            yield part, size
+    def _halved(self, word: str, size: int) -> Iterator[tuple[str, int]]:
+        """The word in pieces that are short enough; a single character stays whole."""
+        if size <= self.max_length or len(word) == 1:
+            yield word, size
             return
-        halves = [part[: len(part) // 2], part[len(part) // 2 :]]
-        for half, n in zip(halves, self.count(halves).tolist(), strict=True):
+        halves = [word[: len(word) // 2], word[len(word) // 2 :]]
+        for half, n in zip(halves, self.count(halves, 2).tolist(), strict=True):
             yield from self._halved(half, n)
 
-    def _cut(self, parts: list[str], sizes: list[int]) -> Iterator[tuple[str, int]]:
+    def _cut_part(self, part: str) -> Iterator[tuple[str, int]]:
+        """Sequences of a part that is too long: cut at other white space, or inside a word if need be."""
+        words = self.split_words(part)
         held, total = [], 0
-        for part, size in zip(parts, sizes, strict=True):
-            for k, (piece, n) in enumerate(self._halved(part, size)):
-                # Tokens of two pieces of one part don't add up, so these never share a sequence.
+        for word, size in zip(words, self.count(words, len(words)).tolist(), strict=True):
+            for k, (piece, n) in enumerate(self._halved(word, size)):
+                # Tokens of two pieces of one word don't add up, so these never share a sequence.
                 if held and (k > 0 or total + n > self.max_length):
                     yield "".join(held), total
                     held, total = [], 0
@@ -128,17 +135,30 @@ class _Cutter:
                 total += n
         yield "".join(held), total
 
+    def _cut(self, parts: list[str], before: np.ndarray) -> Iterator[tuple[str, int]]:
+        """Sequences of as many parts as fit; ``before`` has the tokens up to each part and up to the end."""
+        at = 0
+        while at < len(parts):
+            end = int(np.searchsorted(before, before[at] + self.max_length, side="right")) - 1
+            space = " " if max(end, at + 1) < len(parts) else ""
+            if end > at:
+                yield " ".join(parts[at:end]) + space, int(before[end] - before[at])
+                at = end
+            else:
+                yield from self._cut_part(parts[at] + space)
+                at += 1
+
     def sequences(self, texts: list[str]) -> Iterator[list[tuple[str, int]]]:
         """Sequences of every text with their numbers of tokens."""
-        split = [self.split(text) for text in texts]
-        sizes = self.count(list(chain.from_iterable(split)))
+        split = [text.split(" ") for text in texts]
         ends = np.cumsum([0, *map(len, split)])
-        totals = np.diff(np.append(0, np.cumsum(sizes))[ends]).tolist()
+        before = np.append(0, np.cumsum(self.count(chain.from_iterable(split), int(ends[-1]))))
+        totals = np.diff(before[ends]).tolist()
         for k, (text, total) in enumerate(zip(texts, totals, strict=True)):
             if total <= self.max_length:
                 yield [(text, total)]
             else:
-                yield list(self._cut(split[k], sizes[ends[k] : ends[k + 1]].tolist()))
+                yield list(self._cut(split[k], before[ends[k] : ends[k + 1] + 1]))
 
 
 def _pieces(texts: DataFrame, vocabulary, max_length: int) -> DataFrame:
