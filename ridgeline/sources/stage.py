@@ -45,7 +45,7 @@ def stage(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)  # staged texts take much less disk than with the default
     if made is not None:
         made.append(path)
     return spark.read.parquet(path)
