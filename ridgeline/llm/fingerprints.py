@@ -123,7 +123,12 @@ def _added_up(entries: Column) -> Column:
 
         return _let(starts, sums)
 
-    filled = _let(F.sort_array(entries), cells)
+    def by_cell(entries: Column) -> Column:
+        # Numbers sort several times faster than structs: the cell above, the entry's place below.
+        keys = F.transform(entries, lambda e, at: F.shiftleft(e["cell"], 32).bitwiseOR(at.cast("bigint")))
+        return F.transform(F.sort_array(keys), lambda key: F.get(entries, key.bitwiseAND(F.lit(2**32 - 1)).cast("int")))
+
+    filled = _let(_let(entries, by_cell), cells)
     return F.filter(filled, lambda c: (c["n"] != 0) | (c["digest"] != 0) | (c["check"] != 0))
 
 
