@@ -88,6 +88,7 @@ class _Cutter:
 
     def __init__(self, vocabulary: Vocabulary, max_length: int):
         self.encoder = Encoder(vocabulary)
+        self.null_id = vocabulary.last_symbols[0]  # of a null character by itself
         self.max_length = max_length
         self.longest = max_length * max(map(len, vocabulary.tokens))  # characters; more are too many tokens
         self.split_words = regex.compile(r"\S+\s*|\s+").findall
@@ -97,6 +98,14 @@ class _Cutter:
         self.known, self.n_chars = WordNumbers(), 0
         self.sizes = np.zeros(0, np.int64)
 
+    def _encoded_sizes(self, parts: list[str]) -> np.ndarray:
+        """Tokens of each part, from encoding all as one text with null characters between them."""
+        text = "".join([f"{part} \0 " for part in parts])
+        if text.count("\0") > len(parts):
+            return self.encoder.encode(pa.array(parts, pa.string())).value_lengths().to_numpy()
+        ids = self.encoder.encode(pa.array([text], pa.string())).values.to_numpy()
+        return np.diff(np.flatnonzero(ids == self.null_id), prepend=-1) - 1
+
     def count(self, parts: Iterable[str], n_parts: int) -> np.ndarray:
         """Tokens of each part; one that is certainly too long counts as just too long."""
         if self.n_chars > _MEMO_CHARS:
@@ -104,9 +113,8 @@ class _Cutter:
         at = np.fromiter(map(self.known.__getitem__, parts), np.int64, n_parts)
         if new := self.known.new:
             certain = np.array([len(part) > self.longest for part in new])
-            short = pa.array([part for part in new if len(part) <= self.longest], pa.string())
             sizes = np.full(len(new), self.max_length + 1)
-            sizes[~certain] = self.encoder.encode(short).value_lengths().to_numpy()
+            sizes[~certain] = self._encoded_sizes([part for part in new if len(part) <= self.longest])
             self.sizes = np.append(self.sizes, sizes)
             self.n_chars += sum(map(len, new))
             self.known.new = []
