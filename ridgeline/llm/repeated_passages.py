@@ -4,14 +4,15 @@ A byte goes if it is part of any string of ``window`` bytes that also starts som
 Sorting every suffix of a corpus would move many times its size between machines, so
 only suffixes at chosen anchors take part, and their order is refined bucket by bucket:
 
-1. **Anchors.**  In every window, the q-gram with the smallest hash is an anchor.  Equal windows
-   have equal anchors at the same place, so a repeated window always meets its twin in
-   the bucket of their common q-gram.  About one position in sixty is an anchor.
-2. **Refinement.**  Around an anchor lie all windows that hold it.  The id of a longer string is
-   made of the ids at later offsets, so buckets split by comparing ids, never texts.  If the
-   string that spans a range of windows is in a bucket with others, all of these
+1. **Anchors.**  Each window belongs to the q-gram in it with the smallest hash, its anchor.  Equal
+   windows have equal anchors at the same place, so a repeated window always meets its twin in
+   the bucket of their common q-gram.  About one position in sixty is an anchor, and the
+   windows that belong to it are a run.
+2. **Refinement.**  If the string that spans a run of windows is in a bucket with others, all of these
    windows are repeated.  If what the windows have in common is alone in its bucket, none is.
-   Otherwise the range is cut into smaller ones, down to single windows.
+   Otherwise the run is cut into shorter ones, down to single windows.  The id of a longer string is
+   made of the ids at later offsets, so buckets split by comparing ids, never texts.  Of equal
+   strings only one goes on, as a twin for the windows of others.
 
 Buckets are only ever counted, with map-side combining, and joined back with skew handling; so
 a passage that a third of all documents share is no hot spot.  Equal texts have equal
@@ -30,93 +31,94 @@ from pyspark.sql import functions as F
 from ridgeline.llm.blocks import SubstringHashes, mix, text_blocks
 from ridgeline.sources.stage import release, stage
 
-_ANCHOR = "text_id bigint, place bigint, gram bigint, around bigint, before bigint, after bigint"
-_RANGES = 8  # that a range of windows is cut into
+_RUN = "text_id bigint, place bigint, range int, weight int, start int, end int, common bigint, whole bigint"
+_RANGES = 8  # that a run of windows is cut into
+_POSITION = np.uint64(2**31 - 1)  # bits of a position in a text
 
 
 def _span(window: int) -> int:
-    """How many windows hold one anchor: a power of two; the q-gram has the other bytes."""
+    """How many windows hold one q-gram: a power of two; the q-gram has the other bytes."""
     return 1 << max(0, int(np.log2(window * 0.66)))
 
 
-def _running(values: np.ndarray, span: int, best: np.ufunc, neutral: int) -> np.ndarray:
-    """``best`` of the ``span`` values from each position on."""
+def _lowest(values: np.ndarray, span: int) -> np.ndarray:
+    """The smallest of the ``span`` values from each position on."""
     n = len(values)
-    padded = np.full((n // span + 2) * span, neutral, np.uint64)
+    padded = np.full((n // span + 2) * span, 2**64 - 1, np.uint64)
     padded[:n] = values
     rows = padded.reshape(-1, span)
-    ahead = best.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
-    behind = best.accumulate(rows, axis=1).ravel()
-    return best(ahead[:n], behind[span - 1 : span - 1 + n])
+    ahead = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
+    behind = np.minimum.accumulate(rows, axis=1).ravel()
+    return np.minimum(ahead[:n], behind[span - 1 : span - 1 + n])
 
 
-def anchors(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, SubstringHashes]:
-    """Positions of all anchors in a block of texts, their q-gram hashes, and the block's hashes."""
+def anchors(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, SubstringHashes]:
+    """Anchors in a block of texts: positions, first and last window of each, q-gram hashes; and the block's hashes."""
     span = _span(window)
     hashes = SubstringHashes(data)
-    grams = hashes.windows(window - span + 1)
     if len(data) < window:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), hashes
-    lowest = _running(grams, span, np.minimum, 2**64 - 1)[: len(data) - window + 1]
-    ends = np.repeat(bounds[1:], np.diff(bounds))[: len(lowest)]
-    lowest = np.where(np.arange(len(lowest)) + window <= ends, lowest, np.uint64(0))
-    # The largest minimum among the windows that hold a q-gram is its own hash if it is an anchor.
-    shifted = np.concatenate([np.zeros(span - 1, np.uint64), lowest, np.zeros(len(grams) - len(lowest), np.uint64)])
-    chosen = _running(shifted, span, np.maximum, 0)[: len(grams)]
-    at = np.flatnonzero((chosen == grams) & (grams > 0))
-    return at, grams[at], hashes
+        none = np.zeros(0, np.int64)
+        return none, none, none, none.astype(np.uint64), hashes
+    grams = hashes.windows(window - span + 1)
+    # Positions in the low bits: of equal q-grams in a window the first is the anchor.
+    ranked = (grams & ~_POSITION) | np.arange(len(grams), dtype=np.uint64)
+    anchor = (_lowest(ranked, span)[: len(data) - window + 1] & _POSITION).astype(np.int64)
+    ends = np.repeat(bounds[1:], np.diff(bounds))[: len(anchor)]
+    anchor[np.arange(len(anchor)) + window > ends] = -1
+    changes = np.flatnonzero(np.diff(anchor, prepend=-1, append=-1))
+    first, after = changes[:-1], changes[1:]
+    at = anchor[first]
+    first, after, at = first[at >= 0], after[at >= 0], at[at >= 0]
+    return at, first, after - 1, grams[at], hashes
 
 
 def _emit_grams(window: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, bounds in text_blocks(batches):
-            _, grams, _ = anchors(data, bounds, window)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64))], ["gram"])
+            grams = anchors(data, bounds, window)[3]
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64))], ["common"])
 
     return emit
 
 
-def _emit_anchors(window: int):
-    """Text, place (position and size of the text in one number), q-gram and widest string around each anchor."""
-    span = _span(window)
+def _emit_runs(window: int):
+    """The run of windows of each anchor; its place is the anchor's position and the size of the text in one number."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data, bounds in text_blocks(batches):
-            at, grams, hashes = anchors(data, bounds, window)
+            at, first, last, grams, hashes = anchors(data, bounds, window)
             text = np.searchsorted(bounds, at, side="right") - 1
-            left = np.minimum(at - bounds[text], span - 1)
-            right = np.minimum(bounds[text + 1] - at, window)
-            around = mix(hashes.hashes(at - left, at + right) + left.astype(np.uint64))
-            place = (at - bounds[text]) << 32 | (bounds[text + 1] - bounds[text])
-            # A window with the anchor reaches half a span beyond the q-gram on one side at least.
-            gram_end, half = at + window - span + 1, span // 2
-            before = hashes.hashes(np.maximum(at - half, bounds[text]), gram_end)
-            after = hashes.hashes(at, np.minimum(gram_end + half, bounds[text + 1]))
-            ids = [pa.array(a.view(np.int64)) for a in (grams, around, mix(before), mix(~after))]
-            yield pa.RecordBatch.from_arrays(
-                [block.column("text_id").take(pa.array(text)), pa.array(place), *ids],
-                ["text_id", "place", "gram", "around", "before", "after"],
+            origin = bounds[text]
+            whole = mix(hashes.hashes(first, last + window) + (at - first).astype(np.uint64))
+            yield _runs(
+                block.column("text_id").take(pa.array(text)), (at - origin) << 32 | (bounds[text + 1] - origin),
+                np.zeros(len(at)), np.ones(len(at)), first - origin, last - origin + window, grams, whole,
             )
 
     return emit
 
 
+def _runs(text_id: pa.Array, place: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    small = [pa.array(c.astype(np.int32)) for c in columns[:4]]
+    ids = [pa.array(c.view(np.int64)) for c in columns[4:]]
+    names = [column.split()[0] for column in _RUN.split(", ")]
+    return pa.RecordBatch.from_arrays([text_id, pa.array(place), *small, *ids], names)
+
+
 def _cut_contexts(window: int):
-    """The bytes around each anchor in ``places``, as far as windows with it reach."""
-    span = _span(window)
+    """The bytes of the run of windows at each of ``places``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data, bounds in text_blocks(batches):
             places = block.column("places")
             text = np.repeat(np.arange(block.num_rows), np.diff(places.offsets.to_numpy()))
-            place = places.flatten().to_numpy()
-            at = bounds[text] + (place >> 32)
-            low, high = np.maximum(at - span + 1, bounds[text]), np.minimum(at + window, bounds[text + 1])
+            place, start, end, weight = places.flatten().flatten()
+            low, high = bounds[text] + start.to_numpy(), bounds[text] + end.to_numpy()
             raw = data.tobytes()
             contexts = [raw[a:b] for a, b in zip(low.tolist(), high.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [block.column("text_id").take(pa.array(text)), pa.array(place), pa.array(contexts, pa.binary())],
-                ["text_id", "place", "context"],
+                [block.column("text_id").take(pa.array(text)), place, start, weight, pa.array(contexts, pa.binary())],
+                ["text_id", "place", "first", "weight", "context"],
             )
 
     return cut
@@ -132,103 +134,78 @@ def _refine(window: int, wide: int, width: int):
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data, bounds in text_blocks(batches, "context"):
             ranges = block.column("ranges")
-            n_ranges = np.diff(ranges.offsets.to_numpy())
+            open_range, weight = (c.to_numpy().astype(np.int64) for c in ranges.flatten().flatten())
             parts = wide // width
-            row = np.repeat(np.repeat(np.arange(block.num_rows), n_ranges), parts)
-            offset = np.repeat(ranges.flatten().to_numpy().astype(np.int64), parts)
-            offset = offset + np.tile(np.arange(parts) * width, len(offset) // parts)
-            place = block.column("place").to_numpy()[row]
-            # Where the window of offset 0 would start; before the context if the text starts later.
-            origin = bounds[row] - np.maximum(span - 1 - (place >> 32), 0)
+            row = np.repeat(np.repeat(np.arange(block.num_rows), np.diff(ranges.offsets.to_numpy())), parts)
+            offset = np.repeat(open_range, parts) + np.tile(np.arange(parts) * width, len(open_range))
+            weight = np.repeat(weight, parts)
+            place, start = block.column("place").to_numpy()[row], block.column("first").to_numpy()[row]
+            # Where the window of offset 0 would start, in the block; mostly before the context.
+            origin = bounds[row] + (place >> 32) - (span - 1) - start
             first = np.maximum(origin + offset, bounds[row])
             last = np.minimum(origin + offset + width - 1, bounds[row + 1] - window)
             some = first <= last
-            row, offset, origin, first, last = (a[some] for a in (row, offset, origin, first, last))
+            row, offset, weight, place, start, origin, first, last = (
+                a[some] for a in (row, offset, weight, place, start, origin, first, last)
+            )
             hashes = SubstringHashes(data)
-            name = offset.astype(np.uint64)
-            whole = mix(hashes.hashes(first, last + window) ^ mix(name + (first - origin).astype(np.uint64) * np.uint64(4096)))
-            common = mix(hashes.hashes(origin + offset + width - 1, origin + offset + window) ^ mix(~name))
-            start = (place[some] >> 32) - (span - 1) + (first - origin)
-            yield pa.RecordBatch.from_arrays(
-                [block.column("text_id").take(pa.array(row)), pa.array(place[some]), pa.array(offset.astype(np.int32)),
-                 pa.array(start.astype(np.int32)), pa.array((start + last - first + window).astype(np.int32)),
-                 pa.array(whole.view(np.int64)), pa.array(common.view(np.int64))],
-                ["text_id", "place", "range", "start", "end", "whole", "common"],
+            whole = mix(hashes.hashes(first, last + window) ^ mix((first - origin).astype(np.uint64)))
+            common = hashes.hashes(origin + offset + width - 1, origin + offset + window)
+            common = mix(common ^ mix(~offset.astype(np.uint64)))
+            start = start + first - bounds[row]
+            yield _runs(
+                block.column("text_id").take(pa.array(row)), place, offset, weight,
+                start, start + last - first + window, common, whole,
             )
 
     return refine
 
 
-def _repeated(rows: DataFrame, column: str, made: list[str]) -> DataFrame:
-    """The values of ``column`` that more than one row has."""
-    return stage(rows.groupBy(column).count().filter("count > 1").select(column), f"repeated-{column}", made)
-
-
 def _repeated_spans(texts: DataFrame, window: int, made: list[str]) -> DataFrame:
     """Byte ranges (``text_id``, ``size``, ``start``, ``end``) of distinct texts that repeated windows cover.
 
-    Staged tables are removed as soon as the next one is written, since each is larger than its result.
+    Strings are told apart by two ids, ``common`` and ``whole``.  A string known to be repeated has
+    weight 2.  Staged tables are removed as soon as the next ones are written.
     """
-    spark, span = texts.sparkSession, _span(window)
-    at, size = F.shiftright("place", 32).cast("int"), F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+    spark, width = texts.sparkSession, _span(window)
+    size = F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("size")
     step: list[str] = []
-    grams = _repeated(texts.select("text").mapInArrow(_emit_grams(window), "gram bigint"), "gram", step)
-    found = texts.mapInArrow(_emit_anchors(window), _ANCHOR)
-    found = stage(found.join(grams, "gram"), "anchors", step)
-    decided = found.join(_repeated(found, "around", step).withColumn("all", F.lit(True)), "around", "left")
-    anchored: list[str] = []
-    decided = stage(decided, "decided-anchors", anchored)
-    release(spark, step)
-    spans = decided.filter("all").select(
-        "text_id", size.alias("size"),
-        F.greatest(at - (span - 1), F.lit(0)).alias("start"), F.least(at + window, size).alias("end"),
-    ).distinct()
-    spans = stage(spans, "anchor-spans", made)
-
-    # The twin of an open anchor's window may lie around a decided anchor; one for each widest string will do.
-    longer = [_repeated(decided.withColumnRenamed(side, "half"), "half", anchored) for side in ("before", "after")]
-    undecided = decided.filter("all is null")
-    undecided = undecided.join(longer[0], undecided["before"] == longer[0]["half"], "left_semi").union(
-        undecided.join(longer[1], undecided["after"] == longer[1]["half"], "left_semi")
-    )
-    undecided = stage(undecided.select("text_id", "place", "gram").distinct(), "open-anchors", anchored)
-    open_grams = stage(undecided.select("gram").distinct(), "open-grams", anchored)
-    twins = decided.filter("all").join(open_grams, "gram", "left_semi").groupBy("around").agg(
-        F.min(F.struct("text_id", "place")).alias("twin")
-    )
-    needed = undecided.select("text_id", "place").union(twins.select("twin.text_id", "twin.place"))
-    places = needed.groupBy("text_id").agg(F.collect_list("place").alias("places"))
-    contexts = texts.join(stage(places, "open-places", anchored), "text_id").mapInArrow(
-        _cut_contexts(window), "text_id bigint, place bigint, context binary"
-    )
-    # Equal texts give the same contexts.
-    contexts = stage(contexts.dropDuplicates(["text_id", "place"]), "contexts", made)
-    release(spark, anchored)
-
-    ranges, width = contexts.withColumn("ranges", F.array(F.lit(0))), span
-    wider: list[str] = []
-    while width > 1:
+    grams = texts.select("text").mapInArrow(_emit_grams(window), "common bigint")
+    grams = stage(grams.groupBy("common").count().filter("count > 1").select("common"), "repeated-grams", step)
+    runs = stage(texts.mapInArrow(_emit_runs(window), _RUN).join(grams, "common", "left_semi"), "runs", step)
+    contexts, spans = None, None
+    while True:
+        # All values of a group's ``first`` come from one row.
+        one = [F.first(c).alias(c) for c in ("text_id", "place", "range", "start", "end")]
+        strings = runs.groupBy("common", "whole").agg(F.sum("weight").alias("n"), *(one if width > 1 else []))
+        if width == 1:
+            strings = strings.filter("n > 1")
+        strings = stage(strings, "strings", step)
+        repeated = strings.filter("n > 1").select("common", "whole")
+        covered = runs.filter("weight = 1").join(repeated, ["common", "whole"], "left_semi")
+        covered = stage(covered.select("text_id", size, "start", "end").distinct(), "repeated-runs", made)
+        spans = covered if spans is None else spans.union(covered)
+        if width == 1:
+            release(spark, step)
+            return spans
+        still_open = strings.groupBy("common").agg(F.count(F.lit(1)).alias("strings"), F.min("n").alias("least"))
+        still_open = still_open.filter("strings > 1 and least = 1").select("common")
+        chosen = strings.join(still_open, "common", "left_semi").withColumn("weight", F.least("n", F.lit(2)).cast("int"))
+        if contexts is None:
+            places = chosen.groupBy("text_id").agg(F.collect_list(F.struct("place", "start", "end", "weight")).alias("places"))
+            contexts = texts.join(places, "text_id").mapInArrow(
+                _cut_contexts(window), "text_id bigint, place bigint, first int, weight int, context binary"
+            )
+            # Equal texts give the same contexts.
+            contexts = stage(contexts.dropDuplicates(["text_id", "place"]), "contexts", made)
+            ranges = contexts.withColumn("ranges", F.array(F.struct(F.lit(0).alias("range"), "weight")))
+        else:
+            chosen = chosen.groupBy("text_id", "place").agg(F.collect_list(F.struct("range", "weight")).alias("ranges"))
+            ranges = contexts.join(chosen, ["text_id", "place"])
         wide, width = width, max(1, width // _RANGES)
-        parts = ranges.mapInArrow(
-            _refine(window, wide, width),
-            "text_id bigint, place bigint, range int, start int, end int, whole bigint, common bigint",
-        )
-        parts = stage(parts, "ranges", step)
-        release(spark, wider)
-        parts = parts.join(_repeated(parts, "whole", step).withColumn("all", F.lit(True)), "whole", "left" if width > 1 else "inner")
-        if width > 1:
-            parts = stage(parts.drop("whole"), "decided-ranges", wider)
-        covered = parts.filter("all").select("text_id", size.alias("size"), "start", "end").distinct()
-        spans = spans.union(stage(covered, "range-spans", made))
-        release(spark, step)
-        if width > 1:
-            # A bucket stays open while one of its ranges is undecided; the others may hold the twins of its windows.
-            still_open = parts.groupBy("common").agg(F.count(F.lit(1)).alias("n"), F.count("all").alias("n_all"))
-            still_open = still_open.filter("n > 1 and n_all < n").select("common")
-            open_ranges = parts.join(stage(still_open, "open-buckets", wider), "common")
-            open_ranges = open_ranges.groupBy("text_id", "place").agg(F.collect_list("range").alias("ranges"))
-            ranges = contexts.join(open_ranges, ["text_id", "place"])
-    return spans
+        done, step = step, []
+        runs = stage(ranges.mapInArrow(_refine(window, wide, width), _RUN), "runs", step)
+        release(spark, done)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
