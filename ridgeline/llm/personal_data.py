@@ -164,16 +164,16 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
     return F.when(there, found).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` plus ``personal_data``: spans by start, then in the order of ``KINDS``.
+def find_personal_data(docs: DataFrame, into: str = "personal_data") -> DataFrame:
+    """``docs`` plus the column ``into``: spans by start, then in the order of ``KINDS``.
 
     Positions count code points, the end is exclusive.  Spans of one kind never overlap,
     those of different kinds may.  A null text has none.  A column of ``docs`` that is
-    already called ``personal_data`` is replaced.
+    already called so is replaced.
     """
     text = F.replace(F.coalesce("text", F.lit("")), F.lit(_MARK), F.lit(_STAND_IN))
     found = F.concat(*[_spans(text, rank, kind) for rank, kind in enumerate(KINDS)])
-    return docs.withColumn("personal_data", F.array_sort(found))
+    return docs.withColumn(into, F.array_sort(found))
 
 
 def spans_text(spans: Column) -> Column:

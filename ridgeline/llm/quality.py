@@ -240,24 +240,26 @@ def fit_quality(
     return model
 
 
-def score_quality(docs: DataFrame, model: AttentionModel | None, carry: list[str] | None = None) -> DataFrame:
-    """``docs``, or its columns named in ``carry``, plus ``quality_score`` from 0 to 1.
+def score_quality(
+    docs: DataFrame, model: AttentionModel | None, carry: list[str] | None = None, into: str = "quality_score"
+) -> DataFrame:
+    """``docs``, or its columns named in ``carry``, plus the column ``into``: a score from 0 to 1.
 
     The higher the score, the likelier is label 1.  A null text scores as an empty one.
     Without a model every text scores 1: nothing is known against it.  A column of
-    ``docs`` that is already called ``quality_score`` is replaced.
+    ``docs`` that is already called so is replaced.
     """
-    carry = [c for c in (carry or docs.columns) if c != "quality_score"]
+    carry = [c for c in (carry or docs.columns) if c != into]
     if model is None:
-        return docs.select(*carry, F.lit(1.0).alias("quality_score"))
+        return docs.select(*carry, F.lit(1.0).alias(into))
     flat = model.flat()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = AttentionModel.from_flat(flat)
         for block, data, bounds in text_blocks(batches):
             scores = fitted.scores(*passage_features(data, bounds))
-            yield pa.RecordBatch.from_arrays([*map(block.column, carry), pa.array(scores)], [*carry, "quality_score"])
+            yield pa.RecordBatch.from_arrays([*map(block.column, carry), pa.array(scores)], [*carry, into])
 
     read = docs.select(*dict.fromkeys([*carry, "text"]))
     fields = [docs.schema[c] for c in carry]
-    return read.mapInArrow(score, StructType([*fields, StructField("quality_score", DoubleType())]))
+    return read.mapInArrow(score, StructType([*fields, StructField(into, DoubleType())]))
