@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.llm.documents import unused_name
 from ridgeline.llm.exact_dedup import drop_exact_copies
 from ridgeline.llm.near_dedup import drop_near_copies
 from ridgeline.llm.packing import pack
@@ -21,32 +22,50 @@ from ridgeline.sources.tables import table_path
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, learnt from the table ``labels``, rejects."""
+    """Drop documents that the quality classifier, learnt from the table ``labels``, rejects.
+
+    Null and empty texts are scored too; equal texts, and so repeated rows, share their fate.  Without labels of
+    both kinds every document stays.
+    """
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
     model = fit_quality(docs, labels.select("doc_id", F.col("quality").alias("label")))
-    return score_quality(docs, model).filter("quality_score >= 0.5").select(docs.columns)
+    score = unused_name(docs, "quality_score")
+    return score_quality(docs, model, into=score).filter(F.col(score) >= 0.5).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each text: the one with the largest id, and one row of it if it is repeated.
+
+    Null and empty texts are equal.
+    """
     return drop_exact_copies(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, and one row of it if it is repeated.
+
+    Null and empty texts are copies of each other.
+    """
     return drop_near_copies(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data by its kind in brackets and count the characters again."""
-    redacted = find_personal_data(docs).withColumn("text", redact(F.col("text"), F.col("personal_data")))
+    """Replace personal data by its kind in brackets and count the characters again.
+
+    Every row stays, repeated ones too; null and empty texts stay as they are.
+    """
+    spans = unused_name(docs, "personal_data")
+    redacted = find_personal_data(docs, into=spans).withColumn("text", redact(F.col("text"), F.col(spans)))
     if "n_chars" in docs.columns:
         redacted = redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return redacted.select(docs.columns)
+    return redacted.drop(spans)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Arrange the texts in training batches of similar length."""
+    """Arrange the texts in training batches of similar length.
+
+    Every row is packed, repeated ones too; null and empty texts have no tokens.
+    """
     return pack(docs)
 
 
