@@ -1,11 +1,11 @@
 """Keep the first row of each group of copies.
 
 "First" is decided by an explicit order key, never by the physical order Spark
-happens to read.  The groups are formed with a hash aggregate rather than a window:
-the aggregate combines copies map-side before the shuffle, so a group that holds a
-third of all rows still sends one row per input partition, and no task has to sort
-a hot group.  Grouping compares nulls as equal and text byte for byte, so case,
-spaces and Unicode form all matter.
+happens to read.  Rows are first dealt out into parts of bounded size.  The groups are
+formed with a hash aggregate rather than a window: the aggregate combines copies within
+a part before the shuffle, so a group that holds a third of all rows still sends one row
+per part, and no task has to sort a hot group.  Grouping compares nulls as equal and text
+byte for byte, so case, spaces and Unicode form all matter.
 """
 
 from __future__ import annotations
@@ -18,6 +18,21 @@ def _order_struct(order_by: list[str], carry: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in carry])
 
 
+_BUCKETS = 200  # up to this many, Spark writes rows to a shuffle without gathering them in memory
+
+
+def _in_bounded_parts(df: DataFrame, group_by: list[str]) -> DataFrame:
+    """``df`` in partitions of the size Spark advises for shuffles, with most copies of a row together.
+
+    A scan task may hold any number of rows, since Parquet files are packed by their compressed
+    size, and combining copies there keeps every distinct row of the task in memory.  Spark
+    splits a bucket that is too large, so a group may hold any share of the rows.
+    """
+    bucket = f"{max(df.columns, key=len)}_bucket"  # no column has this name
+    dealt = df.withColumn(bucket, F.pmod(F.xxhash64(F.lit(0), *group_by), F.lit(_BUCKETS)))
+    return dealt.hint("rebalance", _BUCKETS, bucket).drop(bucket)
+
+
 _FIXED_WIDTH = ("bigint", "int", "smallint", "tinyint", "double", "float", "boolean", "date", "timestamp")
 
 
@@ -33,6 +48,7 @@ def keep_first(df: DataFrame, group_by: list[str], order_by: list[str] | str) ->
     group_by = list(group_by)
     carry = [c for c in df.columns if c not in group_by and c not in order_by]
     types = dict(df.dtypes)
+    df = _in_bounded_parts(df, group_by)
     if len(order_by) == 1 and all(types[c] in _FIXED_WIDTH for c in [*order_by, *carry]):
         key = order_by[0]
         aggs = [F.min(key).alias(key)] + [F.min_by(c, key).alias(c) for c in carry]
@@ -72,7 +88,7 @@ def copy_groups(
     """
     group_by = [c for c in df.columns if c not in (key, label) and c not in ignore]
     lab = F.col(label)
-    return df.groupBy(*group_by).agg(
+    return _in_bounded_parts(df, group_by).groupBy(*group_by).agg(
         F.min(key).alias("first_key"),
         F.count(F.lit(1)).alias("n_rows"),
         (F.count_distinct(lab) + F.max(lab.isNull().cast("int"))).alias("n_labels"),

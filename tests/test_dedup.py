@@ -54,3 +54,12 @@ def test_copy_groups_count_null_price_as_a_value(spark):
     df = spark.createDataFrame([(1, "x", "1", None), (2, "x", "1", 5), (3, "x", "1", 5)], SCHEMA)
     g = copy_groups(df).collect()[0]
     assert (g["n_rows"], g["n_labels"], g["min_label"], g["max_label"], g["kept_label"]) == (3, 2, 5, 5, None)
+
+
+def test_no_task_gathers_all_distinct_rows_of_a_scan(spark, scratch):
+    # A scan task may hold any number of rows, so they are dealt out before copies are combined.
+    spark.createDataFrame(ROWS, SCHEMA).coalesce(1).write.parquet(f"{scratch}/rows")
+    df = spark.read.parquet(f"{scratch}/rows")
+    for grouped in (dedup_exact(df), dedup_features(df), copy_groups(df)):
+        plan = grouped._jdf.queryExecution().sparkPlan().toString()
+        assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("REBALANCE") :]
