@@ -55,27 +55,49 @@ class _Sketched:
     quantiles: list[float] | None  # None without values
 
 
-def _sketch(df: DataFrame, values: list[Column], probabilities: list[list[float]], sketch_size: int) -> list[_Sketched]:
-    """Exact count and range and approximate quantiles of each of ``values``, in one pass over all rows."""
+@dataclass(frozen=True)
+class Summary:
+    n: int
+    lo: float | None
+    hi: float | None
+    median: float | None  # None without values
+
+
+def _sketch_by_time(
+    df: DataFrame, values: list[Column], probabilities: list[list[float]], sketch_size: int, since: Column, until: Column
+) -> dict[int, list[_Sketched]]:
+    """Exact count and range and approximate quantiles of each of ``values``, in one pass over all rows.
+
+    A row counts at every whole number from ``since`` to before ``until``; times without rows are left out.
+    """
     each = range(len(values))
-    ready = df.select((F.spark_partition_id() % _MERGE_GROUPS).alias("part"), *[v.alias(f"v{i}") for i, v in enumerate(values)])
-    parts = ready.groupBy("part").agg(
+    ready = df.select(
+        (F.spark_partition_id() % _MERGE_GROUPS).alias("part"), since.alias("since"), until.alias("until"),
+        *[v.alias(f"v{i}") for i, v in enumerate(values)],
+    )
+    parts = ready.groupBy("part", "since", "until").agg(
         *[F.kll_sketch_agg_double(f"v{i}", sketch_size).alias(f"s{i}") for i in each],
         *[F.count(f"v{i}").alias(f"n{i}") for i in each],
         *[F.min(f"v{i}").alias(f"lo{i}") for i in each],
         *[F.max(f"v{i}").alias(f"hi{i}") for i in each],
     )
-    merged = parts.agg(
+    merged = parts.withColumn("time", F.explode(F.sequence("since", F.col("until") - 1))).groupBy("time").agg(
         *[F.kll_merge_agg_double(f"s{i}", sketch_size).alias(f"s{i}") for i in each],
         *[F.sum(f"n{i}").alias(f"n{i}") for i in each],
         *[F.min(f"lo{i}").alias(f"lo{i}") for i in each],
         *[F.max(f"hi{i}").alias(f"hi{i}") for i in each],
     )
-    row = merged.select("*", *[
+    rows = merged.select("*", *[
         F.when(F.col(f"n{i}") > 0, F.kll_sketch_get_quantile_double(f"s{i}", F.array(*map(F.lit, probabilities[i])))).alias(f"q{i}")
         for i in each
-    ]).first()
-    return [_Sketched(row[f"n{i}"] or 0, row[f"lo{i}"], row[f"hi{i}"], row[f"q{i}"]) for i in each]
+    ]).drop(*[f"s{i}" for i in each]).collect()
+    return {r["time"]: [_Sketched(r[f"n{i}"], r[f"lo{i}"], r[f"hi{i}"], r[f"q{i}"]) for i in each] for r in rows}
+
+
+def _sketch(df: DataFrame, values: list[Column], probabilities: list[list[float]], sketch_size: int) -> list[_Sketched]:
+    """``_sketch_by_time`` for all rows together."""
+    found = _sketch_by_time(df, values, probabilities, sketch_size, F.lit(0), F.lit(1))
+    return found.get(0) or [_Sketched(0, None, None, None)] * len(values)
 
 
 def exact_medians(
@@ -144,6 +166,56 @@ def exact_medians(
     return {c: (b.n, b.median) for c, b in brackets.items()}
 
 
+def exact_medians_by_time(
+    df: DataFrame, columns: list[str], since: str, until: str, times: list[int], max_collect: int = 50_000, sketch_size: int = 2_000
+) -> dict[int, dict[str, Summary]]:
+    """For each of ``times``, count, range and exact median of each column over the rows with ``since <= time < until``.
+
+    Two passes serve all times: sketches propose a bracket around every middle, then the values
+    inside a column's brackets are counted per span of time.  Where those are too many or a
+    sketch missed, the medians of that time are found by ``exact_medians``.
+    """
+    there = {t: (F.col(since) <= t) & (F.col(until) > t) for t in times}
+    cells = [(t, c) for t in times for c in columns]
+    margin = 2 * _rank_error(sketch_size)
+    middle = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
+    by_time = _sketch_by_time(
+        df, [_values(c) for c in columns], [middle] * len(columns), sketch_size, F.col(since), F.col(until)
+    )
+    none = [_Sketched(0, None, None, None)] * len(columns)
+    sketched = {(t, c): s for t in times for c, s in zip(columns, by_time.get(t, none))}
+
+    known = [c for c in columns if any(sketched[t, c].n for t in times)]
+    bounds = {c: [f(sketched[t, c].quantiles[i] for t in times if sketched[t, c].n) for i, f in enumerate((min, max))] for c in known}
+    inside = []
+    for i, c in enumerate(known):
+        v, (lo, hi) = _values(c), bounds[c]
+        inside.append(F.when(v <= hi, F.struct(F.lit(i).alias("c"), F.when(v >= lo, v).alias("v"))))
+    bound = (max_collect + 1) * len(columns)
+    rows = []
+    if known:
+        cell = df.select(since, until, F.explode(F.array(*inside)).alias("cell")).where(F.col("cell").isNotNull())
+        rows = cell.groupBy(since, until, F.col("cell.c").alias("c"), F.col("cell.v").alias("v")).count().limit(bound + 1).collect()
+    counts: dict[str, list[tuple]] = {c: [] for c in columns}
+    for r in rows:
+        counts[known[r["c"]]].append((r["v"], r["count"], r[since], r[until]))
+
+    found: dict[int, dict[str, Summary]] = {t: {} for t in times}
+    for t, c in cells:
+        s, median = sketched[t, c], None
+        if s.n:
+            own = [(v, n) for v, n, a, b in counts[c] if a <= t < b]
+            below = sum(n for v, n in own if v is None)
+            own = sorted((v, n) for v, n in own if v is not None)
+            ranks = (s.n + 1) // 2 - below, s.n // 2 + 1 - below
+            if len(rows) <= bound and ranks[0] > 0 and ranks[1] <= sum(n for _, n in own):
+                median = (_value_at(own, ranks[0]) + _value_at(own, ranks[1])) / 2.0
+            else:
+                median = exact_medians(df.where(there[t]), [c], max_collect, sketch_size)[c][1]
+        found[t][c] = Summary(s.n, s.lo, s.hi, median)
+    return found
+
+
 def _select_with_counts(
     df: DataFrame, pending: dict[str, _Bracket], proposals: dict[str, tuple[float, float]], max_collect: int
 ) -> bool:

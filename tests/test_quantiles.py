@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridgeline.operators.quantiles import approx_quantiles, exact_medians
+from ridgeline.operators.quantiles import Summary, approx_quantiles, exact_medians, exact_medians_by_time
 
 
 def _frame(spark, columns):
@@ -79,3 +79,15 @@ def test_approx_quantiles_of_a_large_table(spark):
     got = approx_quantiles(df, ["x"], probabilities)["x"]
     assert all(abs(v - q * n) <= 0.005 * n for q, v in zip(probabilities, got, strict=True))
     assert approx_quantiles(df.limit(0), ["x"], [0.5])["x"] == [None]
+
+
+def test_medians_of_overlapping_spans_are_those_of_their_rows(spark):
+    rows = [(i % 3, 3 + i % 2, float(i * 37 % 101) if i % 5 else None, 4) for i in range(400)] + [(2, 3, None, 9)]
+    df = spark.createDataFrame(rows, "a int, b int, x double, y int")
+    for max_collect in (50_000, 20):  # with 20, some medians need further passes
+        found = exact_medians_by_time(df, ["x", "y"], "a", "b", [0, 1, 2, 3], max_collect=max_collect)
+        for t in range(4):
+            own = [r for r in rows if r[0] <= t < r[1]]
+            x = [r[2] for r in own if r[2] is not None]
+            assert found[t]["x"] == Summary(len(x), min(x), max(x), float(np.median(x)))
+            assert found[t]["y"] == Summary(len(own), 4, max(r[3] for r in own), 4.0)
