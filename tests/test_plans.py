@@ -14,7 +14,9 @@ def test_dedup_is_one_hash_aggregate_shuffle(spark, sf001):
     plan = _plan(dedup_features(spark.read.parquet(f"{sf001}/train_listings.parquet")))
     assert "SortAggregate" not in plan and "Window" not in plan
     assert plan.count("HashAggregate") == 2  # partial before the shuffle, final after
-    assert plan.count("Exchange hashpartitioning") == 1
+    # The scan's rows are dealt out into bounded parts before copies are combined.
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.count("REBALANCE") == 1
+    assert plan.rindex("HashAggregate") < plan.index("REBALANCE")
 
 
 def test_csv_parsing_happens_once_below_the_status_filter(spark, sf001):
