@@ -10,7 +10,7 @@ across files in name order.
 ``write_original_layout`` writes the single file of the original scoring job: a
 ``,0`` header, then ``position,prediction`` lines with the 0-based position in key
 order.  Positions come from the distributed row index; only the final write of
-the one file runs as a single task.
+the one file runs as a single task, over packed blocks of rows.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from ridgeline.sources.files import new_version, newest_complete
 
 PREDICTIONS_SCHEMA = "row_id bigint, prediction double"
 ORIGINAL_LAYOUT_SCHEMA = "position bigint, prediction double"
+_BLOCK = 1_000  # rows sorted as one when a single file is written
 
 
 def write_predictions_csv(predictions: DataFrame, path: str, key: str = "row_id", in_order: bool = False) -> str:
@@ -54,22 +55,30 @@ def write_original_layout(predictions: DataFrame, path: str, key: str | list[str
     write_positioned(indexed, path)
 
 
-def write_positioned(indexed: DataFrame, path: str) -> None:
-    """Write rows that already carry their ``position`` in the original single-file layout."""
-    lines = indexed.select(
-        F.col("position"),
-        F.concat(
-            F.col("position").cast("string"), F.lit(","), F.coalesce(F.col("prediction").cast("string"), F.lit(""))
-        ).alias("value"),
+def _packed(indexed: DataFrame) -> DataFrame:
+    """Rows with a ``position`` as one row per ``block`` of positions: the ``places`` in it, ascending, and their ``predictions``."""
+    block = F.floor(F.col("position") / _BLOCK).alias("block")
+    return (
+        indexed.select(block, (F.col("position") % _BLOCK).cast("int").alias("place"), F.col("prediction").cast("double"))
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "prediction"))).alias("rows"))
+        .select("block", F.col("rows.place").alias("places"), F.col("rows.prediction").alias("predictions"))
     )
-    header = indexed.sparkSession.createDataFrame([(-1, ",0")], "position bigint, value string")
-    (
-        header.unionByName(lines)
-        .repartition(1)
-        .sortWithinPartitions("position")
-        .select("value")
-        .write.text(new_version(path, "predictions"))
+
+
+def write_positioned(indexed: DataFrame, path: str) -> None:
+    """Write rows that already carry their ``position`` in the original single-file layout.
+
+    The one task that writes the file sorts packed blocks of rows and turns them into lines a
+    block at a time.  So it holds about 12 bytes a row instead of whole lines.
+    """
+    header = indexed.sparkSession.createDataFrame([(-1, [0], [None])], "block bigint, places array<int>, predictions array<double>")
+    ordered = header.unionByName(_packed(indexed)).repartition(1).sortWithinPartitions("block")
+    rows = ordered.select("block", F.inline(F.arrays_zip("places", "predictions")).alias("place", "prediction"))
+    line = F.concat(
+        (F.col("block") * _BLOCK + F.col("place")).cast("string"), F.lit(","), F.coalesce(F.col("prediction").cast("string"), F.lit(""))
     )
+    rows.select(F.when(F.col("block") < 0, ",0").otherwise(line).alias("value")).write.text(new_version(path, "predictions"))
 
 
 def read_original_layout(spark: SparkSession, path: str) -> DataFrame:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from ridgeline.operators.row_index import with_row_index
 from ridgeline.sources.predictions import (
+    _packed,
     read_original_layout,
     read_predictions_csv,
     write_original_layout,
+    write_positioned,
     write_predictions_csv,
 )
 
@@ -60,6 +62,18 @@ def test_original_layout_single_file(spark, scratch):
     assert read_original_layout(spark, out).count() == 3000
 
 
+def test_single_file_is_written_from_packed_blocks(spark, scratch):
+    rows = spark.range(2500).select(F.col("id").alias("position"), F.when(F.col("id") % 7 > 0, F.col("id") / 3).alias("prediction"))
+    rows = rows.repartition(5)
+    assert _packed(rows).count() == 3  # the writing task sorts these, not 2,500 lines
+    write_positioned(rows, scratch)
+    got = [tuple(r) for r in read_original_layout(spark, scratch).orderBy("position").collect()]
+    assert got == [(i, i / 3 if i % 7 else None) for i in range(2500)]
+    (file,) = glob.glob(f"{scratch}/*/part-*")
+    with open(file) as fh:
+        assert [line.split(",")[0] for line in fh] == ["", *map(str, range(2500))]
+
+
 def test_row_index_is_gapless_for_composite_keys(spark):
     df = spark.range(20000).select((F.col("id") % 13).cast("string").alias("f"), (F.col("id") * 31 % 20000).alias("n"))
     got = sorted((r["f"], r["n"], r["i"]) for r in with_row_index(df.repartition(9), ["f", "n"], "i").collect())
