@@ -21,7 +21,7 @@ def _order_struct(order_by: list[str], carry: list[str]) -> Column:
 _BUCKETS = 200  # up to this many, Spark writes rows to a shuffle without gathering them in memory
 
 
-def _in_bounded_parts(df: DataFrame, group_by: list[str]) -> DataFrame:
+def in_bounded_parts(df: DataFrame, group_by: list[str]) -> DataFrame:
     """``df`` in partitions of the size Spark advises for shuffles, with most copies of a row together.
 
     A scan task may hold any number of rows, since Parquet files are packed by their compressed
@@ -48,7 +48,7 @@ def keep_first(df: DataFrame, group_by: list[str], order_by: list[str] | str) ->
     group_by = list(group_by)
     carry = [c for c in df.columns if c not in group_by and c not in order_by]
     types = dict(df.dtypes)
-    df = _in_bounded_parts(df, group_by)
+    df = in_bounded_parts(df, group_by)
     if len(order_by) == 1 and all(types[c] in _FIXED_WIDTH for c in [*order_by, *carry]):
         key = order_by[0]
         aggs = [F.min(key).alias(key)] + [F.min_by(c, key).alias(c) for c in carry]
@@ -88,7 +88,7 @@ def copy_groups(
     """
     group_by = [c for c in df.columns if c not in (key, label) and c not in ignore]
     lab = F.col(label)
-    return _in_bounded_parts(df, group_by).groupBy(*group_by).agg(
+    return in_bounded_parts(df, group_by).groupBy(*group_by).agg(
         F.min(key).alias("first_key"),
         F.count(F.lit(1)).alias("n_rows"),
         (F.count_distinct(lab) + F.max(lab.isNull().cast("int"))).alias("n_labels"),

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.units import ERROR, GAP, quantity_status
-from ridgeline.operators.dedup import keep_first
+from ridgeline.operators.dedup import in_bounded_parts, keep_first
 from ridgeline.plans.jobs import model_for
 from ridgeline.sources import csv_lines
 from ridgeline.sources.model_store import load_model
@@ -159,7 +159,7 @@ def hourly_prediction_stream(
     table = BatchTable(output_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("window_start", "ad_id").agg(
+        partial = in_bounded_parts(batch, ["window_start", "ad_id"]).groupBy("window_start", "ad_id").agg(
             F.count(F.lit(1)).alias("n"), F.sum("prediction").alias("total")
         )
         table.write(partial, batch_id)
@@ -168,7 +168,7 @@ def hourly_prediction_stream(
 
 
 def read_hourly_summary(spark: SparkSession, output_path: str) -> DataFrame:
-    partials = BatchTable(output_path).read(spark)
+    partials = in_bounded_parts(BatchTable(output_path).read(spark), ["window_start", "ad_id"])
     per_ad = partials.groupBy("window_start", "ad_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     return per_ad.groupBy("window_start").agg(
         F.sum("n").cast("bigint").alias("n_listings"),

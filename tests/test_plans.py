@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from ridgeline.operators.dedup import dedup_features
 from ridgeline.sources import csv_lines
+from ridgeline.streaming.jobs import read_hourly_summary
+from ridgeline.streaming.sinks import BatchTable
 
 
 def _plan(df) -> str:
@@ -19,6 +21,13 @@ def test_dedup_is_one_hash_aggregate_shuffle(spark, sf001):
     assert plan.rindex("HashAggregate") < plan.index("REBALANCE")
 
 
+def test_hourly_summary_adds_up_ads_in_bounded_parts(spark, scratch):
+    partials = spark.range(10).selectExpr("timestamp_seconds(id * 3600) window_start", "string(id) ad_id", "1L n", "double(id) total")
+    BatchTable(scratch).write(partials, 0)
+    plan = _plan(read_hourly_summary(spark, scratch))
+    assert plan.count("REBALANCE") == 1 and plan.rindex("HashAggregate") < plan.index("REBALANCE")
+
+
 def test_csv_parsing_happens_once_below_the_status_filter(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/listing_csv_lines.parquet")
     plan = _plan(csv_lines.typed_rows(csv_lines.classify_lines(lines)))
