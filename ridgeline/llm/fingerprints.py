@@ -246,12 +246,13 @@ def likeness_of_unrelated(pairs: DataFrame, key: str) -> DataFrame:
 
     The same as ``likeness``, for pairs whose fingerprints are too small for all that differs: the
     larger tables are built and subtracted by grouping, which takes far less time than in column expressions.
-    They are large enough that nearly every digest is alone in one of its cells.  The digests found are
-    all there are if they add up to what the table holds; other pairs get a table sixteen times as large.
+    They are so large that hardly any digest shares all of its cells, which costs nothing as only filled cells
+    are rows.  The digests found are all there are if they add up to what the table holds; other pairs, if
+    there are any, are read again and get a table sixteen times as large.
     ``key`` is unique and not null; grouping needs no shuffle if ``pairs`` is already partitioned by it.
     """
     made: list[str] = []
-    results, waiting, growth = None, pairs, 48
+    results, waiting, growth = None, pairs, 12_288
     while True:
         found = stage(_read_once(waiting, key, growth), "likeness", made)
         read = found.filter("complete").drop("complete")

@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from ridgeline.llm import fingerprints
 from ridgeline.llm.fingerprints import (
     difference,
     fingerprint,
@@ -79,3 +80,19 @@ def test_an_edit_changes_only_the_paragraphs_next_to_it(spark):
     found = pairs.select("least", likeness_of("x", "y").alias("found"))
     for r in found.collect():
         assert r["least"] <= r["found"] < 1
+
+
+def test_unrelated_pairs_are_read_once(spark, monkeypatch):
+    # Every further reading moves all digests again.
+    read, sizes = fingerprints._read_once, []
+
+    def noted(pairs, key, growth):
+        sizes.append(growth)
+        return read(pairs, key, growth)
+
+    monkeypatch.setattr(fingerprints, "_read_once", noted)
+    numbers = F.sequence(F.lit(1), F.lit(60))
+    left, right = (F.transform(numbers, lambda i: F.xxhash64("id", F.lit(side), i)).alias(side) for side in ("left", "right"))
+    found = likeness_of_unrelated(spark.range(300).select("id", left, right), "id").collect()
+    assert len(found) == 300 and {r["likeness"] for r in found} == {0.0}
+    assert len(sizes) == 1
